@@ -155,12 +155,17 @@ def global_positions(df: DataFrame, order: list, partitions: int, position_col:
     running count of earlier partitions (one row per partition, so its size is bounded
     by ``partitions``) is broadcast back. The result keeps the sorted layout, so
     writing it out or reading it in partition order gives the global order.
+
+    Range bounds come from sampling, so two evaluations of the sort may cut the
+    partitions differently. The sorted, numbered partitions are therefore
+    checkpointed once, and both the counts and the numbering read that copy.
     """
     sorted_df = (
         df.repartitionByRange(partitions, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
