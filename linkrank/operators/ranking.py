@@ -216,12 +216,14 @@ def iterate_ranks(
     strategy: str = "auto",
     checkpoint_every: int = 1,
     start: tuple[int, DataFrame] | None = None,
+    save: Callable[[int, DataFrame], DataFrame] | None = None,
 ) -> Iterator[tuple[int, DataFrame]]:
     """Yield (k, ranks after round k) for k = start .. iterations.
 
     Round 0 is V0 at rank 1.0 unless ``start`` gives a saved (round, ranks) pair to
     resume from. Each yielded DataFrame is checkpointed when ``k`` is a multiple of
-    ``checkpoint_every`` and at the last round.
+    ``checkpoint_every`` and at the last round. ``save``, when given, replaces the
+    checkpoint: it stores round ``k`` and returns the stored copy to continue from.
     """
     iterations = check_iterations(iterations)
     shared_dir(units.rows.sparkSession)  # fail early if there is nowhere to checkpoint
@@ -237,7 +239,9 @@ def iterate_ranks(
         while k < iterations:
             k += 1
             ranks = _round(join, ranks, damping)
-            if k == iterations or (checkpoint_every and k % checkpoint_every == 0):
+            if save is not None:
+                ranks = save(k, ranks)
+            elif k == iterations or (checkpoint_every and k % checkpoint_every == 0):
                 ranks = ranks.checkpoint(eager=True)
             yield k, ranks
     finally:
@@ -295,9 +299,16 @@ def pagerank_adjacency(
     return _last(iterate_ranks(units, adjacency_vertices(adjacency), iterations, damping, strategy, checkpoint_every))
 
 
-def edge_rank_rounds(edges: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING, strategy: str = "auto"):
-    """Iterator over (round, ranks) for rounds 0..iterations, every round checkpointed."""
-    return iterate_ranks(_edge_units(edges), edge_vertices(edges), iterations, damping, strategy, 1)
+def edge_rank_rounds(
+    edges: DataFrame,
+    iterations: int = ITERATIONS,
+    damping: float = DAMPING,
+    strategy: str = "auto",
+    start: tuple[int, DataFrame] | None = None,
+    save: Callable[[int, DataFrame], DataFrame] | None = None,
+):
+    """Iterator over (round, ranks) for rounds 0..iterations, every round checkpointed or saved."""
+    return iterate_ranks(_edge_units(edges), edge_vertices(edges), iterations, damping, strategy, 1, start, save)
 
 
 # ---------------------------------------------------------------------------
