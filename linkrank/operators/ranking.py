@@ -311,6 +311,11 @@ def edge_rank_rounds(
     return iterate_ranks(_edge_units(edges), edge_vertices(edges), iterations, damping, strategy, 1, start, save)
 
 
+def adjacency_rank_rounds(adjacency: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING, strategy: str = "auto"):
+    """Iterator over (round, ranks) of the per-line strategy, every round checkpointed."""
+    return iterate_ranks(_adjacency_units(adjacency), adjacency_vertices(adjacency), iterations, damping, strategy, 1)
+
+
 # ---------------------------------------------------------------------------
 # Per-round statistics and ordering.
 # ---------------------------------------------------------------------------
@@ -362,7 +367,9 @@ def delta_by_round(rounds: Iterator[tuple[int, DataFrame]]) -> DataFrame:
     return out
 
 
-RANK_ORDER = [F.desc("rank"), F.asc_nulls_last("urlid")]
+def rank_order() -> list[Column]:
+    """Rank descending, then urlid ascending in binary order with NULL last."""
+    return [F.desc("rank"), F.asc_nulls_last("urlid")]
 
 
 def sort_ranks(ranks: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -374,13 +381,13 @@ def sort_ranks(ranks: DataFrame, partitions: int | None = None) -> DataFrame:
     from linkrank.operators.ordered import global_positions
 
     parts = partitions or shuffle_partitions(ranks.sparkSession)
-    return global_positions(ranks.select("urlid", "rank"), RANK_ORDER, parts).select("position", "urlid", "rank")
+    return global_positions(ranks.select("urlid", "rank"), rank_order(), parts).select("position", "urlid", "rank")
 
 
 def top_pages(ranks: DataFrame, k: int = 10) -> DataFrame:
     """The k best-ranked pages with their 1-based position (a top-k, not a full sort)."""
-    top = ranks.orderBy(*RANK_ORDER).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*RANK_ORDER)).cast("bigint").alias("position"), "urlid", "rank")
+    top = ranks.orderBy(*rank_order()).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*rank_order())).cast("bigint").alias("position"), "urlid", "rank")
 
 
 def compare_rankings(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ def read_adjacency_raw(spark: SparkSession, path: str) -> DataFrame:
 def write_adjacency(adjacency: DataFrame, path: str) -> None:
     """Write (urlid, urlchildren) as a ';'-separated, fully quoted file, no header.
 
-    Children are joined by single spaces. Quotes inside IDs are doubled, so
+    Children are joined by single spaces; the writer's default trimming is turned
+    off, so a trailing empty child survives. Quotes inside IDs are doubled, so
     ``parse_adjacency`` reads every ID back unchanged, including IDs holding ';', ','
     or '"'. No empty first line is written.
     """
@@ -74,6 +75,8 @@ def write_adjacency(adjacency: DataFrame, path: str) -> None:
         .option("quote", '"')
         .option("escape", '"')
         .option("quoteAll", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("header", "false")
         .csv(path)
     )

@@ -103,3 +103,48 @@ def compare_with_sql(spark_df, tables_dir: str, sql: str, rel=1e-9, ordered=Fals
     actual = [tuple(r) for r in spark_df.collect()]
     assert_same_rows(actual, expected, rel, ordered)
     return actual
+
+
+def adjacency_df(spark, text: str):
+    """Adjacency rows from compact text such as 'a:bc b:a' (one row per item, one-letter IDs)."""
+    rows = []
+    for i, item in enumerate(text.split(), 1):
+        src, kids = item.split(":")
+        rows.append(("g", i, src, list(kids)))
+    return spark.createDataFrame(rows, "adj_file string, line_no bigint, urlid string, urlchildren array<string>")
+
+
+def brute_force_ranks(rows, iterations, damping=0.85):
+    """The ranking recurrence evaluated directly in Python over adjacency rows (src, children)."""
+    edges = [(src, dst, len(kids)) for src, kids in rows if kids is not None for dst in kids]
+    ranks = {}
+    for s, d, _ in edges:
+        ranks[s] = 1.0
+        ranks[d] = 1.0
+    for _ in range(iterations):
+        nxt = {}
+        for s, d, deg in edges:
+            if s is not None and s in ranks:
+                nxt[d] = nxt.get(d, 0.0) + ranks[s] / deg
+        ranks = {v: 0.15 + damping * t for v, t in nxt.items()}
+    return ranks
+
+
+class conf_set:
+    """Temporarily set session configuration values."""
+
+    def __init__(self, spark, **values):
+        self.spark = spark
+        self.values = {k.replace("__", "."): str(v) for k, v in values.items()}
+
+    def __enter__(self):
+        self.old = {k: self.spark.conf.get(k, None) for k in self.values}
+        for k, v in self.values.items():
+            self.spark.conf.set(k, v)
+
+    def __exit__(self, *exc):
+        for k, v in self.old.items():
+            if v is None:
+                self.spark.conf.unset(k)
+            else:
+                self.spark.conf.set(k, v)
