@@ -190,7 +190,10 @@ class _RoundJoin:
                 F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_nsalt"), F.lit(1)) - 1)).alias("_rsalt"),
             )
             .repartition(self.parts, "_rid", "_rsalt")
+            .hint("shuffle_hash")
         )
+        # The ranks are hashed exactly like the persisted edges, so the edges are
+        # streamed in place and each task builds a hash table of its share of ranks.
         s = self.static
         return s.join(r, (s["src"] == r["_rid"]) & (s["_salt"] == r["_rsalt"]))
 
@@ -234,7 +237,9 @@ def iterate_ranks(
     yield k, ranks
     if k >= iterations:
         return
-    join = _RoundJoin(units, _vertex_stats(v0), strategy)
+    # Every later round is a subset of this one, so its size bounds what a
+    # broadcast of the ranks will ever carry.
+    join = _RoundJoin(units, _vertex_stats(ranks), strategy)
     try:
         while k < iterations:
             k += 1
