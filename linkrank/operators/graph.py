@@ -156,3 +156,17 @@ def heavy_in_degree(edges: DataFrame, share: float = 0.001) -> DataFrame:
         .where(F.col("in_links") >= F.lit(share) * total)
         .select("urlid", F.col("in_links").alias("in_links_estimate"))
     )
+
+
+def skewed_sources(edges: DataFrame, share: float = 0.01) -> DataFrame:
+    """urlid, out_links, link_share for sources sending at least ``share`` of all links.
+
+    These are the keys a shuffle by source would pile into one task; the partitioned
+    ranking spreads exactly such sources over several partitions.
+    """
+    total = _sent(edges).select(F.count(F.lit(1))).scalar()
+    return (
+        out_degrees(edges)
+        .where(F.col("out_links") >= F.lit(share) * total)
+        .select("urlid", "out_links", (F.col("out_links") / total).alias("link_share"))
+    )

@@ -137,3 +137,17 @@ def links_to_edges(links: DataFrame) -> DataFrame:
     """
     degree = links.groupBy("src").agg(F.count(F.lit(1)).cast("int").alias("out_degree"))
     return links.select("src", "dst").join(degree, "src")
+
+
+def dump_file_profile(lines: DataFrame) -> DataFrame:
+    """Per dump file: lines, complete triples, set-aside lines by reason, distinct subjects."""
+    reason = non_triple_reason()
+    subject = F.when(reason.isNull(), F.get(_tokens("line"), 0))
+    return lines.groupBy("dump_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(reason.isNull(), 1)).alias("triples"),
+        F.count(F.when(reason == COMMENT, 1)).alias("comment_lines"),
+        F.count(F.when(reason == INCOMPLETE, 1)).alias("incomplete_lines"),
+        F.count(F.when(reason == SHORT, 1)).alias("short_lines"),
+        F.count_distinct(subject).alias("distinct_subjects"),
+    )

@@ -118,6 +118,11 @@ def approx_in_degree_heavy_hitters(spark: SparkSession, tables_dir: str) -> Data
     return graph.heavy_in_degree(_edges(spark, tables_dir), 0.001)
 
 
+def skewed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sources sending at least 1% of all links: the hot keys of a shuffle by source."""
+    return graph.skewed_sources(_edges(spark, tables_dir), 0.01)
+
+
 # --- one round, step by step ------------------------------------------------------
 
 
@@ -367,3 +372,9 @@ STRATEGY_AGREEMENT_SQL = _rounds_sql(
     10,
     "SELECT count(*) AS pages_a, count(*) AS pages_b, CAST(0 AS BIGINT) AS only_one, 0.0 AS max_rel_diff FROM r{n}",
 )
+
+SKEWED_SOURCES_SQL = f"""
+WITH e AS (SELECT * FROM ({ADJACENCY_TO_EDGES_SQL}) x WHERE src IS NOT NULL)
+SELECT src AS urlid, count(*) AS out_links, count(*) / (SELECT count(*) FROM e) AS link_share
+FROM e GROUP BY src HAVING count(*) >= 0.01 * (SELECT count(*) FROM e)
+"""

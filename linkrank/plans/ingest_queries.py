@@ -70,6 +70,11 @@ def links_to_adjacency_consecutive(spark: SparkSession, tables_dir: str) -> Data
     return ingest.links_to_adjacency_consecutive(ingest.subject_segments(_links(spark, tables_dir)))
 
 
+def dump_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest check per dump file: lines, triples, set-aside lines by reason, distinct subjects."""
+    return ingest.dump_file_profile(_lines(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the tables registered as views.
 # ---------------------------------------------------------------------------
@@ -131,3 +136,13 @@ LINKS_TO_ADJACENCY_CONSECUTIVE_SQL = _SIZED + """
 SELECT CAST(segment AS BIGINT) AS segment, any_value(src) AS urlid, list(dst ORDER BY dump_file, line_no) AS urlchildren
 FROM z GROUP BY segment
 """
+
+DUMP_FILE_PROFILE_SQL = f"""
+SELECT dump_file, count(*) AS lines,
+       count(*) FILTER (WHERE {_IS_TRIPLE}) AS triples,
+       count(*) FILTER (WHERE starts_with(line, '#')) AS comment_lines,
+       count(*) FILTER (WHERE NOT starts_with(line, '#') AND NOT suffix(line, ' .')) AS incomplete_lines,
+       count(*) FILTER (WHERE NOT starts_with(line, '#') AND suffix(line, ' .') AND len(string_split(line, ' ')) < 4) AS short_lines,
+       count(DISTINCT CASE WHEN {_IS_TRIPLE} THEN string_split(line, ' ')[1] END) AS distinct_subjects
+FROM dump_lines GROUP BY dump_file
+"""
