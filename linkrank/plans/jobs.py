@@ -297,3 +297,102 @@ WRITE_ADJACENCY_SQL = _REFERENCE["WRITE_ADJACENCY_SQL"]
 RANK_ADJACENCY_FILE_SQL = _REFERENCE["RANK_ADJACENCY_FILE_SQL"]
 RANK_ADJACENCY_FILE_RAW_SQL = _REFERENCE["RANK_ADJACENCY_FILE_RAW_SQL"]
 WRITE_RANKS_SQL = _REFERENCE["WRITE_RANKS_SQL"]
+
+
+def _run_sql():
+    from linkrank.plans import ingest_queries as I
+    from linkrank.plans import run_queries as Q
+
+    return I.INGEST_QUARANTINE_SQL, Q.MANIFEST_QUARANTINE_SQL, Q.RUN_HISTORY_REPORT_SQL, Q.RUNTIME_CHART_DATA_SQL
+
+
+INGEST_QUARANTINE_SQL, MANIFEST_QUARANTINE_SQL, RUN_HISTORY_REPORT_SQL, RUNTIME_CHART_DATA_SQL = _run_sql()
+
+
+# ---------------------------------------------------------------------------
+# Reports written as tables.
+# ---------------------------------------------------------------------------
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table (replacing ``path``) and return the stored table."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def ingest_quarantine_job(spark: SparkSession, dump: str | DataFrame, path: str, allow_truncated: bool = False) -> DataFrame:
+    """Set aside every dump line that is not a complete triple, with its reason, as a table."""
+    lines = read_triple_lines(spark, dump, allow_truncated) if isinstance(dump, str) else valid_lines(dump)
+    return write_table(ingest.quarantine(lines).select("dump_file", "line_no", "line", "reason"), path)
+
+
+def manifest_quarantine_job(manifest: DataFrame, path: str) -> DataFrame:
+    """Set aside manifest lines unfit for the report (null, variant, repeat) as a table."""
+    from linkrank.operators import runs as R
+
+    return write_table(R.manifest_quarantine(manifest), path)
+
+
+def run_report_job(
+    manifest: DataFrame,
+    listing: DataFrame,
+    timing_rows: DataFrame,
+    rank_rows: DataFrame,
+    out_dir: str,
+    outputs_root: str,
+) -> tuple[DataFrame, DataFrame]:
+    """Write the run history report and the list of missing artefacts as tables.
+
+    Returns (report ordered by id, missing artefacts), both read from the tables.
+    """
+    from linkrank.operators import runs as R
+
+    man = R.manifest(manifest)
+    arts = R.artefacts(listing, outputs_root)
+    complete = R.complete_runs(man, arts)
+    report = R.run_history_report(
+        R.join_run_timings(complete, R.timings(timing_rows, outputs_root)),
+        R.top_page_per_run(R.rank_outputs(rank_rows, outputs_root)),
+        R.number_runs(complete),
+    )
+    missing = write_table(R.missing_artefacts(man, arts), f"{out_dir.rstrip('/')}/missing_artefacts")
+    stored = write_table(report, f"{out_dir.rstrip('/')}/run_report").orderBy("id", "manifest_line")
+    return stored, missing
+
+
+def runtime_chart_job(comparable: DataFrame, path: str) -> DataFrame:
+    """Write the run-time chart series as a table with one partition (series) per variant."""
+    from linkrank.operators import runs as R
+
+    return write_table(R.runtime_chart_data(comparable), path, ["type_implemantation"])
+
+
+def ingest_quarantine_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest_quarantine_job(spark, read_table(spark, tables_dir, "dump_lines"), new_work_dir(spark, "quarantine"))
+
+
+def manifest_quarantine_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return manifest_quarantine_job(read_table(spark, tables_dir, "run_manifest"), new_work_dir(spark, "manifest-quarantine"))
+
+
+def run_history_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linkrank.plans.run_queries import OUTPUTS_ROOT
+
+    report, _ = run_report_job(
+        read_table(spark, tables_dir, "run_manifest"),
+        read_table(spark, tables_dir, "output_listing"),
+        read_table(spark, tables_dir, "timing_rows"),
+        read_table(spark, tables_dir, "rank_rows"),
+        new_work_dir(spark, "run-report"),
+        OUTPUTS_ROOT,
+    )
+    return report
+
+
+def runtime_chart_data_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linkrank.plans import run_queries
+
+    return runtime_chart_job(run_queries.comparable_runs(spark, tables_dir), new_work_dir(spark, "runtime-chart"))

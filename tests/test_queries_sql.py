@@ -8,7 +8,7 @@ from linkrank.plans import graph_queries, ingest_queries, jobs, run_queries
 from tests.conftest import compare_with_sql
 
 ORDERED = {"sort_ranks", "top_pages"}
-ORDERED_BY_ID = {"run_history_report"}
+ORDERED_BY_ID = {"run_history_report", "run_history_report_query"}
 
 CASES = []
 for module in (graph_queries, ingest_queries, run_queries):
@@ -20,6 +20,10 @@ for module in (graph_queries, ingest_queries, run_queries):
 for query in ("write_adjacency", "ingest_dump", "dump_to_rankings", "rank_dump_prefix", "rank_adjacency_file", "rank_adjacency_file_raw", "write_ranks"):
     CASES.append((jobs, query + "_query", query.upper() + "_SQL"))
 CASES.append((graph_queries, "rank_by_adjacency_rows", "RANK_TEN_ROUNDS_SQL"))
+CASES.append((jobs, "ingest_quarantine_query", "INGEST_QUARANTINE_SQL"))
+CASES.append((jobs, "manifest_quarantine_query", "MANIFEST_QUARANTINE_SQL"))
+CASES.append((jobs, "run_history_report_query", "RUN_HISTORY_REPORT_SQL"))
+CASES.append((jobs, "runtime_chart_data_query", "RUNTIME_CHART_DATA_SQL"))
 
 # Quick queries also run on the table copy with nulls, repeats and dirty rows.
 ODD = {
