@@ -17,7 +17,8 @@ ranks move each round:
 
 * ``broadcast``: when V0 (which bounds every later round, since V(k+1) is a subset
   of Vk) is under a checked byte size, each round broadcasts the ranks to the
-  persisted edges. The only shuffle per round is the partially aggregated sum.
+  persisted edges, spread evenly over the shuffle partitions once. The only shuffle
+  per round is the partially aggregated sum.
 * ``partitioned``: otherwise edges are hash-partitioned once by (src, salt). A
   source with more edges than an average partition holds is a hot key: its edges are
   spread over several salts, and its rank row is replicated to each salt. The hot-key
@@ -152,11 +153,13 @@ class _RoundJoin:
         if strategy not in ("broadcast", "partitioned"):
             raise ValueError(f"unknown join strategy {strategy!r}")
         self.strategy = strategy
+        parts = shuffle_partitions(spark)
         if strategy == "broadcast":
-            self.static = units.rows.persist()
+            # Spread the rows evenly once: a hub's exploded row would otherwise sit in
+            # the one task that read it, in every round.
+            self.static = units.rows.repartition(parts).persist()
             self.hot = None
             return
-        parts = shuffle_partitions(spark)
         weighted = units.rows.withColumn("_w", units.weight)
         total = weighted.agg(F.sum("_w")).first()[0] or 0
         target = max(1, math.ceil(total / parts))

@@ -35,7 +35,7 @@ STAMP_FORMAT = "%Y-%m-%d_%H-%M-%S"
 
 @dataclass
 class RunResult:
-    """What a ranking run leaves: its ranks (read back from the output) and manifest row."""
+    """What a ranking run leaves: its final ranks (as written) and its manifest row."""
 
     ranks: DataFrame
     manifest_row: dict
@@ -85,8 +85,7 @@ def _finish_run(
         "rank_output": rank_name,
         "time_output": time_name,
     }
-    back = rankfiles.read_ranks(spark, rank_path).select("urlid", "rank")
-    return RunResult(back, row, rank_path, time_path, seconds)
+    return RunResult(ranks.select("urlid", "rank"), row, rank_path, time_path, seconds)
 
 
 def rank_adjacency_job(

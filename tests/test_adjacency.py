@@ -72,3 +72,24 @@ def test_adjacency_file_round_trip(spark):
     }
     text = "".join(open(p).read() for p in __import__("glob").glob(path + "/part-*"))
     assert not text.startswith('"";""')
+
+
+def test_rank_output_round_trip_and_single_file(spark):
+    import glob
+
+    from linkrank.sources import rankfiles
+
+    ranks = spark.createDataFrame(
+        [("", 1.5), ('a,"b"', 3.0), ("x;y", 4.0), ("b", 3.0), ("c", 0.2)] + [(f"p{i}", float(i % 7)) for i in range(50)],
+        "urlid string, rank double",
+    )
+    expected = sorted(((r["urlid"], r["rank"]) for r in ranks.collect()), key=lambda t: (-t[1], t[0]))
+    for single in (False, True):
+        path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ranks"
+        rankfiles.write_ranks(ranks.repartition(5), path, single_file=single)
+        parts = sorted(glob.glob(path + "/part-*"))
+        if single:
+            assert len(parts) == 1
+        assert all(open(p).readline().strip() == "urlid,rank" for p in parts)
+        back = [(r["position"], r["urlid"], r["rank"]) for r in rankfiles.read_ranks(spark, path).orderBy("position").collect()]
+        assert back == [(i, u, r) for i, (u, r) in enumerate(expected, 1)]
