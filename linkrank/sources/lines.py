@@ -25,16 +25,26 @@ def read_text_lines(
     compressed file fails the read unless ``allow_truncated`` is set, in which case
     the lines before the cut are kept.
     """
-    raw = (
+    text = (
         spark.read.option("lineSep", "\n")
         .option("ignoreCorruptFiles", "true" if allow_truncated else "false")
         .text(path)
-        .select(
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_mid"),
-            F.make_valid_utf8(F.col("value")).alias("line"),
-        )
+    )
+    return number_lines(text, file_col)
+
+
+def number_lines(text: DataFrame, file_col: str = "file") -> DataFrame:
+    """Number the lines of a text scan (batch or one streaming micro-batch).
+
+    ``text`` is the output of Spark's text source, with its ``value`` column and the
+    hidden ``_metadata`` column. Each split counts its own lines; the per-split counts
+    become starting line numbers through a window over one row per split.
+    """
+    raw = text.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_mid"),
+        F.make_valid_utf8(F.col("value")).alias("line"),
     )
     splits = raw.groupBy("_path", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first_mid"))
     before = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,11 +1,16 @@
 """Ingest dump files as they land, into a links table and a quarantine table.
 
-Each landed file holds whole dump files as line rows (dump_file, line_no, line),
-read with a declared schema. Two file-sink queries share the source: one appends
-the links of complete triples, the other the lines set aside with their reason.
-File sinks commit each micro-batch through their metadata log and the checkpoint
-records source progress, so a restart neither loses nor repeats a row, whatever
-order the files arrive in.
+Two landing formats are supported.
+
+* Line rows: Parquet files of (dump_file, line_no, line), read with a declared
+  schema. Two file-sink queries share the source: one appends the links of complete
+  triples, the other the lines set aside with their reason. File sinks commit each
+  micro-batch through their metadata log and the checkpoint records source progress,
+  so a restart neither loses nor repeats a row, whatever order the files arrive in.
+* Raw text: the dump files themselves. The file source hands each file whole to one
+  micro-batch, where its lines are numbered as in a batch read; links and set-aside
+  lines are written under the batch id, so a replayed batch rewrites its own output
+  instead of adding to it.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from linkrank.operators import ingest
-from linkrank.sources.lines import valid_lines
+from linkrank.sources.lines import number_lines, valid_lines
 from linkrank.sources.tables import SCHEMAS
 
 
@@ -60,3 +65,36 @@ def start_dump_ingest(
 def read_links(spark: SparkSession, links_dir: str) -> DataFrame:
     """The committed links: dump_file, line_no, src, dst."""
     return spark.read.schema("dump_file STRING, line_no BIGINT, src STRING, dst STRING").parquet(links_dir)
+
+
+def start_text_dump_ingest(
+    spark: SparkSession,
+    landing_dir: str,
+    links_dir: str,
+    quarantine_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Ingest raw dump text files as they land; one query writes both tables."""
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    text = reader.text(landing_dir).select("value", "_metadata")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        lines = number_lines(batch, "dump_file").persist()
+        part = f"batch={batch_id:012d}"
+        ingest.dump_links(lines).write.mode("overwrite").parquet(f"{links_dir.rstrip('/')}/{part}")
+        quarantined = ingest.quarantine(lines).select("dump_file", "line_no", "line", "reason")
+        quarantined.write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/{part}")
+        lines.unpersist()
+
+    writer = text.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(step)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def read_batched(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All rows written by ``start_text_dump_ingest`` into ``folder``."""
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)

@@ -87,3 +87,33 @@ def test_stream_top_pages_and_report(spark, sf0001):
         run_log.start_run_log_stream(spark, landing, work + "/store", work + "/ckpt", root).awaitTermination()
     assert_same_rows(_rows(run_log.read_top_pages(spark, work + "/top")), _rows(run_queries.top_page_per_run(spark, sf0001)))
     assert_same_rows(_rows(run_log.read_report(spark, work + "/store")), _rows(run_queries.run_history_report(spark, sf0001)))
+
+
+def test_stream_ingest_of_raw_text_files(spark):
+    import os
+
+    from linkrank.operators import ingest
+    from linkrank.sources.lines import read_triple_lines
+
+    work = _scratch()
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    # Made-up dump files: complete triples, a comment, an incomplete line and a repeat.
+    files = {
+        "b.ttl": ["<b> <p> <c> .", "# note", "<b> <p> <d> .", "<b> <p>"],
+        "a.ttl": ["<a> <p> <b> .", "<a> <p> <b> .", "<a> <q> <c> ."],
+        "c.ttl": ["<c> <p> <a> ." for _ in range(5)],
+    }
+    links, quarantine, ckpt = work + "/links", work + "/q", work + "/ckpt"
+    for wave in (["b.ttl"], ["c.ttl", "a.ttl"]):
+        for name in wave:
+            with open(os.path.join(landing, name), "w") as f:
+                f.write("\n".join(files[name]) + "\n")
+        dump_ingest.start_text_dump_ingest(spark, landing, links, quarantine, ckpt).awaitTermination()
+    dump_ingest.start_text_dump_ingest(spark, landing, links, quarantine, ckpt).awaitTermination()
+    got = _rows(dump_ingest.read_batched(spark, links, "dump_file STRING, line_no BIGINT, src STRING, dst STRING"))
+    expected = _rows(ingest.dump_links(read_triple_lines(spark, landing)))
+    assert_same_rows(got, expected)
+    assert len(got) == 2 + 3 + 5
+    q = _rows(dump_ingest.read_batched(spark, quarantine, "dump_file STRING, line_no BIGINT, line STRING, reason STRING"))
+    assert sorted((r[0], r[1], r[3]) for r in q) == [("b.ttl", 2, "comment"), ("b.ttl", 4, "incomplete")]
