@@ -1,8 +1,9 @@
 """End-to-end jobs: ingest a dump, rank an adjacency file, leave run artefacts.
 
 A ranking run writes its rank output folder and timing artefact into an outputs
-folder, named with the run's start time (``yyyy-MM-dd_HH-mm-ss``), and returns the
-manifest row that names them, so the run-log reports can pick the run up.
+folder, named with the run's start time (``yyyy-MM-dd_HH-mm-ss``) and a run tag, and
+returns the manifest row that names them, so the run-log reports can pick the run
+up. Outputs always go to new paths; no job writes over an existing file or folder.
 
 The ``*_query`` style functions at the end take (spark, tables_dir), run a job over
 the tables and write into a fresh folder under the shared checkpoint folder.
@@ -11,6 +12,7 @@ the tables and write into a fresh folder under the shared checkpoint folder.
 from __future__ import annotations
 
 import time
+import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -70,7 +72,7 @@ def _finish_run(
     nb_workers: int | None,
     machine: str | None,
 ) -> RunResult:
-    stamp = _stamp(start)
+    stamp = f"{_stamp(start)}-{uuid.uuid4().hex[:7]}"
     rank_name, time_name = f"ranks-{variant}-{stamp}/", f"time-{variant}-{stamp}.csv"
     rank_path = f"{out_dir.rstrip('/')}/{rank_name}"
     time_path = f"{out_dir.rstrip('/')}/{time_name}"
@@ -314,8 +316,11 @@ INGEST_QUARANTINE_SQL, MANIFEST_QUARANTINE_SQL, RUN_HISTORY_REPORT_SQL, RUNTIME_
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table (replacing ``path``) and return the stored table."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as a new Parquet table at ``path`` and return the stored table.
+
+    The write fails if ``path`` already exists; nothing is ever written over.
+    """
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -1,10 +1,11 @@
 """A ranking that survives being stopped: each round is saved, a restart resumes.
 
-Round k's ranks are written to ``<state_dir>/ranks/v=<k>`` and logged only once
-the write is complete. A restart reads the last logged round and continues from
-it, so no round is applied twice or skipped; the final ranks are written once to
-the output folder, replacing any partial output. Restarting a finished job reads
-the saved last round and writes the same final ranks again.
+Round k's ranks are committed to a versioned table under ``<state_dir>/ranks`` and
+logged only once the write is complete. A restart reads the last logged round and
+continues from it, so no round is applied twice or skipped. The final ranks are
+committed once to the versioned output table; a partial write is never logged, so
+it is never read. Restarting a finished job finds the final ranks committed and
+changes nothing.
 """
 
 from __future__ import annotations
@@ -28,10 +29,13 @@ def resumable_ranking(
 
     ``stop_after`` ends the run after that round has been saved, as an interrupted
     job would; the function then returns None. Otherwise the final ranks are
-    written to ``out_path`` as Parquet and returned as read from there.
+    committed to the versioned table at ``out_path`` and returned as stored there.
     """
     ranking.check_iterations(iterations)
     spark = edges.sparkSession
+    output = VersionedTable(spark, out_path)
+    if output.latest_version() == iterations:
+        return output.read(iterations)
     saved = VersionedTable(spark, f"{state_dir.rstrip('/')}/ranks")
     last = saved.latest_version()
     start = None if last is None else (last, saved.read(last))
@@ -46,5 +50,4 @@ def resumable_ranking(
         final = ranks
         if stop_after is not None and k >= stop_after and k < iterations:
             return None
-    final.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    return output.commit(final, iterations)

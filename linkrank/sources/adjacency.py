@@ -66,11 +66,11 @@ def write_adjacency(adjacency: DataFrame, path: str) -> None:
     Children are joined by single spaces; the writer's default trimming is turned
     off, so a trailing empty child survives. Quotes inside IDs are doubled, so
     ``parse_adjacency`` reads every ID back unchanged, including IDs holding ';', ','
-    or '"'. No empty first line is written.
+    or '"'. No empty first line is written. The write fails if ``path`` exists.
     """
     (
         adjacency.select("urlid", F.array_join("urlchildren", " ").alias("children"))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("sep", ";")
         .option("quote", '"')
         .option("escape", '"')

@@ -9,8 +9,8 @@ Two landing formats are supported.
   so a restart neither loses nor repeats a row, whatever order the files arrive in.
 * Raw text: the dump files themselves. The file source hands each file whole to one
   micro-batch, where its lines are numbered as in a batch read; links and set-aside
-  lines are written under the batch id, so a replayed batch rewrites its own output
-  instead of adding to it.
+  lines are committed as that batch's version of an append-only table, so a replayed
+  batch replaces its own earlier copy for readers instead of adding to it.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linkrank.operators import ingest
 from linkrank.sources.lines import number_lines, valid_lines
 from linkrank.sources.tables import SCHEMAS
+from linkrank.sources.versioned import VersionedTable
 
 
 def dump_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -84,10 +85,9 @@ def start_text_dump_ingest(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         lines = number_lines(batch, "dump_file").persist()
-        part = f"batch={batch_id:012d}"
-        ingest.dump_links(lines).write.mode("overwrite").parquet(f"{links_dir.rstrip('/')}/{part}")
+        VersionedTable(spark, links_dir).commit(ingest.dump_links(lines), batch_id)
         quarantined = ingest.quarantine(lines).select("dump_file", "line_no", "line", "reason")
-        quarantined.write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/{part}")
+        VersionedTable(spark, quarantine_dir).commit(quarantined, batch_id)
         lines.unpersist()
 
     writer = text.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(step)
@@ -96,5 +96,5 @@ def start_text_dump_ingest(
 
 
 def read_batched(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All rows written by ``start_text_dump_ingest`` into ``folder``."""
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+    """All rows written by ``start_text_dump_ingest`` into ``folder``, each batch once."""
+    return VersionedTable(spark, folder).read_all(schema)

@@ -7,8 +7,8 @@ micro-batch upserts the changed runs into a versioned table keyed by run.
 Run report. The four run-log inputs (manifest lines, output listing, timing rows,
 rank rows) land in their own folders and arrive in any order relative to each
 other. They are read as one stream of tagged rows. Each micro-batch stores its
-manifest, listing and timing rows (rewritten, not appended, if the batch is
-replayed), folds its rank rows into the per-run top pages, and rebuilds the report
+manifest, listing and timing rows as that batch's version of an append-only table
+(a replayed batch logs a newer copy that replaces the old one for readers), folds its rank rows into the per-run top pages, and rebuilds the report
 from that small state: one row per run or artefact, never the rank rows themselves.
 The report is written as a new version of the report table, numbered by batch, so a
 replayed batch rewrites the same version and a restart resumes from the checkpoint.
@@ -107,7 +107,7 @@ def start_run_log_stream(
         batch = batch.persist()
         version = batch_id + 1
         for kind in ("run_manifest", "output_listing", "timing_rows"):
-            _rows(batch, kind).write.mode("overwrite").parquet(f"{root}/{kind}/batch={batch_id:012d}")
+            VersionedTable(spark, f"{root}/{kind}").commit(_rows(batch, kind), batch_id)
         new_ranked = R.rank_outputs(_rows(batch, "rank_rows"), outputs_root).where(F.col("rank").isNotNull())
         changed = _best(new_ranked)
         old_top = tops.latest(before=version)
@@ -117,7 +117,7 @@ def start_run_log_stream(
         top = _upsert(tops, changed, "rank_output", version)
 
         def stored(kind: str) -> DataFrame:
-            return spark.read.schema(SCHEMAS[kind]).option("recursiveFileLookup", "true").parquet(f"{root}/{kind}")
+            return VersionedTable(spark, f"{root}/{kind}").read_all(SCHEMAS[kind])
 
         man = R.manifest(stored("run_manifest"))
         complete = R.complete_runs(man, R.artefacts(stored("output_listing"), outputs_root))
