@@ -147,7 +147,7 @@ def heavy_in_degree(edges: DataFrame, share: float = 0.001) -> DataFrame:
     """urlid, in_links_estimate for pages receiving at least ``share`` of all links.
 
     Counts are combined map-side in the same pass that totals the links; the total
-    is a scalar subquery, so no row passes through the driver.
+    is a scalar subquery, so no row passes through the Spark driver.
     """
     e = _sent(edges)
     total = e.select(F.count(F.lit(1))).scalar()

@@ -191,7 +191,7 @@ def top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the tables registered as views.
+# Equivalent SQL (DuckDB) over the tables registered as views.
 # ---------------------------------------------------------------------------
 
 # Quote-aware parse of an adjacency line: a line of two quoted fields, a line

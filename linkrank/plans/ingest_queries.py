@@ -76,7 +76,7 @@ def dump_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the tables registered as views.
+# Equivalent SQL (DuckDB) over the tables registered as views.
 # ---------------------------------------------------------------------------
 
 READ_TRIPLE_LINES_SQL = "SELECT dump_file, line_no, line FROM dump_lines"

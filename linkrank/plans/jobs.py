@@ -245,7 +245,7 @@ def write_timings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the tables registered as views.
+# Equivalent SQL (DuckDB) over the tables registered as views.
 # ---------------------------------------------------------------------------
 
 
@@ -290,14 +290,14 @@ def _sql():
     }
 
 
-_REFERENCE = _sql()
-DUMP_TO_RANKINGS_SQL = _REFERENCE["DUMP_TO_RANKINGS_SQL"]
-RANK_DUMP_PREFIX_SQL = _REFERENCE["RANK_DUMP_PREFIX_SQL"]
-INGEST_DUMP_SQL = _REFERENCE["INGEST_DUMP_SQL"]
-WRITE_ADJACENCY_SQL = _REFERENCE["WRITE_ADJACENCY_SQL"]
-RANK_ADJACENCY_FILE_SQL = _REFERENCE["RANK_ADJACENCY_FILE_SQL"]
-RANK_ADJACENCY_FILE_RAW_SQL = _REFERENCE["RANK_ADJACENCY_FILE_RAW_SQL"]
-WRITE_RANKS_SQL = _REFERENCE["WRITE_RANKS_SQL"]
+_EQUIVALENT = _sql()
+DUMP_TO_RANKINGS_SQL = _EQUIVALENT["DUMP_TO_RANKINGS_SQL"]
+RANK_DUMP_PREFIX_SQL = _EQUIVALENT["RANK_DUMP_PREFIX_SQL"]
+INGEST_DUMP_SQL = _EQUIVALENT["INGEST_DUMP_SQL"]
+WRITE_ADJACENCY_SQL = _EQUIVALENT["WRITE_ADJACENCY_SQL"]
+RANK_ADJACENCY_FILE_SQL = _EQUIVALENT["RANK_ADJACENCY_FILE_SQL"]
+RANK_ADJACENCY_FILE_RAW_SQL = _EQUIVALENT["RANK_ADJACENCY_FILE_RAW_SQL"]
+WRITE_RANKS_SQL = _EQUIVALENT["WRITE_RANKS_SQL"]
 
 
 def _run_sql():

@@ -162,7 +162,7 @@ def rank_output_order_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the tables registered as views.
+# Equivalent SQL (DuckDB) over the tables registered as views.
 # ---------------------------------------------------------------------------
 
 

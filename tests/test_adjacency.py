@@ -7,6 +7,7 @@ import tempfile
 from linkrank.operators import graph
 from linkrank.sources.adjacency import parse_adjacency, parse_adjacency_raw, read_adjacency, write_adjacency
 
+# Made-up adjacency lines for the test, one per dialect case.
 CASES = [
     # line, quote-aware result, quote-unaware result (None: skipped)
     ('"";""', (None, None), ("", [""])),

@@ -6,6 +6,7 @@ import pytest
 
 from linkrank.operators import ingest
 
+# A made-up dump for the test; the expected stretches and sizes follow from it.
 LINES = [
     "# a comment line .",
     "<a> <p> <b> .",

@@ -13,6 +13,7 @@ from tests.conftest import conf_set
 
 
 def _dump_text(n: int) -> bytes:
+    """Made-up dump text for the test, with a few damaged lines."""
     out = []
     for i in range(1, n + 1):
         out.append(f"<s{i // 7}> <p> <o{i * 31 % 1000}> .".encode())

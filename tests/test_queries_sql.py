@@ -1,4 +1,4 @@
-"""Every named query with reference SQL, compared with DuckDB over the same tables."""
+"""Every named query with equivalent SQL, compared with DuckDB over the same tables."""
 
 from __future__ import annotations
 

@@ -120,6 +120,7 @@ def test_null_source_is_a_vertex_that_never_sends(spark):
 
 
 def _random_rows(seed: int, vertices: int = 40, rows: int = 70, hub_children: int = 300):
+    """A made-up random graph with awkward IDs and one hub source on two rows."""
     rnd = random.Random(seed)
     names = [f"v{i}" for i in range(vertices)] + ["", "x,y", 'q"t', "é"]
     out = []

@@ -13,6 +13,7 @@ ROOT = "/out/links/"
 
 @pytest.fixture(scope="module")
 def log(spark):
+    # A made-up run log for the test: names, sizes and times are invented.
     manifest = spark.createDataFrame(
         [
             (1, 1.3, "df", 2, "m", "ranks-a/", "time-a.csv"),
