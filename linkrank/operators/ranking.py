@@ -160,14 +160,16 @@ class _RoundJoin:
             self.static = units.rows.repartition(parts).persist()
             self.hot = None
             return
-        weighted = units.rows.withColumn("_w", units.weight)
-        total = weighted.agg(F.sum("_w")).first()[0] or 0
+        # One pass over the rows gives every source's weight (partially aggregated);
+        # the total and the hot sources then come from that much smaller table.
+        per_src = (
+            units.rows.withColumn("_w", units.weight).groupBy("src").agg(F.sum("_w").alias("_w")).checkpoint(eager=True)
+        )
+        total = per_src.agg(F.sum("_w")).first()[0] or 0
         target = max(1, math.ceil(total / parts))
         # Sources heavier than an average partition; at most `parts` of them.
         self.hot = (
-            weighted.groupBy("src")
-            .agg(F.sum("_w").alias("_w"))
-            .where(F.col("_w") > target)
+            per_src.where(F.col("_w") > target)
             .select("src", F.ceil(F.col("_w") / F.lit(target)).cast("int").alias("_nsalt"))
             .checkpoint(eager=True)
         )

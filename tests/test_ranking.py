@@ -212,3 +212,21 @@ def test_round_statistics_laws(spark):
     assert [surv[k]["vertices"] for k in range(5)] == sorted((surv[k]["vertices"] for k in range(5)), reverse=True)
     delta = ranking.delta_by_round(ranking.edge_rank_rounds(edges, 4)).where(F.col("round") == 1).first()
     assert delta["l1_change"] >= delta["max_change"] >= 0
+
+
+def test_hot_source_is_spread_over_partitions(spark):
+    # A made-up graph where one source sends a third of all links.
+    rows = [("hub", [f"t{i % 50}" for i in range(600)])] + [(f"s{i}", [f"t{i % 50}", "hub"]) for i in range(600)]
+    edges = graph.adjacency_to_edges(_rows_df(spark, rows))
+    with conf_set(spark, spark__sql__shuffle__partitions=6):
+        units = ranking._edge_units(edges)
+        ranks = ranking.initial_ranks(ranking.edge_vertices(edges)).checkpoint(eager=True)
+        join = ranking._RoundJoin(units, ranking._vertex_stats(ranks), "partitioned")
+        hot = {r["src"]: r["_nsalt"] for r in join.hot.collect()}
+        assert hot.get("hub", 0) >= 2
+        spread = join.static.where(F.col("src") == "hub").select(F.spark_partition_id().alias("p")).distinct().count()
+        assert spread >= 2
+        got = _as_dict(ranking._round(join, ranks, 0.85))
+        join.release()
+    expected = brute_force_ranks(rows, 1)
+    assert got == pytest.approx(expected, rel=1e-12)
