@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph, ingest, ranking
+from linkrank.plans import graph_queries as _gq
+from linkrank.plans import ingest_queries as _iq
+from linkrank.plans import run_queries as _rq
 from linkrank.session import new_work_dir
 from linkrank.sources import rankfiles
 from linkrank.sources.adjacency import (
@@ -267,48 +270,26 @@ def _grouped_link_edges(links_sql: str) -> str:
     return f"SELECT src, dst, count(*) OVER (PARTITION BY src) AS out_degree FROM ({links_sql}) l"
 
 
-def _sql():
-    from linkrank.plans import graph_queries as G
-    from linkrank.plans import ingest_queries as I
-
-    kept = I._SIZED + f"SELECT dump_file, line_no, src, dst FROM z WHERE running_size - cost < 2000000"
-    raw_edges = (
-        f"SELECT urlid AS src, unnest(urlchildren) AS dst, len(urlchildren) AS out_degree "
-        f"FROM ({G.READ_ADJACENCY_RAW_SQL}) a"
-    )
-    return {
-        "DUMP_TO_RANKINGS_SQL": _ranks_over(_grouped_link_edges(I.TRIPLES_TO_LINKS_SQL)),
-        "RANK_DUMP_PREFIX_SQL": _ranks_over(_grouped_link_edges(kept)),
-        "INGEST_DUMP_SQL": I.LINKS_TO_ADJACENCY_SQL,
-        "WRITE_ADJACENCY_SQL": (
-            "SELECT NULLIF(urlid, '') AS urlid, CASE WHEN urlchildren = [''] THEN NULL ELSE urlchildren END AS urlchildren "
-            f"FROM ({I.LINKS_TO_ADJACENCY_SQL}) a"
-        ),
-        "RANK_ADJACENCY_FILE_SQL": G.RANK_TEN_ROUNDS_SQL,
-        "RANK_ADJACENCY_FILE_RAW_SQL": _ranks_over(raw_edges),
-        "WRITE_RANKS_SQL": G.SORT_RANKS_SQL,
-    }
-
-
-_EQUIVALENT = _sql()
-DUMP_TO_RANKINGS_SQL = _EQUIVALENT["DUMP_TO_RANKINGS_SQL"]
-RANK_DUMP_PREFIX_SQL = _EQUIVALENT["RANK_DUMP_PREFIX_SQL"]
-INGEST_DUMP_SQL = _EQUIVALENT["INGEST_DUMP_SQL"]
-WRITE_ADJACENCY_SQL = _EQUIVALENT["WRITE_ADJACENCY_SQL"]
-RANK_ADJACENCY_FILE_SQL = _EQUIVALENT["RANK_ADJACENCY_FILE_SQL"]
-RANK_ADJACENCY_FILE_RAW_SQL = _EQUIVALENT["RANK_ADJACENCY_FILE_RAW_SQL"]
-WRITE_RANKS_SQL = _EQUIVALENT["WRITE_RANKS_SQL"]
-
-
-def _run_sql():
-    from linkrank.plans import ingest_queries as I
-    from linkrank.plans import run_queries as Q
-
-    return I.INGEST_QUARANTINE_SQL, Q.MANIFEST_QUARANTINE_SQL, Q.RUN_HISTORY_REPORT_SQL, Q.RUNTIME_CHART_DATA_SQL
-
-
-INGEST_QUARANTINE_SQL, MANIFEST_QUARANTINE_SQL, RUN_HISTORY_REPORT_SQL, RUNTIME_CHART_DATA_SQL = _run_sql()
+_KEPT_LINKS_SQL = _iq._SIZED + "SELECT dump_file, line_no, src, dst FROM z WHERE running_size - cost < 2000000"
+_RAW_EDGES_SQL = (
+    "SELECT urlid AS src, unnest(urlchildren) AS dst, len(urlchildren) AS out_degree "
+    f"FROM ({_gq.READ_ADJACENCY_RAW_SQL}) a"
+)
 
+DUMP_TO_RANKINGS_SQL = _ranks_over(_grouped_link_edges(_iq.TRIPLES_TO_LINKS_SQL))
+RANK_DUMP_PREFIX_SQL = _ranks_over(_grouped_link_edges(_KEPT_LINKS_SQL))
+INGEST_DUMP_SQL = _iq.LINKS_TO_ADJACENCY_SQL
+WRITE_ADJACENCY_SQL = (
+    "SELECT NULLIF(urlid, '') AS urlid, CASE WHEN urlchildren = [''] THEN NULL ELSE urlchildren END AS urlchildren "
+    f"FROM ({_iq.LINKS_TO_ADJACENCY_SQL}) a"
+)
+RANK_ADJACENCY_FILE_SQL = _gq.RANK_TEN_ROUNDS_SQL
+RANK_ADJACENCY_FILE_RAW_SQL = _ranks_over(_RAW_EDGES_SQL)
+WRITE_RANKS_SQL = _gq.SORT_RANKS_SQL
+INGEST_QUARANTINE_SQL = _iq.INGEST_QUARANTINE_SQL
+MANIFEST_QUARANTINE_SQL = _rq.MANIFEST_QUARANTINE_SQL
+RUN_HISTORY_REPORT_SQL = _rq.RUN_HISTORY_REPORT_SQL
+RUNTIME_CHART_DATA_SQL = _rq.RUNTIME_CHART_DATA_SQL
 
 # ---------------------------------------------------------------------------
 # Reports written as tables.
