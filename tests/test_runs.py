@@ -116,3 +116,30 @@ def test_run_time_comparisons(spark):
     assert interval[("df", 4)]["low"] == interval[("df", 4)]["high"] == 18.0
     again = {(r[0], r[1]): r for r in R.time_interval_by_workers(runs, 200, 3).collect()}
     assert again == interval
+
+
+def test_manifest_readers_fail_on_mistyped_values(spark):
+    import os
+    import tempfile
+
+    from linkrank.sources.runlog import read_manifest_file
+    from linkrank.sources.tables import read_table
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # A made-up manifest whose worker count is not a number.
+    path = os.path.join(work, "manifest.csv")
+    with open(path, "w") as f:
+        f.write("size_input_Go,type_implemantation,nb_workers,type_machine,pagerank_output,time_output\n")
+        f.write("1.3,df,2,m,ranks-a/,time-a.csv\n")
+        f.write("1.3,df,two,m,ranks-b/,time-b.csv\n")
+    with pytest.raises(Exception):
+        read_manifest_file(spark, path).collect()
+    # A table whose worker count column has the wrong type.
+    tables = os.path.join(work, "tables")
+    spark.createDataFrame(
+        [(1, 1.3, "df", "2", "m", "ranks-a/", "time-a.csv")],
+        "manifest_line BIGINT, size_input_Go DOUBLE, type_implemantation STRING, nb_workers STRING, "
+        "type_machine STRING, rank_output STRING, time_output STRING",
+    ).write.parquet(os.path.join(tables, "run_manifest.parquet"))
+    with pytest.raises(Exception):
+        read_table(spark, tables, "run_manifest").collect()
