@@ -26,6 +26,10 @@ ranks move each round:
   is bounded. Each round shuffles only the ranks and the partial sums, never the
   edges.
 
+The loop runs on at most ``spark.sql.shuffle.partitions`` partitions, fewer when the
+edges are few (about ``ROWS_PER_PARTITION`` edges each, but at least the cluster's
+parallelism).
+
 Each round's ranks are checkpointed into the shared checkpoint folder (every
 ``checkpoint_every`` rounds, and always the last), which cuts the lineage so a lost
 executor costs at most those rounds.
@@ -140,6 +144,18 @@ def _adjacency_units(adjacency: DataFrame, chunk: int = ADJACENCY_CHUNK) -> _Uni
     )
 
 
+# Work per round-loop partition: about a million edges (or children).
+ROWS_PER_PARTITION = 1 << 20
+
+
+def _round_partitions(spark, rows: int) -> int:
+    """Partitions for the round loop: enough for the rows, at least the cluster's
+    parallelism, and never more than the session's shuffle partitions."""
+    cap = shuffle_partitions(spark)
+    floor = min(cap, spark.sparkContext.defaultParallelism)
+    return max(1, min(cap, max(floor, math.ceil(rows / ROWS_PER_PARTITION))))
+
+
 class _RoundJoin:
     """Prepares the static side once and joins it with each round's ranks."""
 
@@ -156,8 +172,11 @@ class _RoundJoin:
         parts = shuffle_partitions(spark)
         if strategy == "broadcast":
             # Spread the rows evenly once: a hub's exploded row would otherwise sit in
-            # the one task that read it, in every round.
-            self.static = units.rows.repartition(parts).persist()
+            # the one task that read it, in every round. Counting the persisted rows
+            # fills the cache; small inputs then run on fewer, merged partitions.
+            self._cached = units.rows.repartition(parts).persist()
+            wanted = _round_partitions(spark, self._cached.count())
+            self.static = self._cached.coalesce(wanted) if wanted < parts else self._cached
             self.hot = None
             return
         # One pass over the rows gives every source's weight (partially aggregated);
@@ -166,6 +185,7 @@ class _RoundJoin:
             units.rows.withColumn("_w", units.weight).groupBy("src").agg(F.sum("_w").alias("_w")).checkpoint(eager=True)
         )
         total = per_src.agg(F.sum("_w")).first()[0] or 0
+        parts = _round_partitions(spark, total)
         target = max(1, math.ceil(total / parts))
         # Sources heavier than an average partition; at most `parts` of them.
         self.hot = (
@@ -180,7 +200,7 @@ class _RoundJoin:
             ),
         )
         self.parts = parts
-        self.static = salted.drop("_nsalt").repartition(parts, "src", "_salt").persist()
+        self.static = self._cached = salted.drop("_nsalt").repartition(parts, "src", "_salt").persist()
 
     def join(self, ranks: DataFrame) -> DataFrame:
         r = ranks.where(F.col("urlid").isNotNull()).select(F.col("urlid").alias("_rid"), "rank")
@@ -203,7 +223,7 @@ class _RoundJoin:
         return s.join(r, (s["src"] == r["_rid"]) & (s["_salt"] == r["_rsalt"]))
 
     def release(self) -> None:
-        self.static.unpersist()
+        self._cached.unpersist()
 
 
 def _round(join: _RoundJoin, ranks: DataFrame, damping: float) -> DataFrame:
