@@ -174,9 +174,11 @@ class _RoundJoin:
             # Spread the rows evenly once: a hub's exploded row would otherwise sit in
             # the one task that read it, in every round. Counting the persisted rows
             # fills the cache; small inputs then run on fewer, merged partitions.
-            self._cached = units.rows.repartition(parts).persist()
-            wanted = _round_partitions(spark, self._cached.count())
-            self.static = self._cached.coalesce(wanted) if wanted < parts else self._cached
+            self._cached = self.static = units.rows.repartition(parts).persist()
+            if parts > spark.sparkContext.defaultParallelism:
+                wanted = _round_partitions(spark, self._cached.count())
+                if wanted < parts:
+                    self.static = self._cached.coalesce(wanted)
             self.hot = None
             return
         # One pass over the rows gives every source's weight (partially aggregated);
