@@ -33,7 +33,3 @@ def artefact_name(path: str | Column, outputs_root: str) -> Column:
     name = F.substring_index(rest, "/", 1)
     return F.when(p.startswith(root) & (F.length(name) > 0), name)
 
-
-def code_points(c: str | Column) -> Column:
-    """Length in Unicode code points (Spark's length counts characters, not bytes)."""
-    return F.length(col(c)).cast("bigint")
