@@ -58,11 +58,16 @@ def segments_and_sizes(
         .withColumn("_cost_cum", F.sum("_cost_l").over(w_run))
     )
 
-    blocks = local.groupBy(file_col, "_blk").agg(
-        F.min_by(src_col, pos_col).alias("_first_src"),
-        F.max_by(src_col, pos_col).alias("_last_src"),
-        F.sum(F.col("_start_l").cast("bigint")).alias("_starts"),
-        F.sum("_cost_l").alias("_cost"),
+    # One row per block; checkpointed once, since every later step reads it.
+    blocks = (
+        local.groupBy(file_col, "_blk")
+        .agg(
+            F.min_by(src_col, pos_col).alias("_first_src"),
+            F.max_by(src_col, pos_col).alias("_last_src"),
+            F.sum(F.col("_start_l").cast("bigint")).alias("_starts"),
+            F.sum("_cost_l").alias("_cost"),
+        )
+        .checkpoint(eager=True)
     )
     # The subject before each file's first link is the last subject of the previous
     # non-empty file; one row per file, so a global window here is small.
