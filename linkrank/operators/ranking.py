@@ -162,8 +162,9 @@ class _RoundJoin:
     def __init__(self, units: _Units, vertex_stats: tuple[int, int], strategy: str):
         spark = units.rows.sparkSession
         self.units = units
-        count, chars = vertex_stats
-        est_bytes = chars + 48 * count
+        count, id_bytes = vertex_stats
+        # UTF-8 bytes of the IDs plus the row overhead of a (urlid, rank) pair.
+        est_bytes = id_bytes + 48 * count
         if strategy == "auto":
             strategy = "broadcast" if est_bytes <= broadcast_limit_bytes(spark) else "partitioned"
         if strategy not in ("broadcast", "partitioned"):
@@ -234,7 +235,7 @@ def _round(join: _RoundJoin, ranks: DataFrame, damping: float) -> DataFrame:
 
 
 def _vertex_stats(v0: DataFrame) -> tuple[int, int]:
-    row = v0.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("urlid")).alias("c")).first()
+    row = v0.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("urlid")).alias("c")).first()
     return int(row["n"]), int(row["c"] or 0)
 
 
