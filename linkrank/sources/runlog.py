@@ -70,3 +70,18 @@ def read_rank_rows(spark: SparkSession, pattern: str) -> DataFrame:
         .csv(pattern)
         .select(F.col("_metadata.file_path").alias("file_path"), "urlid", "rank")
     )
+
+
+def qualified_outputs_root(listing: DataFrame, outputs_dir: str) -> str:
+    """The outputs folder as it appears in the listing's fully qualified paths.
+
+    A listing holds paths such as ``file:/data/out/ranks-x/part-0.csv`` or
+    ``hdfs://nn/data/out/...`` even when the folder was given as ``/data/out``; artefact
+    names are cut after this qualified prefix.
+    """
+    bare = outputs_dir.split(":", 1)[-1].lstrip("/").rstrip("/") + "/"
+    first = listing.select("path").first()
+    if first is None or bare not in first[0]:
+        return outputs_dir.rstrip("/") + "/"
+    path = first[0]
+    return path[: path.index(bare) + len(bare)]

@@ -8,7 +8,13 @@ import tempfile
 from linkrank.operators import runs as R
 from linkrank.plans import jobs
 from linkrank.sources.adjacency import parse_adjacency
-from linkrank.sources.runlog import read_manifest_file, read_output_listing, read_rank_rows, read_timing_rows
+from linkrank.sources.runlog import (
+    qualified_outputs_root,
+    read_manifest_file,
+    read_output_listing,
+    read_rank_rows,
+    read_timing_rows,
+)
 from linkrank.sources.tables import read_table
 
 
@@ -28,10 +34,11 @@ def test_runs_feed_the_report(spark, sf0001):
             m = run.manifest_row
             f.write(",".join("" if m[k] is None else str(m[k]) for k in ("size_input_Go", "type_implemantation", "nb_workers", "type_machine", "rank_output", "time_output")) + "\n")
         f.write("1.3,df,2,local,ranks-missing/,time-missing.csv\n")
-    root = "file:" + outputs if not outputs.startswith("file:") else outputs
     manifest = read_manifest_file(spark, manifest_path)
     assert [r["manifest_line"] for r in manifest.orderBy("manifest_line").collect()] == [1, 2, 3]
     listing = read_output_listing(spark, outputs)
+    root = qualified_outputs_root(listing, outputs)
+    assert root.endswith(outputs) and root.startswith("file:")
     timing = read_timing_rows(spark, outputs + "time-*")
     ranks = read_rank_rows(spark, outputs + "ranks-*/part-*")
     arts = R.artefacts(listing, root)
