@@ -81,3 +81,12 @@ def test_broadcast_round_broadcasts_only_ranks(spark, sf0001):
     top = _without_cached_subtree(plan)
     assert "BroadcastHashJoin" in top and "BroadcastExchange" in top
     assert top.count("Exchange hashpartitioning") == 1  # only the partial sums move
+
+
+def test_scans_read_only_needed_columns(spark, sf0001):
+    plan = _executed_plan(run_queries.complete_runs(spark, sf0001))
+    listing_scans = [line for line in plan.splitlines() if "output_listing" in line and "ReadSchema" in line]
+    assert listing_scans and all("ReadSchema: struct<path:string>" in line for line in listing_scans)
+    plan = _executed_plan(run_queries.top_page_per_run(spark, sf0001))
+    rank_scans = [line for line in plan.splitlines() if "rank_rows" in line and "ReadSchema" in line]
+    assert rank_scans and all("line_no" not in line.split("ReadSchema")[1] for line in rank_scans)
