@@ -43,19 +43,21 @@ def number_lines(text: DataFrame, file_col: str = "file") -> DataFrame:
     raw = text.select(
         F.col("_metadata.file_path").alias("_path"),
         F.xxhash64(F.col("_metadata.file_path")).alias("_pkey"),
+        F.hash(F.col("_metadata.file_path")).alias("_pkey2"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_mid"),
         F.make_valid_utf8(F.col("value")).alias("line"),
     )
-    splits = raw.groupBy("_pkey", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first_mid"))
-    before = Window.partitionBy("_pkey").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    keys = ["_pkey", "_pkey2"]
+    splits = raw.groupBy(*keys, "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first_mid"))
+    before = Window.partitionBy(*keys).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select(
-        "_pkey", "_split", "_first_mid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+        *keys, "_split", "_first_mid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    # One row of four longs per input split, so the table is bounded by the scan's
-    # split count (about 30 MB for a million splits) and is broadcast rather than
-    # joined by shuffling every line.
-    out = raw.join(F.broadcast(splits), ["_pkey", "_split"])
+    # One row of a few numbers per input split, keyed by two independent hashes of
+    # the path, so the table is bounded by the scan's split count (about 40 MB for a
+    # million splits) and is broadcast rather than joined by shuffling every line.
+    out = raw.join(F.broadcast(splits), [*keys, "_split"])
     return out.select(
         F.regexp_extract("_path", r"([^/]*)$", 1).alias(file_col),
         (F.col("_offset") + (F.col("_mid") - F.col("_first_mid")) + 1).alias("line_no"),
