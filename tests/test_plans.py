@@ -90,3 +90,9 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     plan = _executed_plan(run_queries.top_page_per_run(spark, sf0001))
     rank_scans = [line for line in plan.splitlines() if "rank_rows" in line and "ReadSchema" in line]
     assert rank_scans and all("line_no" not in line.split("ReadSchema")[1] for line in rank_scans)
+
+
+def test_top_k_per_run_limits_before_the_shuffle(spark, sf0001):
+    lines = _executed_plan(run_queries.top_k_pages_per_run(spark, sf0001)).splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(rank_output" in line)
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in lines[exchange + 1 :])
