@@ -33,8 +33,12 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partition count, used to size explicit repartitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    """The session's shuffle partition count, used to size explicit repartitions.
+
+    A non-numeric setting falls back to Spark's default of 200.
+    """
+    raw = str(spark.conf.get("spark.sql.shuffle.partitions", "200")).strip()
+    return int(raw) if raw.isdigit() and int(raw) > 0 else 200
 
 
 def broadcast_limit_bytes(spark: SparkSession, default: int = 64 << 20) -> int:
