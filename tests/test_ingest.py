@@ -120,3 +120,13 @@ def test_links_to_edges_matches_grouped_degree(spark):
     assert edges == sorted(
         [("<a>", "<b>", 3), ("<a>", "<c>", 3), ("<a>", "<d>", 3), ("<b>", "<a>", 1), ("<c>", "<a>", 1), ("<d>", "<a>", 1)]
     )
+
+
+def test_consecutive_grouping_equals_global_when_subjects_are_clustered(spark):
+    # Made-up dump where each subject forms a single stretch.
+    clustered = ["<a> <p> <b> .", "<a> <p> <a> .", "<a> <p> <b> .", "<b> <p> <c> .", "<c> <p> <a> .", "<c> <p> <c> ."]
+    links = ingest.dump_links(_df(spark, clustered))
+    by_subject = {r["urlid"]: r["urlchildren"] for r in ingest.links_to_adjacency(links).collect()}
+    by_stretch = ingest.links_to_adjacency_consecutive(ingest.subject_segments(links, 2)).collect()
+    assert {r["urlid"]: r["urlchildren"] for r in by_stretch} == by_subject
+    assert sorted(r["segment"] for r in by_stretch) == [1, 2, 3]

@@ -230,3 +230,11 @@ def test_hot_source_is_spread_over_partitions(spark):
         join.release()
     expected = brute_force_ranks(rows, 1)
     assert got == pytest.approx(expected, rel=1e-12)
+
+
+def test_checkpoint_interval_changes_nothing(spark):
+    rows = _random_rows(9)
+    edges = graph.adjacency_to_edges(_rows_df(spark, rows))
+    base = _as_dict(ranking.pagerank(edges, 7, checkpoint_every=1))
+    for every in (0, 3):
+        assert _as_dict(ranking.pagerank(edges, 7, checkpoint_every=every)) == pytest.approx(base, rel=1e-12)
