@@ -460,3 +460,41 @@ def rank_output_order_check(rank_rows: DataFrame, block_lines: int = DEFAULT_BLO
     return counts.join(inv.where(F.col("inversions") > 0), "file_path").select(
         "file_path", "data_rows", "inversions"
     )
+
+
+def run_time_outliers(runs: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Runs whose time lies far from the median of runs with the same configuration.
+
+    A configuration is (variant, workers, input size, iterations), NULL counting as a
+    value. A run is an outlier when its time differs from the configuration's median
+    by more than ``threshold`` scaled median absolute deviations (1.4826 * MAD), in a
+    configuration with at least three timed runs and a non-zero MAD.
+    """
+    keys = ["type_implemantation", "nb_workers", "size_input_Go", "iterations"]
+    rows = runs.where(F.col("time").isNotNull())
+
+    def same(a: DataFrame, b: DataFrame):
+        cond = None
+        for k in keys:
+            c = a[k].eqNullSafe(b["_" + k])
+            cond = c if cond is None else cond & c
+        return cond
+
+    med = rows.groupBy(*keys).agg(F.median("time").alias("median_time"), F.count(F.lit(1)).alias("runs"))
+    med = med.select(*[F.col(k).alias("_" + k) for k in keys], "median_time", "runs")
+    with_med = rows.join(med, same(rows, med))
+    mad = with_med.groupBy(*[f"_{k}" for k in keys]).agg(
+        F.median(F.abs(F.col("time") - F.col("median_time"))).alias("mad")
+    )
+    mad = mad.select(*[F.col(f"_{k}").alias(f"__{k}") for k in keys], "mad")
+    cond = None
+    for k in keys:
+        c = with_med[f"_{k}"].eqNullSafe(mad[f"__{k}"])
+        cond = c if cond is None else cond & c
+    j = with_med.join(mad, cond)
+    out = j.where(
+        (F.col("runs") >= 3)
+        & (F.col("mad") > 0)
+        & (F.abs(F.col("time") - F.col("median_time")) > F.lit(threshold * 1.4826) * F.col("mad"))
+    )
+    return out.select("manifest_line", *keys, "time", "median_time", "mad")

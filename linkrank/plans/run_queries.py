@@ -157,6 +157,11 @@ def rank_spread_by_config(spark: SparkSession, tables_dir: str, outputs_root: st
     return R.rank_spread_by_config(_rank_outputs(spark, tables_dir, outputs_root), _complete(spark, tables_dir, outputs_root))
 
 
+def run_time_outliers(spark: SparkSession, tables_dir: str, outputs_root: str = OUTPUTS_ROOT) -> DataFrame:
+    """Timed runs far from the median time of their configuration."""
+    return R.run_time_outliers(_runs(spark, tables_dir, outputs_root), 3.0)
+
+
 def rank_output_order_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.rank_output_order_check(read_table(spark, tables_dir, "rank_rows"))
 
@@ -362,3 +367,20 @@ FROM rank_rows r JOIN inv USING (file_path)
 WHERE inv.inversions > 0
 GROUP BY r.file_path
 """
+
+_SAME_CONFIG = " AND ".join(
+    f"r.{k} IS NOT DISTINCT FROM m.{k}" for k in ("type_implemantation", "nb_workers", "size_input_Go", "iterations")
+)
+
+RUN_TIME_OUTLIERS_SQL = f"""
+WITH r AS (SELECT * FROM ({JOIN_RUN_TIMINGS_SQL}) x WHERE time IS NOT NULL),
+m AS (SELECT type_implemantation, nb_workers, size_input_Go, iterations, median(time) AS median_time, count(*) AS runs
+      FROM r GROUP BY type_implemantation, nb_workers, size_input_Go, iterations),
+d AS (SELECT m.type_implemantation, m.nb_workers, m.size_input_Go, m.iterations, m.median_time, m.runs,
+             median(abs(r.time - m.median_time)) AS mad
+      FROM r JOIN m ON {_SAME_CONFIG}
+      GROUP BY m.type_implemantation, m.nb_workers, m.size_input_Go, m.iterations, m.median_time, m.runs)
+SELECT r.manifest_line, r.type_implemantation, r.nb_workers, r.size_input_Go, r.iterations, r.time, m.median_time, m.mad
+FROM r JOIN d m ON {_SAME_CONFIG}
+WHERE m.runs >= 3 AND m.mad > 0 AND abs(r.time - m.median_time) > {3.0 * 1.4826} * m.mad
+"""

@@ -143,3 +143,16 @@ def test_manifest_readers_fail_on_mistyped_values(spark):
     ).write.parquet(os.path.join(tables, "run_manifest.parquet"))
     with pytest.raises(Exception):
         read_table(spark, tables, "run_manifest").collect()
+
+
+def test_run_time_outliers(spark):
+    # Made-up timed runs: one configuration with a slow outlier, one with a NULL
+    # variant, and one with too few runs to judge.
+    times = [(1, "df", 10.0), (2, "df", 11.0), (3, "df", 10.5), (4, "df", 10.2), (5, "df", 50.0)]
+    times += [(6, None, 5.0), (7, None, 5.1), (8, None, 4.9), (9, None, 30.0)]
+    times += [(10, "rdd", 1.0), (11, "rdd", 100.0)]
+    rows = [(i, 1.3, v, 4, "m", f"r{i}", f"t{i}", t, 10) for i, v, t in times]
+    runs = spark.createDataFrame(rows, SCHEMAS["run_manifest"] + ", time DOUBLE, iterations INT")
+    got = {r["manifest_line"]: (r["median_time"], r["mad"]) for r in R.run_time_outliers(runs).collect()}
+    assert set(got) == {5, 9}
+    assert got[5] == pytest.approx((10.5, 0.5))
