@@ -142,12 +142,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of each near-duplicate group, that of the smallest key, in the input's columns.
 
-    Rows with a NULL key are judged by their text alone and all stay if their group has no key.
+    Rows repeated with key and text count once. Rows with a NULL key cannot be told apart
+    by it, so they all stay.
     """
     groups = near_duplicate_groups(docs, key, text)
-    first = groups.where(F.col(key) == F.col("component_id")).select(F.col(key).alias("_first")).distinct()
-    one = docs.join(first, F.col(f"`{key}`") == F.col("_first"), "left_semi")
-    return one.dropDuplicates([key])
+    others = groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_other"))
+    return docs.join(others, F.col(f"`{key}`") == F.col("_other"), "left_anti").dropDuplicates([key, text])
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
