@@ -90,8 +90,7 @@ def judge_documents(docs: DataFrame, text: str = "text", min_words: int = 10, ma
     docs = docs.withColumn("_passing", F.filter("_lines", _line_passes))
     docs = _covered_by_repeats(docs)
     size = lambda lines: F.length(F.array_join(lines, ""))
-    docs = docs.select(
-        "document",
+    measures = F.struct(
         F.array_join("_passing", "\n").alias("cleaned_text"),
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
@@ -100,6 +99,8 @@ def judge_documents(docs: DataFrame, text: str = "text", min_words: int = 10, ma
         "n_repeat_words",
         (size("_passing") < (1 - max_removed_share) * size("_lines")).alias("_loses_too_much"),
     )
+    # a filter on generated columns stays above them, so no measure is computed twice
+    docs = docs.select("document", F.inline(F.array(measures)))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return docs.withColumn("base_failed", failed).withColumn("kept", ~failed & ~F.col("_loses_too_much")).drop("_loses_too_much")
 
