@@ -18,6 +18,8 @@ from linkrank.llm.corpus import read_corpus, space_words, stored
 
 #: Steps of the rounding threshold, and how many shuffles of the rows it may choose from.
 BINS, SHUFFLES = 4096, 8
+#: A table of up to this many sources, a few dozen bytes each, goes to every task whole.
+BROADCAST_SOURCES = 100_000
 
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...], share: float, most: int) -> DataFrame:
@@ -100,13 +102,15 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
     plan = targets.join(tilts, targets["source"].eqNullSafe(tilts["source"]) & (targets["known"] == tilts["known"]), "left")
     plan = stored(plan.select(targets["source"], targets["known"], "source_size", "target", F.coalesce("tilt", F.lit(0.0)).alias("tilt")))
 
+    few = plan.count() <= BROADCAST_SOURCES
+
     rows = sized(rows).withColumn("hash", F.xxhash64("_k", "_t")).drop("_t", "_k")
 
     def with_rates(rows: DataFrame, plan: DataFrame) -> DataFrame:
         """Whole copies, and the threshold above which a row gains one more."""
         p = plan.withColumnRenamed("source", "s").withColumnRenamed("known", "k")
         rate = _rate(F.col("size"), F.col("tilt"), most)
-        rows = rows.join(p, F.col("source").eqNullSafe(F.col("s")) & (F.col("known") == F.col("k"))).drop("s", "k")
+        rows = rows.join(F.broadcast(p) if few else p, F.col("source").eqNullSafe(F.col("s")) & (F.col("known") == F.col("k"))).drop("s", "k")
         rows = rows.withColumn("rate", rate).withColumn("whole", F.least(F.floor("rate"), F.lit(most - 1)))
         draw = F.pmod(F.xxhash64("shuffle", "hash"), F.lit(1 << 52)) / F.lit(float(1 << 52))
         return rows.withColumn("bin", F.floor((draw - F.col("rate") + F.col("whole") + 1) * (BINS / 2)))
