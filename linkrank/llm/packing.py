@@ -10,7 +10,9 @@ from __future__ import annotations
 import math
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,49 +21,72 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.corpus import read_corpus, stored
 
+#: Punctuation that often closes a word, and the bytes of a token id.
+CLOSING, ID_BYTES = ".,!?;:", 4
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
 class WordTokenizer:
-    """Token ids of texts, looked up word by word.
+    """Token ids of texts as little-endian 32-bit numbers, looked up word by word.
 
     The tokenizer never joins characters across white space, so a text's ids are those of
-    its words in a row. Frequent words are encoded once and remembered.
+    its words in a row. It also lower-cases and sets punctuation apart, so a new word is
+    put together from its stem and its closing punctuation. Words are remembered, up to
+    ``remembered`` of them.
     """
 
-    def __init__(self, path: str, remembered: int = 1 << 20):
+    def __init__(self, path: str, remembered: int = 1_500_000):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known, self.remembered = Tokenizer.from_file(path), {}, remembered
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
+        self.tokenizer, self.known, self.remembered = Tokenizer.from_file(path), {"": b""}, remembered
 
-    def encode(self, text: str) -> list[int]:
-        words = text.split()
-        known = self.known
-        if new := [w for w in dict.fromkeys(words) if w not in known]:
-            if len(known) > self.remembered:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            for word, code in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[word] = code.ids
-        ids: list[int] = []
+    def _learn(self, words: list[str]) -> None:
+        split = []
         for word in words:
-            ids += known[word]
-        return ids
+            stem = word.rstrip(CLOSING)
+            tail = word[len(stem) :]
+            split.append((word, stem.lower() if stem.isascii() and stem.isalpha() else stem, tail))
+        known = self.known
+        new = [part for part in dict.fromkeys(part for _, *parts in split for part in parts) if part not in known]
+        # plain letters need no preparation before the vocabulary is applied
+        plain = {part for part in new if part.isascii() and part.isalpha() and part.islower()}
+        for part in plain:
+            known[part] = array("I", [token.id for token in self.tokenizer.model.tokenize(part)]).tobytes()
+        new = [part for part in new if part not in plain]
+        for part, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[part] = array("I", code.ids).tobytes()
+        for word, stem, tail in split:
+            known[word] = known[stem] + known[tail]
+
+    def encode(self, text: str) -> bytes:
+        words = text.split()
+        if new := set(words).difference(self.known):
+            if len(self.known) > self.remembered:
+                self.known, new = {"": b""}, set(words)
+            self._learn(list(new))
+        return b"".join(map(self.known.__getitem__, words))
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs."""
+    return WordTokenizer(path)
 
 
 def token_pieces(docs: DataFrame, key: str, text: str, tokenizer: str, length: int, end_id: int) -> DataFrame:
     """Each row's tokens and a closing ``end_id``, cut every ``length`` tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer)
+        words, end = word_tokenizer(tokenizer), array("I", [end_id]).tobytes()
         for batch in batches:
             rows, pieces = [], []
             for i, t in enumerate(batch.column(1)):
-                ids = np.array([*words.encode(t.as_py() or ""), end_id], "<u4")
-                for piece, start in enumerate(range(0, len(ids), length)):
-                    part = ids[start : start + length]
+                ids = words.encode(t.as_py() or "") + end
+                for piece, start in enumerate(range(0, len(ids) // ID_BYTES, length)):
+                    part = ids[ID_BYTES * start : ID_BYTES * (start + length)]
                     rows.append(i)
-                    pieces.append((piece, start, len(part), zlib.crc32(part.tobytes())))
+                    pieces.append((piece, start, len(part) // ID_BYTES, zlib.crc32(part)))
             columns = zip(*pieces) if pieces else [[]] * 4
             types = [pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             arrays = [batch.column(0).take(pa.array(rows, pa.int64())), *(pa.array(c, t) for c, t in zip(columns, types))]
