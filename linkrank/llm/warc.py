@@ -102,7 +102,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     that ends a gzip member. The rare member of 16 MiB or more that ends otherwise is
     followed by an empty one.
     """
-    pages = pages.select(F.col(f"`{key}`").cast("long").alias("k"), F.col(f"`{url}`").alias("u"), F.encode(F.coalesce(F.col(f"`{html}`"), F.lit("")), "UTF-8").alias("p"))
+    pages = pages.select(F.col(f"`{key}`").cast("long").alias("k"), F.col(f"`{url}`").alias("u"), F.coalesce(F.col(f"`{html}`"), F.lit("")).cast("binary").alias("p"))
     pages = pages.withColumns({"sha": F.sha1("p"), "n": F.octet_length("p")})
     newest = pages.where(F.col("n") >= min_revisit_bytes).groupBy("sha", "n").agg(F.max("k").alias("newest"), F.count("*").alias("copies"))
     newest = newest.where("copies > 1").drop("copies")
