@@ -20,9 +20,9 @@ CELLS = 1 << 16
 
 
 def _ring(spark: SparkSession, shards: int, points: int) -> list[tuple[int, int]]:
-    """The shards' points as sorted (place, shard) pairs."""
+    """The shards' points as sorted (place, shard) pairs; more shards only add points."""
     place = F.pmod(F.xxhash64(F.lit("shard"), F.col("id")), F.lit(CELLS))
-    rows = spark.range(shards * points).select(place.alias("cell"), (F.col("id") % shards).cast("int").alias("shard"))
+    rows = spark.range(shards * points).select(place.alias("cell"), F.floor(F.col("id") / points).cast("int").alias("shard"))
     return sorted((r["cell"], r["shard"]) for r in rows.collect())
 
 
