@@ -113,13 +113,13 @@ def in_degree_distribution(edges: DataFrame) -> DataFrame:
 
 def dangling_vertices(edges: DataFrame) -> DataFrame:
     """urlid, in_links of targets that are never a (non-NULL) source."""
-    srcs = _sent(edges).select(F.col("src").alias("urlid"))
+    srcs = _sent(edges).select(F.col("src").alias("urlid")).distinct()
     return in_degrees(edges).join(srcs, "urlid", "left_anti")
 
 
 def source_only_vertices(edges: DataFrame) -> DataFrame:
     """urlid, out_links of non-NULL sources that are never the target of any edge."""
-    dsts = edges.select(F.col("dst").alias("urlid"))
+    dsts = edges.select(F.col("dst").alias("urlid")).distinct()
     return out_degrees(edges).join(dsts, "urlid", "left_anti")
 
 

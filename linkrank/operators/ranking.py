@@ -149,11 +149,10 @@ ROWS_PER_PARTITION = 1 << 20
 
 
 def _round_partitions(spark, rows: int) -> int:
-    """Partitions for the round loop: enough for the rows, at least the cluster's
-    parallelism, and never more than the session's shuffle partitions."""
-    cap = shuffle_partitions(spark)
-    floor = min(cap, spark.sparkContext.defaultParallelism)
-    return max(1, min(cap, max(floor, math.ceil(rows / ROWS_PER_PARTITION))))
+    """Partitions for the round loop: as many as the rows need, and enough to use the
+    cluster's parallelism unless the session asks for fewer shuffle partitions."""
+    floor = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(1, floor, math.ceil(rows / ROWS_PER_PARTITION))
 
 
 class _RoundJoin:
@@ -176,10 +175,12 @@ class _RoundJoin:
             # the one task that read it, in every round. Counting the persisted rows
             # fills the cache; small inputs then run on fewer, merged partitions.
             self._cached = self.static = units.rows.repartition(parts).persist()
-            if parts > spark.sparkContext.defaultParallelism:
-                wanted = _round_partitions(spark, self._cached.count())
-                if wanted < parts:
-                    self.static = self._cached.coalesce(wanted)
+            wanted = _round_partitions(spark, self._cached.count())
+            if wanted < parts:
+                self.static = self._cached.coalesce(wanted)
+            elif wanted > parts:
+                self._cached.unpersist()
+                self._cached = self.static = units.rows.repartition(wanted).persist()
             self.hot = None
             return
         # One pass over the rows gives every source's weight (partially aggregated);
@@ -199,7 +200,7 @@ class _RoundJoin:
         salted = units.rows.join(F.broadcast(self.hot), "src", "left").withColumn(
             "_salt",
             F.when(F.col("_nsalt").isNull(), F.lit(0)).otherwise(
-                F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("_nsalt")).cast("int")
+                F.pmod(F.xxhash64(*units.rows.columns), F.col("_nsalt")).cast("int")
             ),
         )
         self.parts = parts
@@ -303,7 +304,7 @@ def _last(it: Iterator[tuple[int, DataFrame]]) -> DataFrame:
     return ranks
 
 
-def pagerank(
+def rank_edges(
     edges: DataFrame,
     iterations: int = ITERATIONS,
     damping: float = DAMPING,
@@ -315,7 +316,7 @@ def pagerank(
     return _last(iterate_ranks(_edge_units(edges), edge_vertices(edges), iterations, damping, strategy, checkpoint_every))
 
 
-def pagerank_adjacency(
+def rank_adjacency(
     adjacency: DataFrame,
     iterations: int = ITERATIONS,
     damping: float = DAMPING,

@@ -173,11 +173,11 @@ def top_k_pages_per_run(ranked: DataFrame, k: int = 10) -> DataFrame:
     """rank_output, position, urlid, rank for each run's k best pages.
 
     A row-number filter over a per-run window is planned with a group limit before
-    the shuffle, so each map task sends at most k rows per run.
+    the shuffle, so each map task sends at most k rows per run. NaN ranks come last.
     """
     from pyspark.sql import Window
 
-    w = Window.partitionBy("rank_output").orderBy(F.desc("rank"), F.asc_nulls_last("urlid"))
+    w = Window.partitionBy("rank_output").orderBy(F.isnan("rank"), F.desc("rank"), F.asc_nulls_last("urlid"))
     return (
         ranked.where(F.col("rank").isNotNull())
         .withColumn("position", F.row_number().over(w).cast("bigint"))
@@ -293,17 +293,23 @@ def fastest_worker_count(by_workers: DataFrame) -> DataFrame:
 
 
 def speedup_by_workers(by_workers: DataFrame, base_workers: int = 2) -> DataFrame:
-    """Each variant's mean time at ``base_workers`` divided by its mean time at each count."""
+    """Each variant's mean time at ``base_workers`` divided by its mean time at each count.
+
+    The speed-up is NULL where the mean time is 0.
+    """
     rows = by_workers.where(F.col("nb_workers").isNotNull() & F.col("mean_time").isNotNull())
     base = rows.where(F.col("nb_workers") == base_workers).select(
         F.col("type_implemantation").alias("_v"), F.col("mean_time").alias("_base")
     )
     j = rows.join(base, rows["type_implemantation"].eqNullSafe(base["_v"]), "left")
-    return j.select(*GROUP, "mean_time", (F.col("_base") / F.col("mean_time")).alias("speedup"))
+    return j.select(*GROUP, "mean_time", F.try_divide("_base", "mean_time").alias("speedup"))
 
 
 def variant_time_ratio(runs: DataFrame) -> DataFrame:
-    """Per input size, iteration count and worker count: rdd mean time over df mean time."""
+    """Per input size, iteration count and worker count: rdd mean time over df mean time.
+
+    The ratio is NULL where the df mean is 0.
+    """
     rows = runs.where(
         F.col("time").isNotNull()
         & F.col("size_input_Go").isNotNull()
@@ -322,7 +328,7 @@ def variant_time_ratio(runs: DataFrame) -> DataFrame:
             F.count(F.when(is_rdd, 1)).alias("rdd_runs"),
         )
         .where((F.col("df_runs") > 0) & (F.col("rdd_runs") > 0))
-        .withColumn("ratio", F.col("rdd_mean") / F.col("df_mean"))
+        .withColumn("ratio", F.try_divide("rdd_mean", "df_mean"))
     )
 
 

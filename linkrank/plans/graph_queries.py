@@ -159,15 +159,15 @@ def join_adjacency_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_one_round(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.pagerank(_edges(spark, tables_dir), 1)
+    return ranking.rank_edges(_edges(spark, tables_dir), 1)
 
 
 def rank_ten_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.pagerank(_edges(spark, tables_dir), ITERATIONS)
+    return ranking.rank_edges(_edges(spark, tables_dir), ITERATIONS)
 
 
 def rank_by_adjacency_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.pagerank_adjacency(_adjacency(spark, tables_dir), ITERATIONS)
+    return ranking.rank_adjacency(_adjacency(spark, tables_dir), ITERATIONS)
 
 
 def strategy_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,10 +34,10 @@ def resumable_ranking(
     ranking.check_iterations(iterations)
     spark = edges.sparkSession
     output = VersionedTable(spark, out_path)
-    if output.latest_version() == iterations:
+    if output.latest_version(before=iterations + 1) == iterations:
         return output.read(iterations)
     saved = VersionedTable(spark, f"{state_dir.rstrip('/')}/ranks")
-    last = saved.latest_version()
+    last = saved.latest_version(before=iterations + 1)  # a longer run may have gone further
     start = None if last is None else (last, saved.read(last))
 
     def save(k: int, ranks: DataFrame) -> DataFrame:

@@ -94,28 +94,28 @@ def test_golden_adjacency_rows(spark, name):
 
 def test_golden_final_ranks(spark):
     text, expected = GOLDEN["split"]
-    _check(_as_dict(ranking.pagerank(graph.adjacency_to_edges(adjacency_df(spark, text)), 10)), expected[10])
-    _check(_as_dict(ranking.pagerank_adjacency(adjacency_df(spark, text), 2)), expected[2])
+    _check(_as_dict(ranking.rank_edges(graph.adjacency_to_edges(adjacency_df(spark, text)), 10)), expected[10])
+    _check(_as_dict(ranking.rank_adjacency(adjacency_df(spark, text), 2)), expected[2])
 
 
 def test_zero_rounds_is_every_vertex_at_one(spark):
     edges = graph.adjacency_to_edges(adjacency_df(spark, "a:bc b:c"))
-    assert _as_dict(ranking.pagerank(edges, 0)) == {"a": 1.0, "b": 1.0, "c": 1.0}
+    assert _as_dict(ranking.rank_edges(edges, 0)) == {"a": 1.0, "b": 1.0, "c": 1.0}
 
 
 def test_negative_rounds_rejected(spark):
     edges = graph.adjacency_to_edges(adjacency_df(spark, "a:b"))
     with pytest.raises(ValueError):
-        ranking.pagerank(edges, -1)
+        ranking.rank_edges(edges, -1)
 
 
 def test_null_source_is_a_vertex_that_never_sends(spark):
     rows = [("g", 1, None, ["a", "b"]), ("g", 2, "a", ["b"]), ("g", 3, "", ["a"])]
     adj = spark.createDataFrame(rows, "adj_file string, line_no bigint, urlid string, urlchildren array<string>")
     edges = graph.adjacency_to_edges(adj)
-    zero = ranking.pagerank(edges, 0).collect()
+    zero = ranking.rank_edges(edges, 0).collect()
     assert sorted((r["urlid"] is None, r["urlid"] or "") for r in zero) == [(False, ""), (False, "a"), (False, "b"), (True, "")]
-    one = _as_dict(ranking.pagerank(edges, 1))
+    one = _as_dict(ranking.rank_edges(edges, 1))
     assert one == pytest.approx({"a": 0.15 + 0.85 * 1.0, "b": 0.15 + 0.85 * 1.0})
 
 
@@ -172,18 +172,18 @@ def test_relabelling_changes_nothing(spark):
     rows = _random_rows(11)
     relabel = {}
     renamed = [(relabel.setdefault(s, f"n{len(relabel)}"), [relabel.setdefault(c, f"n{len(relabel)}") for c in kids]) for s, kids in rows]
-    a = _as_dict(ranking.pagerank(graph.adjacency_to_edges(_rows_df(spark, rows)), 10))
-    b = _as_dict(ranking.pagerank(graph.adjacency_to_edges(_rows_df(spark, renamed)), 10))
+    a = _as_dict(ranking.rank_edges(graph.adjacency_to_edges(_rows_df(spark, rows)), 10))
+    b = _as_dict(ranking.rank_edges(graph.adjacency_to_edges(_rows_df(spark, renamed)), 10))
     assert {relabel[k]: v for k, v in a.items()} == pytest.approx(b, rel=1e-9)
 
 
 def test_result_does_not_depend_on_partitioning(spark):
     rows = _random_rows(5)
     edges = graph.adjacency_to_edges(_rows_df(spark, rows))
-    base = _as_dict(ranking.pagerank(edges, 10))
+    base = _as_dict(ranking.rank_edges(edges, 10))
     for parts in (1, 2, 7):
         with conf_set(spark, spark__sql__shuffle__partitions=parts):
-            got = _as_dict(ranking.pagerank(edges.repartition(parts), 10, strategy="partitioned"))
+            got = _as_dict(ranking.rank_edges(edges.repartition(parts), 10, strategy="partitioned"))
         assert got == pytest.approx(base, rel=1e-9)
 
 
@@ -235,6 +235,6 @@ def test_hot_source_is_spread_over_partitions(spark):
 def test_checkpoint_interval_changes_nothing(spark):
     rows = _random_rows(9)
     edges = graph.adjacency_to_edges(_rows_df(spark, rows))
-    base = _as_dict(ranking.pagerank(edges, 7, checkpoint_every=1))
+    base = _as_dict(ranking.rank_edges(edges, 7, checkpoint_every=1))
     for every in (0, 3):
-        assert _as_dict(ranking.pagerank(edges, 7, checkpoint_every=every)) == pytest.approx(base, rel=1e-12)
+        assert _as_dict(ranking.rank_edges(edges, 7, checkpoint_every=every)) == pytest.approx(base, rel=1e-12)

@@ -129,7 +129,7 @@ def test_manifest_readers_fail_on_mistyped_values(spark):
     # A made-up manifest whose worker count is not a number.
     path = os.path.join(work, "manifest.csv")
     with open(path, "w") as f:
-        f.write("size_input_Go,type_implemantation,nb_workers,type_machine,pagerank_output,time_output\n")
+        f.write("size_input_Go,type_implemantation,nb_workers,type_machine,rank_output,time_output\n")
         f.write("1.3,df,2,m,ranks-a/,time-a.csv\n")
         f.write("1.3,df,two,m,ranks-b/,time-b.csv\n")
     with pytest.raises(Exception):
@@ -156,3 +156,9 @@ def test_run_time_outliers(spark):
     got = {r["manifest_line"]: (r["median_time"], r["mad"]) for r in R.run_time_outliers(runs).collect()}
     assert set(got) == {5, 9}
     assert got[5] == pytest.approx((10.5, 0.5))
+
+
+def test_zero_times_give_no_ratio(spark):
+    rows = [("df", 2, 4.0), ("df", 4, 0.0)]
+    means = spark.createDataFrame(rows, "type_implemantation string, nb_workers int, mean_time double")
+    assert {r.nb_workers: r.speedup for r in R.speedup_by_workers(means).collect()} == {2: 1.0, 4: None}

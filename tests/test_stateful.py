@@ -28,7 +28,7 @@ def _rows(df):
 @pytest.mark.parametrize("stop", [0, 3, 9])
 def test_resume_equals_uninterrupted(spark, sf0001, stop):
     edges = graph.adjacency_to_edges(parse_adjacency(read_table(spark, sf0001, "adjacency_lines")))
-    expected = _rows(ranking.pagerank(edges, 10))
+    expected = _rows(ranking.rank_edges(edges, 10))
     state = _scratch()
     assert resumable_ranking(edges, state, state + "/final", 10, stop_after=stop) is None
     assert_same_rows(_rows(resumable_ranking(edges, state, state + "/final", 10)), expected)
@@ -117,3 +117,10 @@ def test_stream_ingest_of_raw_text_files(spark):
     assert len(got) == 2 + 3 + 5
     q = _rows(dump_ingest.read_batched(spark, quarantine, "dump_file STRING, line_no BIGINT, line STRING, reason STRING"))
     assert sorted((r[0], r[1], r[3]) for r in q) == [("b.ttl", 2, "comment"), ("b.ttl", 4, "incomplete")]
+
+
+def test_resume_with_other_round_counts(spark, sf0001):
+    edges = graph.adjacency_to_edges(parse_adjacency(read_table(spark, sf0001, "adjacency_lines")))
+    state = _scratch()
+    for rounds in (4, 2, 6):
+        assert_same_rows(_rows(resumable_ranking(edges, state, state + "/final", rounds)), _rows(ranking.rank_edges(edges, rounds)))
