@@ -40,6 +40,11 @@ def _parser() -> argparse.ArgumentParser:
     pipe.add_argument("--iterations", type=int, default=10)
     pipe.add_argument("--budget", default=None)
     pipe.add_argument("--allow-truncated", action="store_true")
+    pipe.add_argument("--raw", action="store_true", help="per-line strategy")
+    for job in (rank, pipe):
+        job.add_argument("--size-gb", type=float, default=None, help="input size for the manifest row")
+        job.add_argument("--workers", type=int, default=None, help="worker count for the manifest row")
+        job.add_argument("--machine", default=None, help="machine type for the manifest row")
     rep = sub.add_parser("report", help="manifest + outputs folder -> run report tables")
     rep.add_argument("manifest")
     rep.add_argument("outputs_dir")
@@ -57,12 +62,14 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
         result = summary.first().asDict()
     elif args.job == "rank":
         run = jobs.rank_adjacency_job(
-            spark, args.adjacency, args.outputs_dir, args.iterations, raw=args.raw, single_file=args.single_file
+            spark, args.adjacency, args.outputs_dir, args.iterations, raw=args.raw, single_file=args.single_file,
+            size_input_gb=args.size_gb, nb_workers=args.workers, machine=args.machine,
         )
         result = run.manifest_row
     elif args.job == "pipeline":
         run = jobs.dump_to_rankings_job(
-            spark, args.dump, args.outputs_dir, args.adjacency, args.iterations, args.budget, args.allow_truncated
+            spark, args.dump, args.outputs_dir, args.adjacency, args.iterations, args.budget, args.allow_truncated,
+            raw=args.raw, size_input_gb=args.size_gb, nb_workers=args.workers, machine=args.machine,
         )
         result = run.manifest_row
     else:

@@ -11,6 +11,8 @@ the tables and write into a fresh folder under the shared checkpoint folder.
 
 from __future__ import annotations
 
+import json
+import platform
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -55,12 +57,44 @@ def _stamp(start: float) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a completed Spark output (its _SUCCESS marker) exists at ``path``."""
+    """Whether ``path`` is a completed Spark output (with its _SUCCESS marker) or a single file."""
+    path = path.rstrip("/")
     try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
+        spark.read.text(f"{path}/_SUCCESS")
         return True
+    except AnalysisException:
+        pass
+    try:
+        found = spark.read.format("binaryFile").load(path).select("path").first()
     except AnalysisException:
         return False
+    return found is not None and found["path"].rsplit("/", 1)[-1] == path.rsplit("/", 1)[-1]
+
+
+def _ingest_note(dump: str | DataFrame, budget) -> str:
+    """What an adjacency file was made from: the dump's path, or a checksum of its lines, and the budget."""
+    if not isinstance(dump, str):
+        total = F.sum(F.xxhash64("dump_file", "line_no", "line").cast("decimal(20,0)"))
+        dump = str(tuple(dump.agg(F.count("*"), total).first()))
+    return json.dumps({"dump": dump, "budget": ingest.parse_budget(budget)}, default=str)
+
+
+def _check_reusable(spark: SparkSession, adjacency_path: str, note: str, named: bool) -> None:
+    """Refuse an adjacency file of another dump or budget. One without a note must be named by the caller."""
+    try:
+        made_from = spark.read.text(f"{adjacency_path.rstrip('/')}.source").first()["value"]
+    except AnalysisException:
+        made_from = note if named else None
+    if made_from != note:
+        raise ValueError(f"{adjacency_path} was made from {made_from}, not from {note}; choose another path")
+
+
+def _dump_gigabytes(spark: SparkSession, dump: str | DataFrame) -> float:
+    if isinstance(dump, str):
+        size = spark.read.format("binaryFile").load(dump).agg(F.sum("length"))
+    else:
+        size = dump.agg(F.sum(F.octet_length("line") + 1))
+    return (size.first()[0] or 0) / 1e9
 
 
 def _finish_run(
@@ -120,9 +154,9 @@ def rank_adjacency_job(
     else:
         rows = adjacency
     if raw:
-        ranks = ranking.pagerank_adjacency(rows, iterations, strategy=strategy)
+        ranks = ranking.rank_adjacency(rows, iterations, strategy=strategy)
     else:
-        ranks = ranking.pagerank(graph.adjacency_to_edges(rows), iterations, strategy=strategy)
+        ranks = ranking.rank_edges(graph.adjacency_to_edges(rows), iterations, strategy=strategy)
     return _finish_run(
         spark, ranks, out_dir, "rdd" if raw else "df", iterations, start, single_file, size_input_gb, nb_workers, machine
     )
@@ -162,28 +196,48 @@ def dump_to_rankings_job(
     allow_truncated: bool = False,
     single_file: bool = False,
     strategy: str = "auto",
+    raw: bool = False,
+    size_input_gb: float | None = None,
+    nb_workers: int | None = None,
+    machine: str | None = None,
 ) -> RunResult:
     """Dump to ranking: ingest (skipped when the adjacency file exists), rank, write artefacts.
 
     When the ingest runs here, ranks come straight from the links: one adjacency row
     per subject means each link's out-degree is its subject's link count, so no
     child array is built for the ranking. When the adjacency file already exists,
-    it is read back and ranked.
+    it is read back and ranked, provided that it was made from this dump and budget.
+
+    ``raw`` ranks by adjacency line instead (variant 'rdd'). The manifest row takes the
+    input size from the dump, the workers from ``spark.executor.instances`` and the
+    machine from this host, unless they are given.
     """
     ranking.check_iterations(iterations)
     start = time.time()
+    named, note = adjacency_path is not None, _ingest_note(dump, budget)
     adjacency_path = adjacency_path or f"{out_dir.rstrip('/')}/adjacency"
     extra = {}
     if exists(spark, adjacency_path):
-        edges = graph.adjacency_to_edges(read_adjacency_file(spark, adjacency_path))
+        _check_reusable(spark, adjacency_path, note, named)
+        adjacency = read_adjacency_file(spark, adjacency_path)
+        edges = graph.adjacency_to_edges(adjacency)
         extra["ingested"] = False
     else:
-        _, kept, summary = ingest_job(spark, dump, adjacency_path, budget, allow_truncated)
+        adjacency, kept, summary = ingest_job(spark, dump, adjacency_path, budget, allow_truncated)
+        spark.createDataFrame([(note,)], "value string").coalesce(1).write.text(f"{adjacency_path.rstrip('/')}.source")
         edges = ingest.links_to_edges(kept)
         extra["ingested"] = True
         extra["summary"] = summary.first().asDict()
-    ranks = ranking.pagerank(edges, iterations, strategy=strategy)
-    result = _finish_run(spark, ranks, out_dir, "df", iterations, start, single_file, None, None, None)
+    if raw:
+        ranks = ranking.rank_adjacency(adjacency, iterations, strategy=strategy)
+    else:
+        ranks = ranking.rank_edges(edges, iterations, strategy=strategy)
+    size = _dump_gigabytes(spark, dump) if size_input_gb is None else size_input_gb
+    workers = nb_workers or int(spark.conf.get("spark.executor.instances", "1"))
+    variant = "rdd" if raw else "df"
+    result = _finish_run(
+        spark, ranks, out_dir, variant, iterations, start, single_file, size, workers, machine or platform.machine()
+    )
     result.extra.update(extra)
     return result
 
@@ -236,7 +290,7 @@ def write_ranks_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the ten-round ranks as ordered part files and read them back with positions."""
     edges = graph.adjacency_to_edges(parse_adjacency(read_table(spark, tables_dir, "adjacency_lines")))
     path = new_work_dir(spark, "ranks")
-    rankfiles.write_ranks(ranking.pagerank(edges, ranking.ITERATIONS), path)
+    rankfiles.write_ranks(ranking.rank_edges(edges, ranking.ITERATIONS), path)
     return rankfiles.read_ranks(spark, path)
 
 

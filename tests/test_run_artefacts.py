@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from linkrank.operators import runs as R
 from linkrank.plans import jobs
 from linkrank.sources.adjacency import parse_adjacency
@@ -29,7 +31,7 @@ def test_runs_feed_the_report(spark, sf0001):
     rdd_run = jobs.rank_adjacency_job(spark, parse_adjacency_raw(raw_lines), outputs, iterations=2, raw=True, single_file=True)
     manifest_path = os.path.join(work, "manifest.csv")
     with open(manifest_path, "w") as f:
-        f.write("size_input_Go,type_implemantation,nb_workers,type_machine,pagerank_output,time_output\n")
+        f.write("size_input_Go,type_implemantation,nb_workers,type_machine,rank_output,time_output\n")
         for run in (df_run, rdd_run):
             m = run.manifest_row
             f.write(",".join("" if m[k] is None else str(m[k]) for k in ("size_input_Go", "type_implemantation", "nb_workers", "type_machine", "rank_output", "time_output")) + "\n")
@@ -56,3 +58,22 @@ def test_runs_feed_the_report(spark, sf0001):
         best = run.ranks.orderBy(run.ranks["rank"].desc(), run.ranks["urlid"]).first()
         assert (r["urlid"], r["rank"]) == (best["urlid"], best["rank"])
         assert r["time"] > 0
+
+
+def test_cut_adjacency_is_not_taken_for_the_whole_graph(spark, sf0001):
+    dump = read_table(spark, sf0001, "dump_lines")
+    outputs = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    cut = jobs.dump_to_rankings_job(spark, dump, outputs, iterations=1, budget=5000)
+    assert all(cut.manifest_row[k] for k in ("size_input_Go", "nb_workers", "type_machine"))
+    with pytest.raises(ValueError, match="was made from"):
+        jobs.dump_to_rankings_job(spark, dump, outputs, iterations=1)
+    again = jobs.dump_to_rankings_job(spark, dump, outputs, iterations=1, budget=5000, raw=True)
+    assert not again.extra["ingested"] and again.manifest_row["type_implemantation"] == "rdd"
+    assert again.ranks.count() == cut.ranks.count()
+
+
+def test_single_file_adjacency_is_ranked(spark, sf0001, tmp_path):
+    (tmp_path / "links.csv").write_text('"<a>";"<b> <c>"\n"<b>";"<a>"\n')  # made up for this test
+    dump = read_table(spark, sf0001, "dump_lines")
+    run = jobs.dump_to_rankings_job(spark, dump, f"{tmp_path}/out", f"{tmp_path}/links.csv", iterations=1)
+    assert {r.urlid for r in run.ranks.collect()} == {"<a>", "<b>", "<c>"}
