@@ -29,6 +29,19 @@ RECORD = (
 )
 
 
+def _batched(rows: Iterator[tuple], names: list[str], types: list[pa.DataType], limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Rows as record batches that hold about ``limit`` bytes of binary values each."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += 64 + sum(len(x) for x in row if isinstance(x, bytes))
+        if size >= limit:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], names=names)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], names=names)
+
+
 def digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -108,13 +121,16 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     newest = newest.where("copies > 1").drop("copies")
     rows = pages.join(newest, ["sha", "n"], "left").select("k", "u", "p", F.when(F.col("k") < F.col("newest"), F.col("newest")).alias("r"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes]]:
         for batch in batches:
             for i in range(batch.num_rows):
                 k, u, p, r = (batch.column(j)[i].as_py() for j in range(4))
-                member = write_record(k, u, bytes(p), r, date)
+                member = write_record(k, u, p, r, date)
                 member += EMPTY_MEMBER if member[-1] else b""
-                yield pa.RecordBatch.from_arrays([pa.array([member[:-1]], pa.binary())], names=["member"])
+                yield (member[:-1],)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batched(records(batches), ["member"], [pa.binary()])
 
     members_only = rows.mapInArrow(run, "member binary").select(F.col("member").cast("string"))
     members_only.write.option("lineSep", "\0").option("maxRecordsPerFile", pages_per_archive).text(path)
@@ -123,16 +139,13 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every record below ``path``, one row each, with the columns of RECORD.
 
-    An archive is one task's input and its records leave one by one. A record whose length
+    An archive is one task's input and its records leave in small batches. A record whose length
     or digest does not hold has ``valid`` false; an archive cut off within a record fails.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for archive in batch.column(0):
-                for record in members(archive.as_buffer()):
-                    columns = [[x] for x in read_record(record)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, TYPES)], names=NAMES)
+        archives = (archive for batch in batches for archive in batch.column(0))
+        return _batched((read_record(r) for a in archives for r in members(a.as_buffer())), NAMES, TYPES)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(run, RECORD)
 
