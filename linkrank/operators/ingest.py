@@ -121,6 +121,19 @@ def links_to_adjacency(links: DataFrame) -> DataFrame:
     return links.groupBy(F.col("src").alias("urlid")).agg(F.transform(entries, lambda e: e["dst"]).alias("urlchildren"))
 
 
+def refresh_adjacency(stored: DataFrame, newer: DataFrame) -> DataFrame:
+    """urlid, urlchildren: sources of ``newer`` take its children, all others keep their stored ones.
+
+    A stored source on several lines gets one row, its lists joined in line order. Stored
+    rows without a source or children are left out.
+    """
+    rows = stored.where("urlid is not null and urlchildren is not null")
+    kept = rows.join(newer.select("urlid"), "urlid", "left_anti")
+    lists = F.sort_array(F.collect_list(F.struct("adj_file", "line_no", "urlchildren")))
+    joined = kept.groupBy("urlid").agg(F.flatten(F.transform(lists, lambda e: e["urlchildren"])).alias("urlchildren"))
+    return newer.select("urlid", "urlchildren").unionByName(joined)
+
+
 def links_to_adjacency_consecutive(segmented: DataFrame) -> DataFrame:
     """segment, urlid, urlchildren: one row per consecutive stretch of a subject."""
     entries = F.sort_array(F.collect_list(F.struct("dump_file", "line_no", "dst")))

@@ -235,7 +235,8 @@ def _round(join: _RoundJoin, ranks: DataFrame, damping: float) -> DataFrame:
     return apply_damping(sum_contributions(shares), damping)
 
 
-def _vertex_stats(v0: DataFrame) -> tuple[int, int]:
+def vertex_stats(v0: DataFrame) -> tuple[int, int]:
+    """Number of pages and total UTF-8 bytes of their IDs."""
     row = v0.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("urlid")).alias("c")).first()
     return int(row["n"]), int(row["c"] or 0)
 
@@ -268,7 +269,7 @@ def iterate_ranks(
         return
     # Every later round is a subset of this one, so its size bounds what a
     # broadcast of the ranks will ever carry.
-    join = _RoundJoin(units, _vertex_stats(ranks), strategy)
+    join = _RoundJoin(units, vertex_stats(ranks), strategy)
     try:
         while k < iterations:
             k += 1
@@ -333,6 +334,18 @@ def rank_adjacency(
     return _last(iterate_ranks(units, adjacency_vertices(adjacency), iterations, damping, strategy, checkpoint_every))
 
 
+def edge_shares(edges: DataFrame, ranks: DataFrame, strategy: str = "auto") -> DataFrame:
+    """src, dst, share: what each edge passes on under the given ranks, stored once.
+
+    Hot sources are spread as in the ranking rounds.
+    """
+    join = _RoundJoin(_edge_units(edges), vertex_stats(ranks), strategy)
+    try:
+        return join.join(ranks).select("src", "dst", (F.col("rank") / F.col("out_degree")).alias("share")).checkpoint()
+    finally:
+        join.release()
+
+
 def edge_rank_rounds(
     edges: DataFrame,
     iterations: int = ITERATIONS,

@@ -14,7 +14,7 @@ optimizer broadcasts when the listing is small and shuffles otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import artefact_name, strip_one_slash
@@ -504,3 +504,43 @@ def run_time_outliers(runs: DataFrame, threshold: float = 3.0) -> DataFrame:
         & (F.abs(F.col("time") - F.col("median_time")) > F.lit(threshold * 1.4826) * F.col("mad"))
     )
     return out.select("manifest_line", *keys, "time", "median_time", "mad")
+
+
+# --- iteration sweeps ----------------------------------------------------------------
+
+
+def rank_stability_across_iterations(ranks: DataFrame, sweep: DataFrame) -> DataFrame:
+    """How each page's rank and position move from one iteration count to the next.
+
+    ``ranks`` holds rank_output, urlid and rank; ``sweep`` names each rank_output's
+    input_file, type_implemantation and iterations. A page's position is 1 + the number of
+    the run's pages with a higher rank. Runs of one input, variant and count are averaged.
+    Sides of a step on which the page is not ranked are NULL.
+    """
+    group, step = ["input_file", "type_implemantation"], ["from_iterations", "to_iterations"]
+    logged = [*group, "iterations"]
+    runs = sweep.select(strip_one_slash("rank_output").alias("run"), *logged).dropna().distinct()
+    pages = ranks.where("urlid is not null and rank is not null")
+    pages = pages.groupBy(strip_one_slash("rank_output").alias("run"), "urlid").agg(F.max("rank").alias("rank"))
+    # Numbered over all runs at once, so that no task has to sort a whole run.
+    numbered = global_positions(pages, [F.asc("run"), F.desc("rank")], shuffle_partitions(ranks.sparkSession))
+    ties = numbered.groupBy("run", "rank").agg(F.min("position").alias("_first"))
+    starts = ties.groupBy("run").agg(F.min("_first").alias("_start"))
+    placed = numbered.drop("position").join(ties, ["run", "rank"]).join(starts.join(runs, "run"), "run")
+    position = F.col("_first") - F.col("_start") + 1
+    means = placed.groupBy(*logged, "urlid").agg(F.avg("rank").alias("rank"), F.avg(position).alias("position"))
+
+    by_count = Window.partitionBy(*group).orderBy("iterations")  # one row per input, variant and count
+    counts = placed.select(*logged).distinct()
+    counts = counts.select(*logged, F.lag("iterations").over(by_count).alias("_before"), F.lead("iterations").over(by_count).alias("_after"))
+    here = [F.col("rank").alias("rank"), F.col("position").alias("position")]
+    leaving = F.struct(F.col("iterations").alias("a"), F.col("_after").alias("b"), F.lit(True).alias("leaving"), *here)
+    arriving = F.struct(F.col("_before").alias("a"), F.col("iterations").alias("b"), F.lit(False).alias("leaving"), *here)
+    sides = means.join(counts, logged).select(*group, "urlid", F.explode(F.array(leaving, arriving)).alias("s"))
+    sides = sides.where("s.a is not null and s.b is not null")
+    return sides.groupBy(*group, "urlid", F.col("s.a").alias(step[0]), F.col("s.b").alias(step[1])).agg(
+        F.max(F.when(F.col("s.leaving"), F.col("s.rank"))).alias("from_rank"),
+        F.max(F.when(~F.col("s.leaving"), F.col("s.rank"))).alias("to_rank"),
+        F.max(F.when(F.col("s.leaving"), F.col("s.position"))).alias("from_position"),
+        F.max(F.when(~F.col("s.leaving"), F.col("s.position"))).alias("to_position"),
+    )

@@ -35,6 +35,7 @@ from linkrank.sources.adjacency import (
     write_adjacency,
 )
 from linkrank.sources.lines import read_triple_lines, valid_lines
+from linkrank.sources.runlog import append_manifest
 from linkrank.sources.tables import read_table
 
 STAMP_FORMAT = "%Y-%m-%d_%H-%M-%S"
@@ -214,30 +215,82 @@ def dump_to_rankings_job(
     """
     ranking.check_iterations(iterations)
     start = time.time()
+    graph_rows = _dump_graph(spark, dump, out_dir, adjacency_path, budget, allow_truncated)
+    attributes = _run_attributes(spark, dump, size_input_gb, nb_workers, machine)
+    return _rank_dump_graph(spark, graph_rows, out_dir, raw, iterations, start, single_file, strategy, attributes)
+
+
+def rank_dump_both_variants_job(
+    spark: SparkSession,
+    dump: str | DataFrame,
+    out_dir: str,
+    manifest_path: str,
+    adjacency_path: str | None = None,
+    iterations: int = ranking.ITERATIONS,
+    budget=None,
+    allow_truncated: bool = False,
+    single_file: bool = False,
+    strategy: str = "auto",
+    size_input_gb: float | None = None,
+    nb_workers: int | None = None,
+    machine: str | None = None,
+) -> list[RunResult]:
+    """Ingest a dump once, rank it with both variants and add both runs to the manifest.
+
+    Options are those of ``dump_to_rankings_job``. Each variant's time covers its ranking
+    and rank output only, so the two can be compared.
+    """
+    ranking.check_iterations(iterations)
+    graph_rows = _dump_graph(spark, dump, out_dir, adjacency_path, budget, allow_truncated)
+    attributes = _run_attributes(spark, dump, size_input_gb, nb_workers, machine)
+    results = [
+        _rank_dump_graph(spark, graph_rows, out_dir, raw, iterations, time.time(), single_file, strategy, attributes)
+        for raw in (False, True)
+    ]
+    append_manifest(spark, [r.manifest_row for r in results], manifest_path)
+    return results
+
+
+def _dump_graph(
+    spark: SparkSession, dump: str | DataFrame, out_dir: str, adjacency_path: str | None, budget, allow_truncated: bool
+) -> tuple[DataFrame, DataFrame, dict]:
+    """Adjacency rows and edges of a dump, ingested or read from its adjacency file, and how they came about."""
     named, note = adjacency_path is not None, _ingest_note(dump, budget)
     adjacency_path = adjacency_path or f"{out_dir.rstrip('/')}/adjacency"
-    extra = {}
     if exists(spark, adjacency_path):
         _check_reusable(spark, adjacency_path, note, named)
         adjacency = read_adjacency_file(spark, adjacency_path)
-        edges = graph.adjacency_to_edges(adjacency)
-        extra["ingested"] = False
-    else:
-        adjacency, kept, summary = ingest_job(spark, dump, adjacency_path, budget, allow_truncated)
-        spark.createDataFrame([(note,)], "value string").coalesce(1).write.text(f"{adjacency_path.rstrip('/')}.source")
-        edges = ingest.links_to_edges(kept)
-        extra["ingested"] = True
-        extra["summary"] = summary.first().asDict()
+        return adjacency, graph.adjacency_to_edges(adjacency), {"ingested": False}
+    adjacency, kept, summary = ingest_job(spark, dump, adjacency_path, budget, allow_truncated)
+    spark.createDataFrame([(note,)], "value string").coalesce(1).write.text(f"{adjacency_path.rstrip('/')}.source")
+    return adjacency, ingest.links_to_edges(kept), {"ingested": True, "summary": summary.first().asDict()}
+
+
+def _run_attributes(
+    spark: SparkSession, dump: str | DataFrame, size_input_gb: float | None, nb_workers: int | None, machine: str | None
+) -> tuple[float, int, str]:
+    size = _dump_gigabytes(spark, dump) if size_input_gb is None else size_input_gb
+    workers = nb_workers or int(spark.conf.get("spark.executor.instances", "1"))
+    return size, workers, machine or platform.machine()
+
+
+def _rank_dump_graph(
+    spark: SparkSession,
+    graph_rows: tuple[DataFrame, DataFrame, dict],
+    out_dir: str,
+    raw: bool,
+    iterations: int,
+    start: float,
+    single_file: bool,
+    strategy: str,
+    attributes: tuple[float, int, str],
+) -> RunResult:
+    adjacency, edges, extra = graph_rows
     if raw:
         ranks = ranking.rank_adjacency(adjacency, iterations, strategy=strategy)
     else:
         ranks = ranking.rank_edges(edges, iterations, strategy=strategy)
-    size = _dump_gigabytes(spark, dump) if size_input_gb is None else size_input_gb
-    workers = nb_workers or int(spark.conf.get("spark.executor.instances", "1"))
-    variant = "rdd" if raw else "df"
-    result = _finish_run(
-        spark, ranks, out_dir, variant, iterations, start, single_file, size, workers, machine or platform.machine()
-    )
+    result = _finish_run(spark, ranks, out_dir, "rdd" if raw else "df", iterations, start, single_file, *attributes)
     result.extra.update(extra)
     return result
 
@@ -268,6 +321,24 @@ def dump_to_rankings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dump_to_rankings_job(spark, read_table(spark, tables_dir, "dump_lines"), out).ranks
 
 
+def rank_dump_both_variants_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank the dump with both variants; returns both written rankings, told apart by type_implemantation."""
+    out = new_work_dir(spark, "both-runs")
+    dump = read_table(spark, tables_dir, "dump_lines")
+    df, rdd = rank_dump_both_variants_job(spark, dump, out, f"{out}-manifest")
+    ranks = [r.ranks.select(F.lit(r.manifest_row["type_implemantation"]).alias("type_implemantation"), "*") for r in (df, rdd)]
+    return ranks[0].unionByName(ranks[1])
+
+
+def refresh_adjacency_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the stored adjacency up to date with the dump, written as a new adjacency file."""
+    stored = parse_adjacency(read_table(spark, tables_dir, "adjacency_lines"))
+    links = ingest.dump_links(valid_lines(read_table(spark, tables_dir, "dump_lines")))
+    fresh = ingest.refresh_adjacency(stored, ingest.links_to_adjacency(links)).checkpoint()
+    write_adjacency(fresh, new_work_dir(spark, "adjacency"))
+    return fresh
+
+
 def rank_dump_prefix_query(spark: SparkSession, tables_dir: str, budget: int = 2_000_000) -> DataFrame:
     """Rank the graph of the dump prefix cut at ``budget`` characters."""
     out = new_work_dir(spark, "prefix-run")
@@ -331,6 +402,18 @@ _RAW_EDGES_SQL = (
 )
 
 DUMP_TO_RANKINGS_SQL = _ranks_over(_grouped_link_edges(_iq.TRIPLES_TO_LINKS_SQL))
+RANK_DUMP_BOTH_VARIANTS_SQL = f"""
+SELECT v.type_implemantation, r.urlid, r.rank
+FROM ({DUMP_TO_RANKINGS_SQL}) r, (VALUES ('df'), ('rdd')) v(type_implemantation)
+"""
+REFRESH_ADJACENCY_SQL = f"""
+WITH n AS ({_iq.LINKS_TO_ADJACENCY_SQL})
+SELECT urlid, urlchildren FROM n
+UNION ALL
+SELECT urlid, flatten(list(urlchildren ORDER BY adj_file, line_no)) AS urlchildren
+FROM ({_gq.READ_ADJACENCY_SQL}) a
+WHERE urlid IS NOT NULL AND urlchildren IS NOT NULL AND urlid NOT IN (SELECT urlid FROM n) GROUP BY urlid
+"""
 RANK_DUMP_PREFIX_SQL = _ranks_over(_grouped_link_edges(_KEPT_LINKS_SQL))
 INGEST_DUMP_SQL = _iq.LINKS_TO_ADJACENCY_SQL
 WRITE_ADJACENCY_SQL = (

@@ -32,6 +32,12 @@ def read_manifest_file(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("manifest_line", "_m.*")
 
 
+def append_manifest(spark: SparkSession, rows: list[dict], path: str) -> None:
+    """Add manifest rows, given by column name, to the manifest folder ``path`` as CSV with header."""
+    new = spark.createDataFrame(rows, MANIFEST_FIELDS).coalesce(1)
+    new.write.mode("append").option("header", "true").csv(path)
+
+
 def read_output_listing(spark: SparkSession, outputs_dir: str) -> DataFrame:
     """Every file under the outputs folder: path, length, modification_time.
 

@@ -8,6 +8,8 @@ A folder of tables holds one Parquet file (or folder) per table:
 - ``timing_rows``: data rows of timing artefacts (``time,iterations``).
 - ``rank_rows``: data rows of rank output part files (``urlid,rank``).
 - ``output_listing``: every file under the outputs folder, with size and time.
+- ``sweep_manifest``, ``sweep_ranks``: log and rank rows of runs that repeat one input
+  with different iteration counts.
 """
 
 from __future__ import annotations
@@ -24,6 +26,11 @@ SCHEMAS = {
     "timing_rows": "file_path STRING, line_no BIGINT, time DOUBLE, iterations INT",
     "rank_rows": "file_path STRING, line_no BIGINT, urlid STRING, rank DOUBLE",
     "output_listing": "path STRING, length BIGINT, modification_time TIMESTAMP",
+    "sweep_manifest": (
+        "sweep_line BIGINT, input_file STRING, iterations INT, size_input_Go DOUBLE, type_implemantation STRING, "
+        "nb_workers INT, type_machine STRING, rank_output STRING"
+    ),
+    "sweep_ranks": "file_path STRING, line_no BIGINT, urlid STRING, rank DOUBLE",
 }
 
 

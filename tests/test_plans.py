@@ -58,7 +58,7 @@ def test_partitioned_round_streams_persisted_edges(spark, sf0001):
     units = ranking._edge_units(edges)
     ranks = ranking.initial_ranks(ranking.edge_vertices(edges)).checkpoint(eager=True)
     with conf_set(spark, spark__sql__shuffle__partitions=4):
-        join = ranking._RoundJoin(units, ranking._vertex_stats(ranks), "partitioned")
+        join = ranking._RoundJoin(units, ranking.vertex_stats(ranks), "partitioned")
         plan = _executed_plan(ranking._round(join, ranks, 0.85))
         join.release()
     lines = _without_cached_subtree(plan).splitlines()
@@ -75,7 +75,7 @@ def test_broadcast_round_broadcasts_only_ranks(spark, sf0001):
     edges = graph_queries._edges(spark, sf0001)
     units = ranking._edge_units(edges)
     ranks = ranking.initial_ranks(ranking.edge_vertices(edges)).checkpoint(eager=True)
-    join = ranking._RoundJoin(units, ranking._vertex_stats(ranks), "broadcast")
+    join = ranking._RoundJoin(units, ranking.vertex_stats(ranks), "broadcast")
     plan = _executed_plan(ranking._round(join, ranks, 0.85))
     join.release()
     top = _without_cached_subtree(plan)

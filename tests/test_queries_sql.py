@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import pytest
 
-from linkrank.plans import graph_queries, ingest_queries, jobs, run_queries
+from linkrank.plans import graph_queries, ingest_queries, jobs, run_queries, site_queries
 from tests.conftest import compare_with_sql
 
 ORDERED = {"sort_ranks", "top_pages"}
 ORDERED_BY_ID = {"run_history_report", "run_history_report_query"}
 
 CASES = []
-for module in (graph_queries, ingest_queries, run_queries):
+for module in (graph_queries, ingest_queries, run_queries, site_queries):
     for name in dir(module):
         if name.endswith("_SQL") and not name.startswith("_"):
             query = name[: -len("_SQL")].lower()
             if callable(getattr(module, query, None)):
                 CASES.append((module, query, name))
-for query in ("write_adjacency", "ingest_dump", "dump_to_rankings", "rank_dump_prefix", "rank_adjacency_file", "rank_adjacency_file_raw", "write_ranks"):
+for query in ("write_adjacency", "ingest_dump", "dump_to_rankings", "rank_dump_prefix", "rank_adjacency_file", "rank_adjacency_file_raw", "write_ranks",
+              "rank_dump_both_variants", "refresh_adjacency"):
     CASES.append((jobs, query + "_query", query.upper() + "_SQL"))
 CASES.append((graph_queries, "rank_by_adjacency_rows", "RANK_TEN_ROUNDS_SQL"))
 CASES.append((jobs, "ingest_quarantine_query", "INGEST_QUARANTINE_SQL"))
@@ -31,6 +32,8 @@ ODD = {
     "rank_ten_rounds", "complete_triples", "ingest_quarantine", "subject_segments", "running_size",
     "links_to_adjacency", "complete_runs", "missing_artefacts", "orphan_artefacts", "manifest_quarantine",
     "run_history_report", "time_by_workers", "rank_spread_by_config", "rank_output_order_check",
+    "rank_changes_between_snapshots", "rank_stability_across_iterations", "refresh_adjacency_query",
+    "rank_dump_both_variants_query",
 }
 
 

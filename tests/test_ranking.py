@@ -221,7 +221,7 @@ def test_hot_source_is_spread_over_partitions(spark):
     with conf_set(spark, spark__sql__shuffle__partitions=6):
         units = ranking._edge_units(edges)
         ranks = ranking.initial_ranks(ranking.edge_vertices(edges)).checkpoint(eager=True)
-        join = ranking._RoundJoin(units, ranking._vertex_stats(ranks), "partitioned")
+        join = ranking._RoundJoin(units, ranking.vertex_stats(ranks), "partitioned")
         hot = {r["src"]: r["_nsalt"] for r in join.hot.collect()}
         assert hot.get("hub", 0) >= 2
         spread = join.static.where(F.col("src") == "hub").select(F.spark_partition_id().alias("p")).distinct().count()
