@@ -35,7 +35,7 @@ from linkrank.sources.adjacency import (
     write_adjacency,
 )
 from linkrank.sources.lines import read_triple_lines, valid_lines
-from linkrank.sources.runlog import append_manifest
+from linkrank.sources.runlog import append_manifest, read_outputs_folder
 from linkrank.sources.tables import read_table
 
 STAMP_FORMAT = "%Y-%m-%d_%H-%M-%S"
@@ -485,6 +485,17 @@ def run_report_job(
     return stored, missing
 
 
+def load_outputs_job(
+    spark: SparkSession, manifest: str, outputs_dir: str, tables_dir: str, recorded_root: str | None = None
+) -> None:
+    """Load a manifest file and its outputs folder into run-log tables in the folder ``tables_dir``.
+
+    All run-log queries run on that folder. See ``read_outputs_folder`` for ``recorded_root``.
+    """
+    for name, rows in read_outputs_folder(spark, manifest, outputs_dir, recorded_root).items():
+        write_table(rows, f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
 def runtime_chart_job(comparable: DataFrame, path: str) -> DataFrame:
     """Write the run-time chart series as a table with one partition (series) per variant."""
     from linkrank.operators import runs as R

@@ -8,7 +8,9 @@ numbers, and those are joined back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -17,9 +19,13 @@ def read_text_lines(
     path: str,
     file_col: str = "file",
     allow_truncated: bool = False,
+    full_path: bool = False,
 ) -> DataFrame:
-    """Read text files as one row per line: ``file_col`` (base name), line_no (from 1), line.
+    """Read text files as one row per line: ``file_col``, line_no (from 1), line.
 
+    A file is named by its path below the folder ``path``, or below the part of a pattern
+    without wildcards, so equal names in different folders stay apart. A single file gives
+    its base name, and ``full_path`` whole paths.
     Only ``\\n`` ends a line, so a trailing carriage return stays part of the line.
     Bytes that are not valid UTF-8 become U+FFFD; valid text is unchanged. A cut-off
     compressed file fails the read unless ``allow_truncated`` is set, in which case
@@ -30,15 +36,31 @@ def read_text_lines(
         .option("ignoreCorruptFiles", "true" if allow_truncated else "false")
         .text(path)
     )
-    return number_lines(text, file_col)
+    name = F.col("_path")
+    if not full_path:
+        below = rf"^.*?/\Q{_folder(path)}\E/+(.*)$"
+        name = F.when(name.rlike(below), F.regexp_extract(name, below, 1)).otherwise(_base_name())
+    return number_lines(text, file_col, name)
+
+
+def _folder(path: str) -> str:
+    """The folder that holds everything ``path`` matches, without scheme and outer slashes."""
+    plain = re.split(r"[*?\[{]", path, maxsplit=1)[0]
+    folder = path if plain == path else plain.rpartition("/")[0]
+    return folder.split(":", 1)[-1].strip("/")
+
+
+def _base_name() -> Column:
+    return F.substring_index(F.col("_path"), "/", -1)
 
 
-def number_lines(text: DataFrame, file_col: str = "file") -> DataFrame:
+def number_lines(text: DataFrame, file_col: str = "file", name: Column | None = None) -> DataFrame:
     """Number the lines of a text scan (batch or one streaming micro-batch).
 
     ``text`` is the output of Spark's text source, with its ``value`` column and the
     hidden ``_metadata`` column. Each split counts its own lines; the per-split counts
-    become starting line numbers through a window over one row per split.
+    become starting line numbers through a window over one row per split. ``name`` makes
+    the file's name from its path in column ``_path``; without it, the base name is used.
     """
     raw = text.select(
         F.col("_metadata.file_path").alias("_path"),
@@ -59,7 +81,7 @@ def number_lines(text: DataFrame, file_col: str = "file") -> DataFrame:
     # million splits) and is broadcast rather than joined by shuffling every line.
     out = raw.join(F.broadcast(splits), [*keys, "_split"])
     return out.select(
-        F.regexp_extract("_path", r"([^/]*)$", 1).alias(file_col),
+        (_base_name() if name is None else name).alias(file_col),
         (F.col("_offset") + (F.col("_mid") - F.col("_first_mid")) + 1).alias("line_no"),
         "line",
     )

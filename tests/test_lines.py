@@ -65,3 +65,13 @@ def test_truncated_archive(spark):
     assert 0 < len(rows) < len(lines)
     for r in rows:
         assert r["line"] == lines[r["line_no"] - 1] or r["line_no"] == len(rows)
+
+
+def test_equal_names_in_different_folders_stay_apart(spark, tmp_path):
+    for folder, text in (("a", "one\ntwo\n"), ("b", "three\n")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "dump.txt").write_text(text)
+    got = {tuple(r) for r in read_text_lines(spark, f"{tmp_path}/*/dump.txt").collect()}
+    assert got == {("a/dump.txt", 1, "one"), ("a/dump.txt", 2, "two"), ("b/dump.txt", 1, "three")}
+    assert {r[0] for r in read_text_lines(spark, f"{tmp_path}/a").collect()} == {"dump.txt"}
+    assert {r[0] for r in read_text_lines(spark, f"{tmp_path}/a/dump.txt").collect()} == {"dump.txt"}

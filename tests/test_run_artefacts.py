@@ -77,3 +77,23 @@ def test_single_file_adjacency_is_ranked(spark, sf0001, tmp_path):
     dump = read_table(spark, sf0001, "dump_lines")
     run = jobs.dump_to_rankings_job(spark, dump, f"{tmp_path}/out", f"{tmp_path}/links.csv", iterations=1)
     assert {r.urlid for r in run.ranks.collect()} == {"<a>", "<b>", "<c>"}
+
+
+def test_outputs_folder_loads_as_tables(spark, tmp_path):
+    # made-up outputs: one rank folder, one that holds only a marker, one timing file
+    outputs = tmp_path / "outputs"
+    for folder in ("ranks-df-1", "ranks-df-2"):
+        (outputs / folder).mkdir(parents=True)
+        (outputs / folder / "_SUCCESS").touch()
+    (outputs / "ranks-df-1" / "part-0.csv").write_text('urlid,rank\n"<a,""b"">",1.5\n"",0.15\n,0.1\n')
+    (outputs / "time-df-1.csv").write_text("time,iterations\n2.5,10\n")
+    header = "size_input_Go,type_implemantation,nb_workers,type_machine,rank_output,time_output\n"
+    (tmp_path / "manifest.csv").write_text(header + "1.3,df,2,m,ranks-df-1/,time-df-1.csv\n,df,2,m,ranks-df-2/,time-df-1.csv\n")
+    tables = f"{tmp_path}/tables"
+    jobs.load_outputs_job(spark, f"{tmp_path}/manifest.csv", str(outputs), tables, "/runs")
+    ranks = sorted((tuple(r) for r in read_table(spark, tables, "rank_rows").collect()), key=lambda r: r[1])
+    path = "/runs/ranks-df-1/part-0.csv"
+    assert ranks == [(path, 2, '<a,"b">', 1.5), (path, 3, "", 0.15), (path, 4, None, 0.1)]
+    assert [tuple(r) for r in read_table(spark, tables, "timing_rows").collect()] == [("/runs/time-df-1.csv", 2, 2.5, 10)]
+    complete = R.complete_runs(read_table(spark, tables, "run_manifest"), R.artefacts(read_table(spark, tables, "output_listing"), "/runs/"))
+    assert sorted(r["manifest_line"] for r in complete.collect()) == [1, 2]
