@@ -1,13 +1,16 @@
 """Remove passages that repeat anywhere in a corpus, keeping their first occurrence.
 
-A run of ``width`` words repeats if the same words also start at an earlier place. Runs are
-keyed by a hash of their words and dealt to groups that fit in memory; sorting a group puts
-equal runs side by side. Runs that follow each other in a document join into passages of
-any length.
-
-Most runs are unique, so a first round looks only at landmarks: in every run, the short
-word sequence with the smallest hash. Equal runs have equal landmarks, so runs whose
-landmark occurs once in the corpus drop out before anything larger is moved.
+A run of ``width`` words repeats if the same words also start at an earlier place. To find
+such runs, the corpus's suffixes (the texts from each word on) are split by their prefixes
+into groups that fit in memory, and every group builds its part of the suffix tree. Leaves
+below one node of ``width`` words or more start with the same run. Runs that follow each
+other in a document join into repeats of any length.
+
+The prefixes vary in length. A suffix's prefix ends with its landmark: among the short word
+sequences in its first ``width`` words, the one with the smallest hash. Suffixes go where
+their landmark goes, so neighbours mostly go together and travel as one piece of text.
+Where a landmark is so common that its group could outgrow a task, the prefix is the whole
+run. Suffixes whose landmark occurs once in the corpus repeat nowhere and stay behind.
 
 Tasks exchange packed arrays instead of one row a word, which keeps the shuffles small.
 """
@@ -18,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +37,12 @@ GATHERED = 1 << 20
 NO_ID = np.iinfo(np.int64).max
 #: Places of a second text under the same key start here, and so on.
 VERSION = 40
+#: Words on an edge of the suffix trees.
+EDGE = 5
 PACKED = "part int, settled boolean, n long, packed binary"
 NAMES = ["part", "settled", "n", "packed"]
+#: Packed rows that may also carry text.
+PIECES = f"{PACKED}, size long, text binary"
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -89,6 +97,8 @@ class Runs:
         self.whole = word_text[:n] == word_text[width - 1 :]
         self.at = np.flatnonzero(self.whole)
         self.text = word_text[self.at]
+        text_starts = np.concatenate([[0], text_ends])[self.text]
+        self.begin, self.end = starts[self.at] - text_starts, ends[self.at + width - 1] - text_starts
         self.place = self.at - first_words[self.text]
         self.word_text, self.short = word_text, W.window_hashes(self.words, LANDMARK)
         smallest = self.short[:n].copy()
@@ -108,13 +118,29 @@ class Runs:
         return W.window_hashes(self.words, self.width)[self.at].view(np.int64)
 
 
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Which entries differ from the one before in some column; the first does."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return new
+
+
 def _repeated(values: np.ndarray) -> np.ndarray:
     """For sorted values, which of them equal a neighbour."""
-    same = np.concatenate([[False], values[1:] == values[:-1], [False]])
+    same = np.append(~_changes(values), False)
     return same[1:] | same[:-1]
 
 
 def _send_landmarks(width: int, parts: int):
+    """How often each landmark occurs in the texts of each part."""
+
+    def counted(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+        home, mark = map(np.concatenate, zip(*held))
+        order = np.lexsort((mark, home))
+        home, mark = home[order], mark[order]
+        heads = np.flatnonzero(_changes(home, mark))
+        return dealt(part_of(mark[heads], parts), home[heads], mark[heads], np.diff(heads, append=len(home)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
@@ -125,24 +151,58 @@ def _send_landmarks(width: int, parts: int):
                 at = runs.landmark_places()
                 held.append((homes[piece][runs.word_text[at]], runs.short[at].view(np.int64)))
             if sum(len(x[0]) for x in held) >= GATHERED:
-                home, mark = map(np.concatenate, zip(*held))
+                yield from counted(held).to_batches()
                 held.clear()
-                yield from dealt(part_of(mark, parts), home, mark).to_batches()
         if held:
-            home, mark = map(np.concatenate, zip(*held))
-            yield from dealt(part_of(mark, parts), home, mark).to_batches()
+            yield from counted(held).to_batches()
 
     return run
 
 
-def _repeated_landmarks(table: pa.Table) -> pa.Table:
-    """Landmarks that occur twice or more, back to the parts whose texts hold them."""
-    home, mark = unpack(table, 2)
-    order = np.argsort(mark, kind="stable")
-    home, mark = home[order], mark[order]
-    again = _repeated(mark)
-    pairs = np.unique(np.stack([home[again], mark[again]]), axis=1)
-    return dealt(pairs[0], pairs[1])
+def _repeated_landmarks(crowd: int):
+    """Landmarks that occur twice or more, back to the parts whose texts hold them.
+
+    The second column says whether a landmark occurs more than ``crowd`` times.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        home, mark, count = unpack(table, 3)
+        order = np.lexsort((home, mark))
+        home, mark, count = home[order], mark[order], count[order]
+        new = _changes(mark)
+        total = np.add.reduceat(count, np.flatnonzero(new))[np.cumsum(new) - 1]
+        again = (total > 1) & _changes(mark, home)
+        return dealt(home[again], mark[again], (total[again] > crowd).astype(np.int64))
+
+    return run
+
+
+def tree_leaves(words: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes that share their first ``depth`` words with another one, and their tree nodes.
+
+    ``starts`` says where in ``words`` each suffix starts. The tree grows from the root, one
+    edge of EDGE words at a time; a suffix alone below a node repeats no further and leaves.
+    Returns indexes into ``starts``, node by node, and the node of each.
+    """
+    edges = W.window_hashes(words, min(EDGE, depth))
+    leaves, node = np.arange(len(starts)), np.zeros(len(starts), np.int64)
+    for at in range(0, depth, EDGE):
+        # the last edge may overlap the one above it
+        edge = edges[starts[leaves] + max(0, min(at, depth - EDGE))]
+        order = np.lexsort((edge, node))
+        leaves, node = leaves[order], np.cumsum(_changes(node[order], edge[order]))
+        shared = _repeated(node)
+        leaves, node = leaves[shared], node[shared]
+    return leaves, node
+
+
+def later_suffixes(words: np.ndarray, starts: np.ndarray, doc: np.ndarray, place: np.ndarray, depth: int) -> np.ndarray:
+    """Which suffixes start with ``depth`` words that also start earlier among them."""
+    leaves, node = tree_leaves(words, starts, depth)
+    order = np.lexsort((place[leaves], doc[leaves], node))
+    later = np.zeros(len(starts), bool)
+    later[leaves[order[~_changes(node[order])]]] = True
+    return later
 
 
 def _versions(ids: np.ndarray, texts: list[bytes]) -> np.ndarray:
@@ -163,47 +223,87 @@ def _texts(table: pa.Table) -> tuple[np.ndarray, list[bytes]]:
     return table["id"].to_numpy(), texts
 
 
-def _split_first(key: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[tuple, tuple]:
-    """Entries of the earliest run of each key, and all later ones."""
-    order = np.lexsort((place, doc, key))
-    key, doc, place = key[order], doc[order], place[order]
-    first = np.ones(len(key), bool)
-    first[1:] = key[1:] != key[:-1]
-    return (key[first], doc[first], place[first]), (doc[~first], place[~first])
+def _with_text(rows: pa.Table, sizes: list[int] | None = None, texts: list[bytes] | None = None) -> pa.Table:
+    """Packed rows in the columns of PIECES."""
+    rows = rows.append_column("size", pa.array(sizes or [None] * len(rows), pa.int64()))
+    return rows.append_column("text", pa.array(texts or [None] * len(rows), pa.binary()))
+
 
+def _send_suffixes(width: int, parts: int):
+    """Suffixes with a repeated landmark. Those that repeat within the part are settled here."""
 
-def _send_runs(width: int, parts: int):
-    """Runs with a repeated landmark. Those that repeat within the part are settled here."""
+    def held_suffixes(texts: list[bytes], marks: np.ndarray, crowded: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        n_words = 0
+        for piece in W.in_pieces(texts):
+            runs = Runs(texts[piece], width)
+            may = np.isin(runs.landmark, marks)
+            at, landmark = runs.at[may], runs.landmark[may]
+            target = part_of(landmark, parts)
+            if len(crowded):
+                target = np.where(np.isin(landmark, crowded), part_of(runs.keys()[may], parts), target)
+            depth = np.zeros(len(runs.words) + 1, np.int64)
+            np.add.at(depth, at, 1)
+            np.add.at(depth, at + width, -1)
+            used = np.cumsum(depth)[:-1] > 0
+            starts = np.cumsum(used)[at] - 1 + n_words
+            n_words += int(used.sum())
+            small = (x.astype(np.int32) for x in (runs.text[may] + piece.start, runs.place[may], runs.begin[may], runs.end[may], target))
+            yield runs.words[used], starts, *small
 
     def run(texts: pa.Table, landmarks: pa.Table) -> pa.Table:
-        (marks,) = unpack(landmarks, 1)
+        marks, crowd = unpack(landmarks, 2)
         ids, texts = _texts(texts)
         numbers = _versions(ids, texts)
         once = {(i, v): k for k, (i, v) in enumerate(zip(ids.tolist(), numbers.tolist()))}
-        held = []
         chosen = sorted(once.values())
         ids, numbers, texts = ids[chosen], numbers[chosen], [texts[k] for k in chosen]
-        for piece in W.in_pieces(texts) if len(marks) else []:
-            runs = Runs(texts[piece], width)
-            may = np.isin(runs.landmark, marks)
-            text = runs.text[may]
-            held.append((runs.keys()[may], ids[piece][text], runs.place[may] + (numbers[piece][text] << VERSION)))
+        held = list(held_suffixes(texts, marks, marks[crowd > 0])) if len(marks) else []
         if not held:
-            return dealt(*[np.zeros(0, np.int64)] * 4)
-        (key, doc, place), later = _split_first(*map(np.concatenate, zip(*held)))
-        return pa.concat_tables([dealt(part_of(key, parts), doc, place, key), dealt(part_of(later[0], parts), *later, settled=True)])
+            return _with_text(dealt(*[np.zeros(0, np.int64)] * 3))
+        words, starts, text, place, begin, end, target = map(np.concatenate, zip(*held))
+        held.clear()
+        doc, place = ids[text], place + (numbers[text] << VERSION)
+        later = later_suffixes(words, starts, doc, place, width)
+        settled = dealt(part_of(doc[later], parts), doc[later], place[later], settled=True)
+
+        # neighbours with one target leave as one piece of text
+        text, doc, place, begin, end, target = (x[~later] for x in (text, doc, place, begin, end, target))
+        heads = np.flatnonzero(_changes(text, place - np.arange(len(place)), target))
+        n = np.diff(heads, append=len(text))
+        order = np.argsort(target[heads], kind="stable")
+        heads, n = heads[order], n[order]
+        own, cuts = target[heads], zip(text[heads].tolist(), begin[heads].tolist(), end[heads + n - 1].tolist())
+        pieces = [texts[t][a:b] for t, a, b in cuts]
+        firsts = np.flatnonzero(_changes(own)).tolist()
+        spans = [slice(a, b) for a, b in zip(firsts, [*firsts[1:], len(own)])]
+        joined = [b" ".join(pieces[x]) for x in spans]
+        packed = [pack(doc[heads[x]], place[heads[x]], n[x]) for x in spans]
+        columns = [own[firsts], [False] * len(spans), [x.stop - x.start for x in spans], packed]
+        rows = pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.bool_(), pa.int64(), pa.binary()))], names=NAMES)
+        texts = [pa.compress(t, codec="zstd", asbytes=True) for t in joined]
+        return pa.concat_tables([_with_text(rows, [len(t) for t in joined], texts), _with_text(settled)])
 
     return run
 
 
-def _later_runs(parts: int):
+def _later_runs(width: int, parts: int):
     """Every run that has an equal one earlier, sent to the part of its text."""
 
+    def words_of(text: bytes) -> np.ndarray:
+        return W.word_hashes(text, *W.word_spans(text))
+
     def run(table: pa.Table) -> pa.Table:
-        settled = table["settled"].to_numpy()
-        doc, place, key = unpack(table.filter(~settled), 3)
-        later = _split_first(key, doc, place)[1]
-        return pa.concat_tables([table.filter(settled), dealt(part_of(later[0], parts), *later, settled=True)])
+        settled, sent = table.filter(table["settled"]).select(NAMES), table.filter(pc.invert(table["settled"]))
+        if not len(sent):
+            return settled
+        doc, place, n = unpack(sent, 3)
+        texts = zip(sent["text"].to_pylist(), sent["size"].to_pylist())
+        words = np.concatenate([words_of(pa.decompress(t, decompressed_size=size, codec="zstd", asbytes=True)) for t, size in texts])
+        nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        starts = np.repeat(np.cumsum(n + width - 1) - (n + width - 1), n) + nth
+        doc, place = np.repeat(doc, n), np.repeat(place, n) + nth
+        later = later_suffixes(words, starts, doc, place, width)
+        return pa.concat_tables([settled, dealt(part_of(doc[later], parts), doc[later], place[later], settled=True)])
 
     return run
 
@@ -258,12 +358,14 @@ def _compressed(parts: int):
     return run
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 20, crowd: int = 1 << 16) -> DataFrame:
     """Cut every run of ``width`` words that also starts earlier; one output row per input row.
 
     Earlier means under a smaller key, or further up in the same text. All runs are judged
     on the input, not on what is left. Returns ``document`` (the other input columns as a
     struct), the shortened ``text`` with its spacing, ``n_words`` and ``n_removed``.
+    ``width`` is 8 or more. Suffixes whose landmark occurs more than ``crowd`` times are split
+    by their whole first run, which bounds the groups and changes no result.
 
     NULL texts stay NULL and have no words. NULL keys sort last, as one key. Rows repeated
     with key and text are one document; different texts under one key are ordered by text.
@@ -274,11 +376,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     row_type = rows.schema["row"].dataType.simpleString()
 
     filled = rows.select("id", F.coalesce("text", F.lit("")).alias("text"))
-    landmarks = filled.mapInArrow(_send_landmarks(width, parts), PACKED).groupBy("part").applyInArrow(_repeated_landmarks, PACKED)
+    landmarks = filled.mapInArrow(_send_landmarks(width, parts), PACKED).groupBy("part").applyInArrow(_repeated_landmarks(crowd), PACKED)
     packed = lambda r: r.mapInArrow(_compressed(parts), f"part int, id long, row {r.schema['row'].dataType.simpleString()}, missing boolean, n long, packed binary").groupBy("part")
     slim = rows.select("id", F.struct(F.lit(0).alias("none")).alias("row"), "text")
-    runs = packed(slim).cogroup(landmarks.groupBy("part")).applyInArrow(_send_runs(width, parts), PACKED)
-    later = runs.groupBy("part").applyInArrow(_later_runs(parts), PACKED)
+    suffixes = packed(slim).cogroup(landmarks.groupBy("part")).applyInArrow(_send_suffixes(width, parts), PIECES)
+    later = suffixes.groupBy("part").applyInArrow(_later_runs(width, parts), PACKED)
     return packed(rows).cogroup(later.groupBy("part")).applyInArrow(_remove(width, text), f"document {row_type}, `{text}` string, n_words long, n_removed long")
 
 

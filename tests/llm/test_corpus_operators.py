@@ -146,8 +146,8 @@ def test_near_duplicates_group_copies(docs):
     assert kept.count(4) == 1 and not {1, 2, 5, 6} & set(kept) and {0, 3, 11, 12} <= set(kept)
 
 
-@pytest.mark.parametrize("width", [8, 20])
-def test_repeats_match_brute_force(docs, rows, width):
+@pytest.mark.parametrize(("width", "crowd"), [(8, 1 << 16), (20, 1 << 16), (20, 2)])
+def test_repeats_match_brute_force(docs, rows, width, crowd):
     seen, expected = set(), {}
     for key, text, *_ in sorted({r for r in rows if r[0] is not None}, key=lambda r: r[0]):
         words = _words(text)
@@ -157,7 +157,7 @@ def test_repeats_match_brute_force(docs, rows, width):
             gone |= set(range(i, i + width)) if window in seen else set()
             seen.add(window)
         expected[key] = (len(words), len(gone), [w for i, w in enumerate(words) if i not in gone])
-    for r in remove_repeats(docs, width=width).collect():
+    for r in remove_repeats(docs, width=width, crowd=crowd).collect():
         if r.document.doc_id is not None:
             assert (r.document.n_words is None or r.document.n_words == 7) and expected[r.document.doc_id] == (r.n_words, r.n_removed, _words(r.text))
 
