@@ -82,7 +82,7 @@ def spanning_links(bits: np.ndarray, radius: int) -> list[tuple[int, int]]:
             node = queue.pop()
             near = np.bitwise_count(left ^ node) <= radius
             links += [(node, other) for other in left[near]]
-            queue += left[near].tolist() and list(left[near])
+            queue += list(left[near])
             left = left[~near]
     return links
 
@@ -142,12 +142,13 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of each near-duplicate group, that of the smallest key, in the input's columns.
 
-    Rows repeated with key and text count once. Rows with a NULL key cannot be told apart
-    by it, so they all stay.
+    Different texts under one key are judged each on its own. Rows with a NULL key come last
+    in their group. Rows repeated with key and text count once.
     """
-    groups = near_duplicate_groups(docs, key, text)
-    others = groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_other"))
-    return docs.join(others, F.col(f"`{key}`") == F.col("_other"), "left_anti").dropDuplicates([key, text])
+    row = F.struct(F.col(f"`{key}`").isNull().alias("unnamed"), F.col(f"`{key}`").alias("key"), F.xxhash64(f"`{text}`").alias("text"))
+    groups = near_duplicate_groups(docs.select(row.alias("row"), F.col(f"`{text}`").alias("text")), "row", "text")
+    others = groups.where(F.col("row") != F.col("component_id")).select(F.col("row").alias("_other"))
+    return docs.join(others, row == F.col("_other"), "left_anti").dropDuplicates([key, text])
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

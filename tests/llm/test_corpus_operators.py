@@ -146,6 +146,13 @@ def test_near_duplicates_group_copies(docs):
     assert kept.count(4) == 1 and not {1, 2, 5, 6} & set(kept) and {0, 3, 11, 12} <= set(kept)
 
 
+def test_each_group_keeps_one_row_whatever_its_keys(spark):
+    other = " ".join(f"other{i}" for i in range(50))
+    made = [(1, PROSE), (5, PROSE), (5, other), (5, other), (None, PROSE), (None, "no key"), (None, "no key")]
+    kept = without_near_duplicates(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, PROSE), (5, other), (None, "no key")])
+
+
 @pytest.mark.parametrize(("width", "crowd"), [(8, 1 << 16), (20, 1 << 16), (20, 2)])
 def test_repeats_match_brute_force(docs, rows, width, crowd):
     seen, expected = set(), {}
