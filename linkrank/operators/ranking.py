@@ -311,10 +311,16 @@ def rank_edges(
     damping: float = DAMPING,
     strategy: str = "auto",
     checkpoint_every: int = 1,
+    links: DataFrame | None = None,
 ) -> DataFrame:
-    """Ranks after ``iterations`` rounds over an edge table (src, dst, out_degree)."""
+    """Ranks after ``iterations`` rounds over an edge table (src, dst, out_degree).
+
+    ``links``, the same edges before their degrees were joined on, spares that join when
+    the pages are listed.
+    """
     check_iterations(iterations)
-    return _last(iterate_ranks(_edge_units(edges), edge_vertices(edges), iterations, damping, strategy, checkpoint_every))
+    pages = edge_vertices(edges if links is None else links)
+    return _last(iterate_ranks(_edge_units(edges), pages, iterations, damping, strategy, checkpoint_every))
 
 
 def rank_adjacency(

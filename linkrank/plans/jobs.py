@@ -253,17 +253,18 @@ def rank_dump_both_variants_job(
 
 def _dump_graph(
     spark: SparkSession, dump: str | DataFrame, out_dir: str, adjacency_path: str | None, budget, allow_truncated: bool
-) -> tuple[DataFrame, DataFrame, dict]:
-    """Adjacency rows and edges of a dump, ingested or read from its adjacency file, and how they came about."""
+) -> tuple[DataFrame, DataFrame, DataFrame, dict]:
+    """Adjacency rows, edges and plain links of a dump, ingested or read from its adjacency file, and how they came about."""
     named, note = adjacency_path is not None, _ingest_note(dump, budget)
     adjacency_path = adjacency_path or f"{out_dir.rstrip('/')}/adjacency"
     if exists(spark, adjacency_path):
         _check_reusable(spark, adjacency_path, note, named)
         adjacency = read_adjacency_file(spark, adjacency_path)
-        return adjacency, graph.adjacency_to_edges(adjacency), {"ingested": False}
+        edges = graph.adjacency_to_edges(adjacency)
+        return adjacency, edges, edges, {"ingested": False}
     adjacency, kept, summary = ingest_job(spark, dump, adjacency_path, budget, allow_truncated)
     spark.createDataFrame([(note,)], "value string").coalesce(1).write.text(f"{adjacency_path.rstrip('/')}.source")
-    return adjacency, ingest.links_to_edges(kept), {"ingested": True, "summary": summary.first().asDict()}
+    return adjacency, ingest.links_to_edges(kept), kept, {"ingested": True, "summary": summary.first().asDict()}
 
 
 def _run_attributes(
@@ -276,7 +277,7 @@ def _run_attributes(
 
 def _rank_dump_graph(
     spark: SparkSession,
-    graph_rows: tuple[DataFrame, DataFrame, dict],
+    graph_rows: tuple[DataFrame, DataFrame, DataFrame, dict],
     out_dir: str,
     raw: bool,
     iterations: int,
@@ -285,11 +286,11 @@ def _rank_dump_graph(
     strategy: str,
     attributes: tuple[float, int, str],
 ) -> RunResult:
-    adjacency, edges, extra = graph_rows
+    adjacency, edges, links, extra = graph_rows
     if raw:
         ranks = ranking.rank_adjacency(adjacency, iterations, strategy=strategy)
     else:
-        ranks = ranking.rank_edges(edges, iterations, strategy=strategy)
+        ranks = ranking.rank_edges(edges, iterations, strategy=strategy, links=links)
     result = _finish_run(spark, ranks, out_dir, "rdd" if raw else "df", iterations, start, single_file, *attributes)
     result.extra.update(extra)
     return result

@@ -33,7 +33,7 @@ def rank_changes_between_snapshots(spark: SparkSession, tables_dir: str) -> Data
     """Rank the stored adjacency and the newer dump, and compare every page's two ranks."""
     old = _edges(spark, tables_dir).where("src is not null").select("src", "dst")
     new = ingest.dump_links(valid_lines(read_table(spark, tables_dir, "dump_lines")))
-    return site.rank_changes(*(ranking.rank_edges(ingest.links_to_edges(links)) for links in (old, new)))
+    return site.rank_changes(*(ranking.rank_edges(ingest.links_to_edges(links), links=links) for links in (old, new)))
 
 
 def rank_stability_across_iterations(spark: SparkSession, tables_dir: str) -> DataFrame:
