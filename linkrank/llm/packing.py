@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -23,6 +24,9 @@ from linkrank.llm.corpus import read_corpus, stored
 
 #: Punctuation that often closes a word, and the bytes of a token id.
 CLOSING, ID_BYTES = ".,!?;:", 4
+#: Python takes these for white space, but the tokenizer has ids for them.
+NOT_SPACE = "\x1c\x1d\x1e\x1f"
+SPACE_BETWEEN = re.compile(rf"[^\S{NOT_SPACE}]+")
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -30,9 +34,10 @@ class WordTokenizer:
     """Token ids of texts as little-endian 32-bit numbers, looked up word by word.
 
     The tokenizer never joins characters across white space, so a text's ids are those of
-    its words in a row. It also lower-cases and sets punctuation apart, so a new word is
-    put together from its stem and its closing punctuation. Words are remembered, up to
-    ``remembered`` of them.
+    its words in a row. It also lower-cases, and sets runs of punctuation apart from
+    letters and digits. So a new word whose closing punctuation follows a plain letter or
+    digit is put together from its stem and that punctuation; all others are encoded
+    whole. Words are remembered, up to ``remembered`` of them.
     """
 
     def __init__(self, path: str, remembered: int = 1_500_000):
@@ -45,6 +50,9 @@ class WordTokenizer:
         split = []
         for word in words:
             stem = word.rstrip(CLOSING)
+            # other letters may end in a mark once normalised, which joins the punctuation
+            if not (stem[-1:].isascii() and stem[-1:].isalnum()):
+                stem = word
             tail = word[len(stem) :]
             split.append((word, stem.lower() if stem.isascii() and stem.isalpha() else stem, tail))
         known = self.known
@@ -60,7 +68,7 @@ class WordTokenizer:
             known[word] = known[stem] + known[tail]
 
     def encode(self, text: str) -> bytes:
-        words = text.split()
+        words = text.split() if not any(c in text for c in NOT_SPACE) else [w for w in SPACE_BETWEEN.split(text) if w]
         if new := set(words).difference(self.known):
             if len(self.known) > self.remembered:
                 self.known, new = {"": b""}, set(words)

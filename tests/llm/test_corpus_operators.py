@@ -14,7 +14,7 @@ import pytest
 from linkrank.llm.components import connected_components
 from linkrank.llm.licences import scan_licences
 from linkrank.llm.mixing import mix_sources, mixed_documents
-from linkrank.llm.packing import pack_documents, word_tokenizer_path
+from linkrank.llm.packing import WordTokenizer, pack_documents, word_tokenizer_path
 from linkrank.llm.quality_rules import clean_documents, judge_documents
 from linkrank.llm.repeats import remove_repeats, without_repeats
 from linkrank.llm.sharding import assign_shards
@@ -186,6 +186,17 @@ def test_packing_places_every_token_once(docs, rows):
         assert [o for o, _ in sorted(places)] == ends[:-1] and ends[-1] <= 256
 
 
+def test_words_get_the_ids_of_the_plain_tokenizer():
+    from tokenizers import Tokenizer
+
+    plain, words = Tokenizer.from_file(word_tokenizer_path()), WordTokenizer(word_tokenizer_path())
+    # made-up words with control characters and rare letters among them
+    texts = ["word),", "word).", 'said".', "(x):", "100%.", "...", "It's, don't.", "a\x1cb", " \x1f. a\x1d \x85b\u3000c", "É. İ. \u0958."]
+    for text in [*texts, " ".join(texts)]:
+        ids = plain.encode(text, add_special_tokens=False).ids
+        assert words.encode(text) == b"".join(i.to_bytes(4, "little") for i in ids), text
+
+
 def test_top_k_matches_brute_force(spark):
     vectors = [(i, [math.sin(i * k) for k in range(1, 5)]) for i in range(300)]
     odd = [(300, None), (301, [1.0, None]), (302, [float("nan")] * 4), (303, []), (304, [1e30] * 4), vectors[9]]
