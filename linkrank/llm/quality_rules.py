@@ -7,15 +7,34 @@ loses too much of its text that way is rejected as a whole.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.corpus import SPACE_CHARS, read_corpus, space_words
 
-#: A prose line ends in one of these, possibly inside quotes or brackets.
-SENTENCE_END = r"[.!?…:;][\"'”’»)\]]*\s*$"
+#: Code points that close a sentence or clause, in all scripts. Thai and Lao write no such
+#: marks, so their letters count too.
+SENTENCE_END_POINTS = """
+21 2E 3A-3B 3F 37E 387 589 5C3 61B 61D-61F 6D4 700-702 7F9 837 839 83D-83E 964-965 E01-E5B E81-EDF F0D-F12 104A-104B
+1362 1364-1368 166E 1735-1736 17D4-17D6 1803 1809 1944-1945 1AA8-1AAB 1B5A-1B5B 1B5E-1B5F 1B7D-1B7E 1C3B-1C3C 1C7E-1C7F
+2026 203C-203D 2047-2049 22EF 2E2E 2E3C 2E53-2E54 3002 A4FF A60E-A60F A6F3 A6F7 A876-A877 A8CE-A8CF A92F A9C8-A9C9
+AA5D-AA5F AAF0-AAF1 ABEB FE52 FE54-FE57 FF01 FF0E FF1A-FF1B FF1F FF61 10A56-10A57 10F55-10F59 10F86-10F89 11047-11048
+110BE-110C1 11141-11143 111C5-111C6 111CD 111DE-111DF 11238-11239 1123B-1123C 112A9 1144B-1144C 115C2-115C3 115C9-115D7
+11641-11642 1173C-1173E 11944 11946 11A42-11A43 11A9B-11A9C 11C41-11C42 11EF7-11EF8 16A6E-16A6F 16AF5 16B37-16B38 16B44
+16E98 1BC9F 1DA88
+"""
+SENTENCE_END = [chr(c) for r in SENTENCE_END_POINTS.split() for c in range(int(r.split("-")[0], 16), int(r.split("-")[-1], 16) + 1)]
+#: What may follow the end of a sentence: closing quotes and brackets, spaces of any kind and
+#: invisible marks. Some languages close a quotation with what opens it in others.
+AFTER_END = SPACE_CHARS + "\x85\"'＂＇" + "".join(
+    c for c in map(chr, range(1 << 16)) if unicodedata.category(c) in ("Pe", "Pf", "Pi", "Zs", "Zl", "Zp", "Cf")
+)
 #: Signs of a menu or table row: cells divided by bars, bullets or arrows.
 DIVIDERS = r"(\s[|»›·•>]\s.*){2,}"
+#: A quotation whose closing sign would look like a divider.
+QUOTATION = "«[^«»]*»|‹[^‹›]*›"
 #: A word repeated with decoration, as in shouted or symbol-ridden spam lines.
 SHOUTING = r"([!?#*$%&]{2,}\W+\w+){3,}|[#*$%&]{3,}.*[#*$%&]{3,}"
 #: Phrases of page furniture that say nothing about the page's subject.
@@ -32,9 +51,14 @@ BOILERPLATE = (
 WINDOW = 5
 
 
+def _without_quotations(line: Column) -> Column:
+    """The line without quotations between angle signs, nor those that hold another."""
+    return F.regexp_replace(F.regexp_replace(line, QUOTATION, ""), QUOTATION, "")
+
+
 def _line_passes(line: Column) -> Column:
-    prose = line.rlike(SENTENCE_END)
-    navigation = line.rlike(DIVIDERS)
+    prose = F.substring(F.rtrim(line, F.lit(AFTER_END)), -1, 1).isin(SENTENCE_END)
+    navigation = line.rlike(DIVIDERS) & _without_quotations(line).rlike(DIVIDERS)
     boilerplate = F.lower(line).rlike("|".join(BOILERPLATE))
     return prose & ~navigation & ~boilerplate & ~line.rlike(SHOUTING)
 

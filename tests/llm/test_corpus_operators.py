@@ -70,6 +70,24 @@ def test_cleaning_removes_page_furniture_and_keeps_prose(spark):
     assert [(r.doc_id, r.text, r.n_words) for r in clean_documents(docs).collect()] == [(1, PROSE, 1)]
 
 
+def test_clean_prose_passes_in_any_language(spark):
+    lines = [
+        "Sie sagte leise: „Wir kommen morgen wieder.“",
+        "»Wir kommen morgen wieder.«",
+        "Il répondit : « Nous reviendrons demain. »",
+        "Il répondit : «\u00a0Nous reviendrons demain.\u00a0»",
+        "Elle a dit « oui » puis « non » et « peut-être » avant de partir.",
+        "Elle écrit : « Il a dit « oui » hier » et « non » aujourd'hui.",
+        "वह कल अपने गाँव वापस जाएगा।",
+        "هل ستعود إلى القرية غدا؟",
+        "他说：「我们明天回来。」",
+        "เราจะกลับมาพรุ่งนี้",
+    ]
+    menus = ["Accueil » Sport » Tennis » Résultats.", "« Le Monde » » Politique » France » Paris.", "हमारे बारे में"]
+    docs = spark.createDataFrame([(1, "\n".join([*lines, *menus]), "", "", 1)], SCHEMA)
+    assert judge_documents(docs).first().cleaned_text.split("\n") == lines
+
+
 def test_licence_phrases_and_notices(docs, rows):
     got = {r.document.doc_id: r for r in scan_licences(docs).collect()}
     assert (got[7].n_base, got[7].first_word, got[7].last_word, got[7].base_labels) == (3, 0, 5, "cc-by,reserved")
