@@ -31,12 +31,14 @@ SENTENCE_END = [chr(c) for r in SENTENCE_END_POINTS.split() for c in range(int(r
 AFTER_END = SPACE_CHARS + "\x85\"'＂＇" + "".join(
     c for c in map(chr, range(1 << 16)) if unicodedata.category(c) in ("Pe", "Pf", "Pi", "Zs", "Zl", "Zp", "Cf")
 )
-#: Signs of a menu or table row: cells divided by bars, bullets or arrows.
-DIVIDERS = r"(\s[|»›·•>]\s.*){2,}"
+#: Signs of a menu or table row: bars, bullets or arrows that divide cells, and the most
+#: characters that such cells have on average.
+DIVIDERS, CELL = r"\s[|»›·•>](?=\s)", 30
 #: A quotation whose closing sign would look like a divider.
 QUOTATION = "«[^«»]*»|‹[^‹›]*›"
-#: A word repeated with decoration, as in shouted or symbol-ridden spam lines.
-SHOUTING = r"([!?#*$%&]{2,}\W+\w+){3,}|[#*$%&]{3,}.*[#*$%&]{3,}"
+#: A word repeated with decoration, as in shouted or symbol-ridden spam lines, and one such
+#: decoration with the word after it.
+SHOUTING, SHOUTED = r"([!?#*$%&]{2,}\W+\w+){3}|[#*$%&]{3,}.*[#*$%&]{3,}", r"[!?#*$%&]{2,}(\W+\w+)?"
 #: Phrases of page furniture that say nothing about the page's subject.
 BOILERPLATE = (
     "accept all cookies",
@@ -48,6 +50,9 @@ BOILERPLATE = (
     "click here to",
     "skip to content",
 )
+#: Furniture fails a line if it holds this share of the line's characters. A long paragraph
+#: may mention a privacy policy.
+LARGE_SHARE = 0.2
 WINDOW = 5
 
 
@@ -56,11 +61,24 @@ def _without_quotations(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, QUOTATION, ""), QUOTATION, "")
 
 
+def _mostly(line: Column, pattern: str) -> Column:
+    """Whether the places of ``pattern`` make up a large share of the line."""
+    return F.length(line) - F.length(F.regexp_replace(line, pattern, "")) >= LARGE_SHARE * F.length(line)
+
+
+def _is_menu(line: Column) -> Column:
+    dividers = F.regexp_count(_without_quotations(line), F.lit(DIVIDERS))
+    return (dividers >= 2) & (F.length(line) <= CELL * (dividers + 1))
+
+
 def _line_passes(line: Column) -> Column:
+    # a quick search comes first, as few lines need to be measured
     prose = F.substring(F.rtrim(line, F.lit(AFTER_END)), -1, 1).isin(SENTENCE_END)
-    navigation = line.rlike(DIVIDERS) & _without_quotations(line).rlike(DIVIDERS)
-    boilerplate = F.lower(line).rlike("|".join(BOILERPLATE))
-    return prose & ~navigation & ~boilerplate & ~line.rlike(SHOUTING)
+    navigation = line.rlike(DIVIDERS) & _is_menu(line)
+    phrases = "|".join(BOILERPLATE)
+    boilerplate = F.lower(line).rlike(phrases) & _mostly(F.lower(line), phrases)
+    shouting = line.rlike(SHOUTING) & _mostly(line, SHOUTED)
+    return prose & ~navigation & ~boilerplate & ~shouting
 
 
 def _covered_by_repeats(docs: DataFrame) -> DataFrame:

@@ -88,6 +88,14 @@ def test_clean_prose_passes_in_any_language(spark):
     assert judge_documents(docs).first().cleaned_text.split("\n") == lines
 
 
+def test_furniture_fails_a_line_only_if_it_fills_much_of_it(spark):
+    mentions = ["The new privacy policy and terms of use came later.", "Prices rose | fell | rose again.", "He wrote *** and then *** once more."]
+    articles = [f"{PROSE} {mention} {PROSE}" for mention in mentions]
+    short = ["Read our privacy policy.", "Home | News | Sport | Weather.", "*** Buy now ***.", "Wow!! buy!! this!! now."]
+    docs = spark.createDataFrame([(i, t, "", "", 1) for i, t in enumerate([*articles, "\n".join([PROSE, *short])])], SCHEMA)
+    assert {r.document.doc_id: r.cleaned_text for r in judge_documents(docs).collect()} == dict(enumerate([*articles, PROSE]))
+
+
 def test_licence_phrases_and_notices(docs, rows):
     got = {r.document.doc_id: r for r in scan_licences(docs).collect()}
     assert (got[7].n_base, got[7].first_word, got[7].last_word, got[7].base_labels) == (3, 0, 5, "cc-by,reserved")
