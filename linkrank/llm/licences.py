@@ -18,32 +18,90 @@ from linkrank.llm.corpus import read_corpus, stored
 #: Phrases that are counted wherever their words stand consecutively, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Licence notices by label: the words of the notice and its mandatory key phrase.
+#: Standard notices of licences by label: the words of each and its mandatory key phrase.
 NOTICES = {
-    "apache-2.0": ("licensed under the apache license version 2 0", "apache license version 2 0"),
-    "bsd": (
-        "redistribution and use in source and binary forms with or without modification are permitted",
-        "source and binary forms",
-    ),
-    "cc-by-nc-4.0": ("licensed under cc by nc 4 0", "cc by nc 4 0"),
-    "cc-by-sa-4.0": ("licensed under cc by sa 4 0", "cc by sa 4 0"),
-    "gpl-2.0": ("licensed under the gnu general public license version 2", "general public license version 2"),
-    "gpl-3.0": ("licensed under the gnu general public license version 3", "general public license version 3"),
-    "isc": (
-        "permission to use copy modify and or distribute this software for any purpose with or without fee",
-        "with or without fee",
-    ),
-    "mit": ("released under the mit license", "mit license"),
-    "mit-text": (
-        "permission is hereby granted free of charge to any person obtaining a copy of this software",
-        "free of charge to any person",
-    ),
-    "mpl-2.0": (
-        "this source code form is subject to the terms of the mozilla public license v 2 0",
-        "mozilla public license",
-    ),
+    "apache-2.0": [
+        ("licensed under the apache license version 2 0", "apache license version 2 0"),
+        ("licenses this file to you under the apache license version 2 0", "apache license version 2 0"),
+    ],
+    "bsd": [
+        (
+            "redistribution and use in source and binary forms with or without modification are permitted",
+            "source and binary forms",
+        ),
+        ("use of this source code is governed by a bsd style license", "governed by a bsd style license"),
+    ],
+    "bsl-1.0": [("distributed under the boost software license version 1 0", "boost software license version 1 0")],
+    "cc0-1.0": [("has waived all copyright and related or neighboring rights to", "waived all copyright and related")],
+    "epl-1.0": [("made available under the terms of the eclipse public license v1 0", "eclipse public license v1 0")],
+    "epl-2.0": [
+        ("made available under the terms of the eclipse public license 2 0", "eclipse public license 2 0"),
+        ("made available under the terms of the eclipse public license v 2 0", "eclipse public license v 2 0"),
+    ],
+    "isc": [
+        (
+            "permission to use copy modify and or distribute this software for any purpose with or without fee",
+            "with or without fee",
+        ),
+        (
+            "permission to use copy modify and distribute this software for any purpose with or without fee",
+            "with or without fee",
+        ),
+    ],
+    "mit": [("released under the mit license", "mit license")],
+    "mit-text": [
+        (
+            "permission is hereby granted free of charge to any person obtaining a copy of this software",
+            "free of charge to any person",
+        )
+    ],
+    "mpl-2.0": [
+        (
+            "this source code form is subject to the terms of the mozilla public license v 2 0",
+            "mozilla public license",
+        )
+    ],
+    "unlicense": [("this is free and unencumbered software released into the public domain", "free and unencumbered software")],
+    "zlib": [
+        (
+            "this software is provided as is without any express or implied warranty in no event will the authors be held liable",
+            "in no event will the authors be held liable",
+        )
+    ],
 }
 
+#: Creative Commons licences by label, by the short and the long form of their terms.
+for _label, _short, _long in [
+    ("cc-by-4.0", "by", "attribution"),
+    ("cc-by-nc-4.0", "by nc", "attribution noncommercial"),
+    ("cc-by-nc-nd-4.0", "by nc nd", "attribution noncommercial noderivatives"),
+    ("cc-by-nc-sa-4.0", "by nc sa", "attribution noncommercial sharealike"),
+    ("cc-by-nd-4.0", "by nd", "attribution noderivatives"),
+    ("cc-by-sa-4.0", "by sa", "attribution sharealike"),
+]:
+    NOTICES[_label] = [
+        (f"licensed under cc {_short} 4 0", f"cc {_short} 4 0"),
+        (f"creative commons {_long} 4 0 international", f"creative commons {_long} 4 0"),
+    ]
+
+#: GNU licences by label, by name and version. Source files name the version after the
+#: publisher, or before it where no later version is allowed.
+for _label, _name, _version in [
+    ("agpl-3.0", "gnu affero general public license", "3"),
+    ("gpl-2.0", "gnu general public license", "2"),
+    ("gpl-3.0", "gnu general public license", "3"),
+    ("lgpl-2.0", "gnu library general public license", "2"),
+    ("lgpl-2.1", "gnu lesser general public license", "2 1"),
+    ("lgpl-3.0", "gnu lesser general public license", "3"),
+]:
+    _published = f"{_name} as published by the free software foundation"
+    NOTICES[_label] = [
+        (f"licensed under the {_name} version {_version}", f"{_name} version {_version}"),
+        (f"under the terms of the {_published} either version {_version} of the license", f"{_published} either version {_version}"),
+        (f"under the terms of the {_published} version {_version} of the license", f"{_published} version {_version}"),
+        (f"under the terms of the {_name} version {_version} as published by the free software foundation", f"{_name} version {_version}"),
+    ]
+
 #: Everything that separates words: ASCII other than digits and lower-case letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -53,7 +111,7 @@ START_BITS, MARGIN = 40, 1 << 20
 
 
 def licence_words() -> list[str]:
-    phrases = [*PHRASES, *(words for words, _ in NOTICES.values())]
+    phrases = [*PHRASES, *(words for notices in NOTICES.values() for words, _ in notices)]
     return sorted({w for phrase in phrases for w in phrase.split()})
 
 
@@ -96,9 +154,9 @@ def _vote(notice: int, start: Column) -> Column:
     return start.cast("long") + F.lit((notice << START_BITS) + MARGIN)
 
 
-def _notice_starts(notice: int, key: str, at: int) -> Column:
-    """Votes for the notice from the places of its key phrase, which is ``at`` words in."""
-    return F.transform(_phrase_starts(key), lambda i: _vote(notice, i - at))
+def _notice_starts(key: str, notices: list[tuple[int, int]]) -> Column:
+    """Votes from the places of a key phrase for its notices, each with the words before it."""
+    return F.flatten(F.transform(_phrase_starts(key), lambda i: F.array(*[_vote(k, i - at) for k, at in notices])))
 
 
 def scan_licences(docs: DataFrame, text: str = "text", rare_words: int = 4, min_share: float = 0.75) -> DataFrame:
@@ -119,8 +177,8 @@ def scan_licences(docs: DataFrame, text: str = "text", rare_words: int = 4, min_
     idf = _idf(hits)
 
     postings: dict[str, list[tuple[int, int]]] = {}
-    sizes, verified = [], []
-    for k, (words, key) in enumerate(NOTICES.values()):
+    labels, sizes, keys = [], [], {}
+    for k, (label, words, key) in enumerate((label, *notice) for label, notices in NOTICES.items() for notice in notices):
         words, key_words = words.split(), key.split()
         rare = sorted(set(words), key=lambda w: (-idf[w], w))[:rare_words]
         places = [(w, p) for p, w in enumerate(words) if w in rare]
@@ -128,20 +186,21 @@ def scan_licences(docs: DataFrame, text: str = "text", rare_words: int = 4, min_
             postings.setdefault(w, []).append((k, p))
         sizes.append(len(places))
         at = next(p for p in range(len(words)) if words[p : p + len(key_words)] == key_words)
-        verified.append(_notice_starts(k, key, at))
+        labels.append(label)
+        keys.setdefault(key, []).append((k, at))
 
     def votes(h: Column) -> Column:
         cases = F
         for w, posting in postings.items():
             cases = cases.when(h["w"] == w, F.array(*[_vote(k, h["i"] - p) for k, p in posting]))
-        return cases
+        return F.when(h["w"].isin(list(postings)), cases)
 
     found = hits.select(
         "row",
         "n_words",
+        "hits",
         *[_phrase_starts(p).alias(label) for p, label in PHRASES.items()],
         F.sort_array(F.flatten(F.array_compact(F.transform("hits", votes)))).alias("votes"),
-        F.flatten(F.array(*verified)).alias("verified"),
     )
     # votes are sorted, so equal ones stand together; the first of each run counts the run
     first = F.transform("votes", lambda v, j: F.when(~v.eqNullSafe(F.get("votes", j - 1)), j))
@@ -149,12 +208,15 @@ def scan_licences(docs: DataFrame, text: str = "text", rare_words: int = 4, min_
     share = lambda j, end: (end - j) / F.get(F.array(*map(F.lit, sizes)), F.shiftright(F.get("votes", j), START_BITS).cast("int"))
     starts = F.transform("firsts", lambda j, m: F.struct(F.get("votes", j).alias("v"), share(j, F.coalesce(F.get("firsts", m + 1), F.col("n_votes"))).alias("s")))
     found = found.withColumn("starts", F.filter(starts, lambda x: x["s"] >= min_share))
-    found = found.withColumn("sure", F.array_intersect(F.transform("starts", lambda x: x["v"]), "verified"))
+    # few texts have a start with enough votes, so key phrases are looked up for those only
+    verified = F.flatten(F.array(*[_notice_starts(key, notices) for key, notices in keys.items()]))
+    sure = F.array_intersect(F.transform("starts", lambda x: x["v"]), verified)
+    found = found.withColumn("sure", F.when(F.size("starts") > 0, sure).otherwise(F.array().cast("array<bigint>")))
     found = found.withColumn("scores", F.transform(F.filter("starts", lambda x: F.array_contains("sure", x["v"])), lambda x: x["s"]))
 
     base = F.concat(*PHRASES.values())
     base_labels = F.array_compact(F.array(*[F.when(F.size(label) > 0, F.lit(label)) for label in PHRASES.values()]))
-    names = F.array(*map(F.lit, NOTICES))
+    names = F.array(*map(F.lit, labels))
     notice_labels = F.transform("sure", lambda v: F.get(names, F.shiftright(v, START_BITS).cast("int")))
     joined = lambda labels: F.array_join(F.sort_array(F.array_distinct(labels)), ",")
     return found.select(

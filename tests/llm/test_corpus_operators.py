@@ -105,6 +105,37 @@ def test_licence_phrases_and_notices(docs, rows):
     assert all(got[k].n_words == len(re.findall(separate, t or "")) for k, t, *_ in rows)
 
 
+GNU_HEADER = """
+ * This program is free software{0} you can redistribute it and/or modify
+ * it under the terms of the GNU {1}General Public License as published by
+ * the Free Software Foundation{2} either version {3} of the License, or
+ * (at your option) any later version.
+"""
+
+
+@pytest.mark.parametrize("alone", [False, True])
+def test_standard_headers_name_their_licence(spark, alone):
+    headers = {
+        GNU_HEADER.format(";", "", ";", "2"): "gpl,gpl-2.0",
+        GNU_HEADER.format(":", "", ",", "3"): "gpl,gpl-3.0",
+        GNU_HEADER.format(";", "Lesser ", ";", "2.1"): "gpl,lgpl-2.1",
+        GNU_HEADER.format(":", "Lesser ", ",", "3"): "gpl,lgpl-3.0",
+        GNU_HEADER.format(":", "Affero ", ",", "3"): "agpl-3.0,gpl",
+        "# under the terms of the GNU General Public License version 2 as\n# published by the Free Software Foundation.": "gpl,gpl-2.0",
+        "Licensed under the GNU Lesser General Public License, version 3": "gpl,lgpl-3.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by-4.0",
+        "The Atlas by A. Author is licensed under CC BY 4.0": "cc-by,cc-by-4.0",
+        "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa-4.0",
+        "// The ASF licenses this file to You under the Apache License, Version 2.0\n// (the \"License\")": "apache-2.0",
+        "// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.": "bsd",
+    }
+    tables = [[x] for x in list(headers)[1:4:2]] if alone else [[*headers, *["plain text"] * 50]]
+    for texts in tables:
+        got = scan_licences(spark.createDataFrame([(t, t) for t in texts], "name string, text string")).collect()
+        assert {r.document.name: r.labels for r in got} == {t: headers.get(t, "") for t in texts}
+        assert all(r.score >= 0.75 for r in got if r.document.name in headers)
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     docs = spark.createDataFrame([(i, "x" * (i * 37 % 500)) for i in range(3000)], "doc_id long, text string")
     slots, sizes = defaultdict(list), Counter()
