@@ -68,18 +68,20 @@ def _search_tiles(k: int):
             for i in range(batch.num_rows):
                 shard, q_rows, c_rows = (batch.column(j)[i] for j in range(3))
                 q_ids, c_ids = (rows.values.field(0).to_numpy() for rows in (q_rows, c_rows))
-                q_all, c_all = (_matrix(rows.values.field(1)) for rows in (q_rows, c_rows))
+                q_marks, c_marks = (rows.values.field(1).to_numpy() for rows in (q_rows, c_rows))
+                q_all, c_all = (_matrix(rows.values.field(2)) for rows in (q_rows, c_rows))
                 for at in range(0, len(q_ids), ROWS_AT_ONCE):
-                    ids = q_ids[at : at + ROWS_AT_ONCE]
+                    ids, marks = q_ids[at : at + ROWS_AT_ONCE], q_marks[at : at + ROWS_AT_ONCE]
                     scores = _products(q_all[at : at + ROWS_AT_ONCE], c_all)
                     # one place more, for the query's own row
                     best = _best(scores, k + 1)
                     tops = []
                     for row, columns in enumerate(best):
-                        others = columns[c_ids[columns] != ids[row]][:k]
+                        others = columns[(c_ids[columns] != ids[row]) | (c_marks[columns] != marks[row])][:k]
                         tops.append([{"loss": ~int(scores[row, c]), "vec_id": int(c_ids[c])} for c in others])
                     top = pa.array(tops, pa.list_(pa.struct([("loss", pa.int64()), ("vec_id", pa.int64())])))
-                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array([shard.as_py()] * len(ids), pa.int64()), top], names=["query_id", "part", "top"])
+                    part = pa.array([shard.as_py()] * len(ids), pa.int64())
+                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(marks), part, top], names=["query_id", "mark", "part", "top"])
 
     return run
 
@@ -87,8 +89,8 @@ def _search_tiles(k: int):
 def _blocks(rows: DataFrame, block_rows: int, name: str) -> tuple[DataFrame, int]:
     """Rows packed into blocks of about ``block_rows``, sorted by id, and their number."""
     n = max(1, -(-rows.count() // block_rows))
-    dealt = rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(n)).alias(name))
-    return dealt.agg(F.sort_array(F.collect_list(F.struct("id", "vector"))).alias(f"{name}_rows")), n
+    dealt = rows.groupBy(F.pmod(F.xxhash64("id", "mark"), F.lit(n)).alias(name))
+    return dealt.agg(F.sort_array(F.collect_list(F.struct("id", "mark", "vector"))).alias(f"{name}_rows")), n
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", vector: str = "embedding", scale: int = 64,
@@ -97,14 +99,18 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", v
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; fewer ranks if there
     are fewer candidates. Components count as floor(``scale`` * x). Equal scores rank by
-    id. A row is no candidate for a query of the same id. Vectors that are NULL or hold
-    NULL or non-finite components take no part, nor do rows with a NULL id. Short vectors
-    count as filled with zeros. Rows repeated under one id count once, by their smallest vector.
+    id. A row is no candidate for itself as a query. Vectors that are NULL or hold NULL or
+    non-finite components take no part, nor do rows with a NULL id. Short vectors count as
+    filled with zeros. Rows repeated with id and vector count once. Different vectors under
+    one id are candidates and queries of their own, each query with its own ranks.
     """
 
     def usable(rows: DataFrame) -> DataFrame:
-        rows = rows.select(F.col(f"`{key}`").cast("long").alias("id"), scaled(F.col(f"`{vector}`"), scale).alias("vector"))
-        return stored(rows.where("id is not null and vector is not null").groupBy("id").agg(F.min("vector").alias("vector")))
+        rows = rows.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{vector}`").cast("array<double>").alias("given"))
+        rows = rows.where("id is not null").distinct()
+        # the mark tells the vectors of one id apart
+        rows = rows.select("id", F.xxhash64("given").alias("mark"), scaled(F.col("given"), scale).alias("vector"))
+        return stored(rows.where("vector is not null"))
 
     shards, n_shards = _blocks(usable(vectors), block_rows, "shard")
     blocks, n_blocks = _blocks(usable(queries), block_rows // 4, "block")
@@ -112,11 +118,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", v
     shards = shards.withColumn("block", numbers(n_blocks))
     blocks = blocks.withColumn("shard", numbers(n_shards))
     tiles = blocks.join(shards, ["block", "shard"]).select("shard", "block_rows", "shard_rows")
-    tops = tiles.mapInArrow(_search_tiles(k), "query_id long, part long, top array<struct<loss: long, vec_id: long>>")
+    tops = tiles.mapInArrow(_search_tiles(k), "query_id long, mark long, part long, top array<struct<loss: long, vec_id: long>>")
 
     while True:
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("top"))), 1, k)
-        tops = tops.groupBy("query_id", F.floor(F.col("part") / fan_in).alias("part")).agg(merged.alias("top"))
+        tops = tops.groupBy("query_id", "mark", F.floor(F.col("part") / fan_in).alias("part")).agg(merged.alias("top"))
         n_shards = -(-n_shards // fan_in)
         if n_shards <= 1:
             break

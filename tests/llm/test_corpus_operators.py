@@ -268,6 +268,15 @@ def test_top_k_matches_brute_force(spark):
     assert {r[:3] for r in expected} == {tuple(r)[:3] for r in got.collect()}
 
 
+def test_different_vectors_under_one_id_are_all_searched(spark):
+    made = [(1, [1.0, 0.0]), (1, [3.0, 0.0]), (1, [3.0, 0.0]), (2, [2.0, 0.0]), (2, [2.001, 0.0]), (3, [1.0, 0.0])]
+    table = spark.createDataFrame(made, "vec_id long, embedding array<double>")
+    got = top_k(table, table.where("vec_id = 3"), k=9, scale=1, block_rows=4, fan_in=2).collect()
+    assert sorted(map(tuple, got)) == [(3, 1, 1, 3), (3, 2, 2, 2), (3, 3, 2, 2), (3, 4, 1, 1)]
+    own = top_k(table, table.where("vec_id = 1"), k=1, scale=1).collect()
+    assert sorted(map(tuple, own)) == [(1, 1, 1, 3), (1, 1, 2, 6)]
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "".join(map(chr, range(256, 9000)))
     pages = [(1, "http://a.example/x y", "<p>1</p>"), (2, None, "<p>1</p>"), (3, "u", None), (4, "u", ""), (5, "u", big), (None, "u", "<p>1</p>")]
