@@ -37,8 +37,10 @@ DIVIDERS, CELL = r"\s[|»›·•>](?=\s)", 30
 #: A quotation whose closing sign would look like a divider.
 QUOTATION = "«[^«»]*»|‹[^‹›]*›"
 #: A word repeated with decoration, as in shouted or symbol-ridden spam lines, and one such
-#: decoration with the word after it.
-SHOUTING, SHOUTED = r"([!?#*$%&]{2,}\W+\w+){3}|[#*$%&]{3,}.*[#*$%&]{3,}", r"[!?#*$%&]{2,}(\W+\w+)?"
+#: decoration with the word after it. A search starts once in each stretch of signs and never
+#: goes back within it, so that long stretches take no longer than other text.
+SHOUTING = r"(?<!\W)(?>\W*?[!?#*$%&]{2}\W++)\w++([!?#*$%&]{2}\W++\w++){2}|[#*$%&]{3}.*[#*$%&]{3}"
+SHOUTED = r"[!?#*$%&]{2,}+(\W{1,99}+\w++)?"
 #: Phrases of page furniture that say nothing about the page's subject.
 BOILERPLATE = (
     "accept all cookies",

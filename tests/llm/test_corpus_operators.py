@@ -6,6 +6,7 @@ import base64
 import hashlib
 import math
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -96,6 +97,15 @@ def test_furniture_fails_a_line_only_if_it_fills_much_of_it(spark):
     assert {r.document.doc_id: r.cleaned_text for r in judge_documents(docs).collect()} == dict(enumerate([*articles, PROSE]))
 
 
+@pytest.mark.parametrize("signs", ["!", "?", "#", "!! ", "!!,a", "a!!", "## a", " | ", "«", "»", "- "])
+def test_long_stretches_of_signs_take_linear_time(spark, signs):
+    """Backtracking over so many signs would take hours."""
+    docs = spark.createDataFrame([(1, signs * 100_000 + "\n" + PROSE, "", "", 1)], SCHEMA)
+    start = time.monotonic()
+    assert judge_documents(docs).first().cleaned_text.endswith(PROSE)
+    assert time.monotonic() - start < 20
+
+
 def test_licence_phrases_and_notices(docs, rows):
     got = {r.document.doc_id: r for r in scan_licences(docs).collect()}
     assert (got[7].n_base, got[7].first_word, got[7].last_word, got[7].base_labels) == (3, 0, 5, "cc-by,reserved")
