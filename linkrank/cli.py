@@ -58,8 +58,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
     from linkrank.plans import jobs
 
     if args.job == "ingest":
-        _, _, summary = jobs.ingest_job(spark, args.dump, args.adjacency_out, args.budget, args.allow_truncated)
-        result = summary.first().asDict()
+        _, result = jobs.ingest_job(spark, args.dump, args.adjacency_out, args.budget, args.allow_truncated)
     elif args.job == "rank":
         run = jobs.rank_adjacency_job(
             spark, args.adjacency, args.outputs_dir, args.iterations, raw=args.raw, single_file=args.single_file,

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import split_on_spaces
-from linkrank.operators.ordered import DEFAULT_BLOCK_LINES, segments_and_sizes
+from linkrank.operators.ordered import DEFAULT_BLOCK_LINES, segments_and_sizes, up_to_budget
 
 # Reasons a dump line is set aside, checked in this order.
 COMMENT, INCOMPLETE, SHORT = "comment", "incomplete", "short"
@@ -62,8 +62,14 @@ def repeated_triples(triples: DataFrame) -> DataFrame:
     return triples.groupBy("line").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
-def sized_links(links: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
-    """Links with is_start, segment, cost and running_size in dump order."""
+def sized_links(links: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES, budget: int | None = None) -> DataFrame:
+    """Links with is_start, segment, cost and running_size in dump order.
+
+    With a ``budget``, links are left out that lie well beyond it, but for a few that show
+    that the dump goes on.
+    """
+    if budget is not None:
+        links = up_to_budget(links, budget, block_lines=block_lines)
     return segments_and_sizes(links, "dump_file", "line_no", "src", "dst", block_lines)
 
 

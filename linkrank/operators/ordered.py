@@ -17,16 +17,52 @@ input file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DEFAULT_BLOCK_LINES = 1 << 20
 
 
-def _block(pos: str, block_lines: int):
+def _block(rows: DataFrame, pos: str, block_lines: int) -> Column:
+    """The block of a line number, or of a place within an input split."""
+    if isinstance(rows.schema[pos].dataType, StructType):
+        return F.struct(F.col(f"{pos}.split"), F.floor(F.col(f"{pos}.seq") / F.lit(block_lines)).cast("bigint").alias("part"))
     return F.floor(F.col(pos) / F.lit(block_lines)).cast("bigint")
 
 
+def up_to_budget(
+    links: DataFrame,
+    budget: int,
+    file_col: str = "dump_file",
+    pos_col: str = "line_no",
+    dst_col: str = "dst",
+    block_lines: int = DEFAULT_BLOCK_LINES,
+) -> DataFrame:
+    """The links of an ordered stream from its start to just beyond a size budget.
+
+    One pass totals the target lengths of each block, which never exceed its cost. Blocks
+    that start at or beyond the budget by these totals hold no link under it, so only the
+    first of them is kept, to show that links were left out. What is left needs sorting
+    and exact sizes; the rest of the dump is read once and never shuffled.
+    """
+    blocks = links.groupBy(file_col, _block(links, pos_col, block_lines).alias("_blk")).agg(
+        F.sum(F.length(dst_col)).alias("_least"), F.max(pos_col).alias("_last")
+    )
+    # files first, so that no window spans more than one row per file or the blocks of one
+    files = blocks.groupBy(file_col).agg(F.sum("_least").alias("_file_least"))
+    before_file = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select(file_col, F.coalesce(F.sum("_file_least").over(before_file), F.lit(0)).alias("_before_file"))
+    before_block = Window.partitionBy(file_col).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_before_file") + F.coalesce(F.sum("_least").over(before_block), F.lit(0))
+    beyond = blocks.join(files, file_col).withColumn("_before", before).where(F.col("_before") >= budget)
+    end = beyond.orderBy(file_col, "_blk").select(file_col, "_last").first()
+    if end is None:
+        return links
+    last = F.struct(*[F.lit(v).cast("bigint") for v in end["_last"]]) if isinstance(end["_last"], tuple) else F.lit(end["_last"])
+    return links.where((F.col(file_col) < end[file_col]) | ((F.col(file_col) == end[file_col]) & (F.col(pos_col) <= last)))
+
+
 def segments_and_sizes(
     links: DataFrame,
     file_col: str = "dump_file",
@@ -45,7 +81,7 @@ def segments_and_sizes(
     w = Window.partitionBy(file_col, "_blk").orderBy(pos_col)
     w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = (
-        links.withColumn("_blk", _block(pos_col, block_lines))
+        links.withColumn("_blk", _block(links, pos_col, block_lines))
         .withColumn("_prev", F.lag(src_col).over(w))
         .withColumn("_first", F.row_number().over(w) == 1)
         .withColumn("_start_l", ~F.col("_first") & (F.col(src_col) != F.col("_prev")))
@@ -132,7 +168,7 @@ def inversions_per_file(
     w = Window.partitionBy(file_col, "_blk").orderBy(pos_col)
     local = (
         rows.where(F.col(value_col).isNotNull())
-        .withColumn("_blk", _block(pos_col, block_lines))
+        .withColumn("_blk", _block(rows, pos_col, block_lines))
         .withColumn("_prev", F.lag(value_col).over(w))
         .withColumn("_inv", (F.col(value_col) > F.col("_prev")).cast("bigint"))
     )

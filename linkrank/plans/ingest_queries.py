@@ -54,12 +54,12 @@ def running_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def take_by_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sized = ingest.sized_links(_links(spark, tables_dir))
+    sized = ingest.sized_links(_links(spark, tables_dir), budget=PREFIX_BUDGET)
     return ingest.take_by_size(sized, PREFIX_BUDGET).select("dump_file", "line_no", "src", "dst")
 
 
 def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.ingest_summary(ingest.sized_links(_links(spark, tables_dir)), PREFIX_BUDGET)
+    return ingest.ingest_summary(ingest.sized_links(_links(spark, tables_dir), budget=PREFIX_BUDGET), PREFIX_BUDGET)
 
 
 def links_to_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:

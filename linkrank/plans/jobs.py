@@ -3,7 +3,9 @@
 A ranking run writes its rank output folder and timing artefact into an outputs
 folder, named with the run's start time (``yyyy-MM-dd_HH-mm-ss``) and a run tag, and
 returns the manifest row that names them, so the run-log reports can pick the run
-up. Outputs always go to new paths; no job writes over an existing file or folder.
+up. A job can also publish its ranking in a folder of its own, whose earlier ranking it
+replaces. An adjacency file carries a note on the dump it was made from, so that it stands
+in for another ingest only while that dump is unchanged.
 
 The ``*_query`` style functions at the end take (spark, tables_dir), run a job over
 the tables and write into a fresh folder under the shared checkpoint folder.
@@ -35,6 +37,7 @@ from linkrank.sources.adjacency import (
     write_adjacency,
 )
 from linkrank.sources.lines import read_triple_lines, valid_lines
+from linkrank.sources.published import data_files, read_note, replace_folder, write_note
 from linkrank.sources.runlog import append_manifest, read_outputs_folder
 from linkrank.sources.tables import read_table
 
@@ -72,30 +75,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return found is not None and found["path"].rsplit("/", 1)[-1] == path.rsplit("/", 1)[-1]
 
 
-def _ingest_note(dump: str | DataFrame, budget) -> str:
-    """What an adjacency file was made from: the dump's path, or a checksum of its lines, and the budget."""
-    if not isinstance(dump, str):
-        total = F.sum(F.xxhash64("dump_file", "line_no", "line").cast("decimal(20,0)"))
-        dump = str(tuple(dump.agg(F.count("*"), total).first()))
-    return json.dumps({"dump": dump, "budget": ingest.parse_budget(budget)}, default=str)
-
-
-def _check_reusable(spark: SparkSession, adjacency_path: str, note: str, named: bool) -> None:
-    """Refuse an adjacency file of another dump or budget. One without a note must be named by the caller."""
-    try:
-        made_from = spark.read.text(f"{adjacency_path.rstrip('/')}.source").first()["value"]
-    except AnalysisException:
-        made_from = note if named else None
-    if made_from != note:
-        raise ValueError(f"{adjacency_path} was made from {made_from}, not from {note}; choose another path")
-
-
-def _dump_gigabytes(spark: SparkSession, dump: str | DataFrame) -> float:
+def dump_snapshot(spark: SparkSession, dump: str | DataFrame) -> dict:
+    """What tells a dump from any other: its files' paths, lengths and times, or its lines, and its bytes."""
     if isinstance(dump, str):
-        size = spark.read.format("binaryFile").load(dump).agg(F.sum("length"))
+        parts = spark.read.format("binaryFile").load(dump).select("length", F.xxhash64("path", "length", "modificationTime").alias("key"))
     else:
-        size = dump.agg(F.sum(F.octet_length("line") + 1))
-    return (size.first()[0] or 0) / 1e9
+        parts = dump.select((F.octet_length("line") + 1).alias("length"), F.xxhash64("dump_file", "line_no", "line").alias("key"))
+    total = parts.agg(F.count("*").alias("parts"), F.sum("length").alias("bytes"), F.sum(F.col("key").cast("decimal(20,0)")).alias("checksum"))
+    row = total.first()
+    return {"dump": dump if isinstance(dump, str) else None, "parts": row["parts"], "bytes": row["bytes"] or 0, "checksum": str(row["checksum"])}
 
 
 def _finish_run(
@@ -169,22 +157,45 @@ def ingest_job(
     adjacency_path: str,
     budget=None,
     allow_truncated: bool = False,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
+    snapshot: dict | None = None,
+) -> tuple[DataFrame, dict]:
     """Ingest a triple dump into a subject-grouped adjacency file.
 
     ``dump`` is a path (read split across tasks, failing on a cut-off archive unless
     ``allow_truncated``) or a DataFrame of (dump_file, line_no, line). ``budget`` is
     a character budget; a missing or non-numeric value means no limit. Returns the
-    adjacency rows, the kept links and the one-row ingest summary.
+    adjacency rows, read from the file, and the ingest summary.
+
+    An adjacency file that an earlier ingest left at the path is replaced; anything else
+    there is refused. ``snapshot``, that of the dump, is taken here unless it is given.
     """
-    lines = read_triple_lines(spark, dump, allow_truncated) if isinstance(dump, str) else valid_lines(dump)
     limit = ingest.parse_budget(budget)
-    sized = ingest.sized_links(ingest.dump_links(lines)).persist()
-    kept = ingest.take_by_size(sized, limit).select("dump_file", "line_no", "src", "dst")
-    summary = ingest.ingest_summary(sized, limit)
-    adjacency = ingest.links_to_adjacency(kept)
-    write_adjacency(adjacency, adjacency_path)
-    return adjacency, kept, summary
+    note = _ingest_note(snapshot or dump_snapshot(spark, dump), limit)
+    if read_note(spark, adjacency_path) is None and data_files(spark, adjacency_path):
+        raise ValueError(f"{adjacency_path} holds data that no ingest wrote; choose another path")
+    lines = read_triple_lines(spark, dump, allow_truncated, numbered=False) if isinstance(dump, str) else valid_lines(dump)
+    sized = ingest.sized_links(ingest.dump_links(lines), budget=limit).persist()
+    try:
+
+        def write(folder: str) -> None:
+            write_adjacency(ingest.links_to_adjacency(ingest.take_by_size(sized, limit)), folder)
+            write_note(spark, folder, note)
+
+        replace_folder(spark, adjacency_path, write)
+        summary = ingest.ingest_summary(sized, limit).first().asDict()
+    finally:
+        sized.unpersist()
+    return _read_ingested(spark, adjacency_path), summary
+
+
+def _ingest_note(snapshot: dict, limit: int | None) -> str:
+    return json.dumps({**snapshot, "budget": limit}, sort_keys=True)
+
+
+def _read_ingested(spark: SparkSession, adjacency_path: str) -> DataFrame:
+    """Adjacency rows that an ingest wrote. It writes no NULLs, so those stand for empty IDs."""
+    children = F.coalesce("urlchildren", F.array(F.lit("")))
+    return read_adjacency_file(spark, adjacency_path).select(F.coalesce("urlid", F.lit("")).alias("urlid"), children.alias("urlchildren"))
 
 
 def dump_to_rankings_job(
@@ -204,10 +215,9 @@ def dump_to_rankings_job(
 ) -> RunResult:
     """Dump to ranking: ingest (skipped when the adjacency file exists), rank, write artefacts.
 
-    When the ingest runs here, ranks come straight from the links: one adjacency row
-    per subject means each link's out-degree is its subject's link count, so no
-    child array is built for the ranking. When the adjacency file already exists,
-    it is read back and ranked, provided that it was made from this dump and budget.
+    Ranks come from the adjacency file. One that is there already is used as it is, unless
+    an earlier ingest made it from another dump, an older state of this one or with another
+    budget; then the dump is ingested again.
 
     ``raw`` ranks by adjacency line instead (variant 'rdd'). The manifest row takes the
     input size from the dump, the workers from ``spark.executor.instances`` and the
@@ -215,9 +225,41 @@ def dump_to_rankings_job(
     """
     ranking.check_iterations(iterations)
     start = time.time()
-    graph_rows = _dump_graph(spark, dump, out_dir, adjacency_path, budget, allow_truncated)
-    attributes = _run_attributes(spark, dump, size_input_gb, nb_workers, machine)
-    return _rank_dump_graph(spark, graph_rows, out_dir, raw, iterations, start, single_file, strategy, attributes)
+    snapshot = dump_snapshot(spark, dump)
+    adjacency, extra = _dump_graph(spark, dump, snapshot, out_dir, adjacency_path, budget, allow_truncated)
+    attributes = _run_attributes(spark, snapshot, size_input_gb, nb_workers, machine)
+    return _rank_dump_graph(spark, adjacency, extra, out_dir, raw, iterations, start, single_file, strategy, attributes)
+
+
+def republish_ranking_job(
+    spark: SparkSession,
+    dump: str | DataFrame,
+    published: str,
+    adjacency_path: str,
+    iterations: int = ranking.ITERATIONS,
+    budget=None,
+    allow_truncated: bool = False,
+    single_file: bool = False,
+    strategy: str = "auto",
+) -> bool:
+    """Keep the ranking in the folder ``published`` up to date with a dump.
+
+    Nothing happens while the dump, the budget and the iteration count are those of the
+    ranking in the folder; returns whether it was replaced. Otherwise the dump is ingested
+    and ranked as in ``dump_to_rankings_job``, and the new ranking takes the place of the
+    earlier one, which stays complete until then. A folder with other data is refused
+    before any work is done.
+    """
+    ranking.check_iterations(iterations)
+    rankfiles.check_replaceable(spark, published)
+    snapshot = dump_snapshot(spark, dump)
+    note = json.dumps({"ingest": _ingest_note(snapshot, ingest.parse_budget(budget)), "iterations": iterations})
+    if read_note(spark, published) == note:
+        return False
+    adjacency, _ = _dump_graph(spark, dump, snapshot, published, adjacency_path, budget, allow_truncated)
+    ranks = ranking.rank_edges(graph.adjacency_to_edges(adjacency), iterations, strategy=strategy)
+    rankfiles.write_ranks(ranks, published, single_file, note)
+    return True
 
 
 def rank_dump_both_variants_job(
@@ -241,10 +283,11 @@ def rank_dump_both_variants_job(
     and rank output only, so the two can be compared.
     """
     ranking.check_iterations(iterations)
-    graph_rows = _dump_graph(spark, dump, out_dir, adjacency_path, budget, allow_truncated)
-    attributes = _run_attributes(spark, dump, size_input_gb, nb_workers, machine)
+    snapshot = dump_snapshot(spark, dump)
+    adjacency, extra = _dump_graph(spark, dump, snapshot, out_dir, adjacency_path, budget, allow_truncated)
+    attributes = _run_attributes(spark, snapshot, size_input_gb, nb_workers, machine)
     results = [
-        _rank_dump_graph(spark, graph_rows, out_dir, raw, iterations, time.time(), single_file, strategy, attributes)
+        _rank_dump_graph(spark, adjacency, extra, out_dir, raw, iterations, time.time(), single_file, strategy, attributes)
         for raw in (False, True)
     ]
     append_manifest(spark, [r.manifest_row for r in results], manifest_path)
@@ -252,32 +295,32 @@ def rank_dump_both_variants_job(
 
 
 def _dump_graph(
-    spark: SparkSession, dump: str | DataFrame, out_dir: str, adjacency_path: str | None, budget, allow_truncated: bool
-) -> tuple[DataFrame, DataFrame, DataFrame, dict]:
-    """Adjacency rows, edges and plain links of a dump, ingested or read from its adjacency file, and how they came about."""
-    named, note = adjacency_path is not None, _ingest_note(dump, budget)
-    adjacency_path = adjacency_path or f"{out_dir.rstrip('/')}/adjacency"
-    if exists(spark, adjacency_path):
-        _check_reusable(spark, adjacency_path, note, named)
-        adjacency = read_adjacency_file(spark, adjacency_path)
-        edges = graph.adjacency_to_edges(adjacency)
-        return adjacency, edges, edges, {"ingested": False}
-    adjacency, kept, summary = ingest_job(spark, dump, adjacency_path, budget, allow_truncated)
-    spark.createDataFrame([(note,)], "value string").coalesce(1).write.text(f"{adjacency_path.rstrip('/')}.source")
-    return adjacency, ingest.links_to_edges(kept), kept, {"ingested": True, "summary": summary.first().asDict()}
+    spark: SparkSession, dump: str | DataFrame, snapshot: dict, out_dir: str, adjacency_path: str | None, budget, allow_truncated: bool
+) -> tuple[DataFrame, dict]:
+    """Adjacency rows of a dump, read from its adjacency file, and how that came about."""
+    path = adjacency_path or f"{out_dir.rstrip('/')}/adjacency"
+    if exists(spark, path):
+        note = read_note(spark, path)
+        if note is None and adjacency_path:
+            return read_adjacency_file(spark, path), {"ingested": False}
+        if note == _ingest_note(snapshot, ingest.parse_budget(budget)):
+            return _read_ingested(spark, path), {"ingested": False}
+    adjacency, summary = ingest_job(spark, dump, path, budget, allow_truncated, snapshot)
+    return adjacency, {"ingested": True, "summary": summary}
 
 
 def _run_attributes(
-    spark: SparkSession, dump: str | DataFrame, size_input_gb: float | None, nb_workers: int | None, machine: str | None
+    spark: SparkSession, snapshot: dict, size_input_gb: float | None, nb_workers: int | None, machine: str | None
 ) -> tuple[float, int, str]:
-    size = _dump_gigabytes(spark, dump) if size_input_gb is None else size_input_gb
+    size = snapshot["bytes"] / 1e9 if size_input_gb is None else size_input_gb
     workers = nb_workers or int(spark.conf.get("spark.executor.instances", "1"))
     return size, workers, machine or platform.machine()
 
 
 def _rank_dump_graph(
     spark: SparkSession,
-    graph_rows: tuple[DataFrame, DataFrame, DataFrame, dict],
+    adjacency: DataFrame,
+    extra: dict,
     out_dir: str,
     raw: bool,
     iterations: int,
@@ -286,11 +329,10 @@ def _rank_dump_graph(
     strategy: str,
     attributes: tuple[float, int, str],
 ) -> RunResult:
-    adjacency, edges, links, extra = graph_rows
     if raw:
         ranks = ranking.rank_adjacency(adjacency, iterations, strategy=strategy)
     else:
-        ranks = ranking.rank_edges(edges, iterations, strategy=strategy, links=links)
+        ranks = ranking.rank_edges(graph.adjacency_to_edges(adjacency), iterations, strategy=strategy)
     result = _finish_run(spark, ranks, out_dir, "rdd" if raw else "df", iterations, start, single_file, *attributes)
     result.extra.update(extra)
     return result
@@ -312,7 +354,7 @@ def write_adjacency_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_dump_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the whole dump (no budget) into an adjacency file; return its rows."""
     out = new_work_dir(spark, "ingest")
-    adjacency, _, _ = ingest_job(spark, read_table(spark, tables_dir, "dump_lines"), f"{out}/adjacency")
+    adjacency, _ = ingest_job(spark, read_table(spark, tables_dir, "dump_lines"), f"{out}/adjacency")
     return adjacency
 
 

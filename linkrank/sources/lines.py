@@ -20,9 +20,15 @@ def read_text_lines(
     file_col: str = "file",
     allow_truncated: bool = False,
     full_path: bool = False,
+    numbered: bool = True,
 ) -> DataFrame:
     """Read text files as one row per line: ``file_col``, line_no (from 1), line.
 
+    Numbering reads every file twice, once to count the lines of each split. Where only
+    their order matters, ``numbered=False`` makes ``line_no`` a struct of the split's offset
+    and the line's place within it, which sorts alike and takes one pass.
+
+
     A file is named by its path below the folder ``path``, or below the part of a pattern
     without wildcards, so equal names in different folders stay apart. A single file gives
     its base name, and ``full_path`` whole paths.
@@ -40,7 +46,7 @@ def read_text_lines(
     if not full_path:
         below = rf"^.*?/\Q{_folder(path)}\E/+(.*)$"
         name = F.when(name.rlike(below), F.regexp_extract(name, below, 1)).otherwise(_base_name())
-    return number_lines(text, file_col, name)
+    return number_lines(text, file_col, name) if numbered else place_lines(text, file_col, name)
 
 
 def _folder(path: str) -> str:
@@ -87,9 +93,19 @@ def number_lines(text: DataFrame, file_col: str = "file", name: Column | None =
     )
 
 
-def read_triple_lines(spark: SparkSession, path: str, allow_truncated: bool = False) -> DataFrame:
+def place_lines(text: DataFrame, file_col: str, name: Column) -> DataFrame:
+    """Lines of a text scan with their places as ``line_no``: struct<split bigint, seq bigint>.
+
+    A split's lines are read in order by one task, whose row numbers rise along it.
+    """
+    place = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("seq"))
+    raw = text.select(F.col("_metadata.file_path").alias("_path"), place.alias("line_no"), F.make_valid_utf8("value").alias("line"))
+    return raw.select(name.alias(file_col), "line_no", "line")
+
+
+def read_triple_lines(spark: SparkSession, path: str, allow_truncated: bool = False, numbered: bool = True) -> DataFrame:
     """Scan a (possibly bz2-compressed) triple dump: dump_file, line_no, line."""
-    return read_text_lines(spark, path, "dump_file", allow_truncated)
+    return read_text_lines(spark, path, "dump_file", allow_truncated, numbered=numbered)
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:

@@ -65,8 +65,9 @@ def test_cut_adjacency_is_not_taken_for_the_whole_graph(spark, sf0001):
     outputs = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     cut = jobs.dump_to_rankings_job(spark, dump, outputs, iterations=1, budget=5000)
     assert all(cut.manifest_row[k] for k in ("size_input_Go", "nb_workers", "type_machine"))
-    with pytest.raises(ValueError, match="was made from"):
-        jobs.dump_to_rankings_job(spark, dump, outputs, iterations=1)
+    whole = jobs.dump_to_rankings_job(spark, dump, outputs, iterations=1)
+    assert whole.extra["ingested"] and whole.ranks.count() > cut.ranks.count()
+    assert jobs.dump_to_rankings_job(spark, dump, outputs, iterations=1, budget=5000).extra["ingested"]
     again = jobs.dump_to_rankings_job(spark, dump, outputs, iterations=1, budget=5000, raw=True)
     assert not again.extra["ingested"] and again.manifest_row["type_implemantation"] == "rdd"
     assert again.ranks.count() == cut.ranks.count()
