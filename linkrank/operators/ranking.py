@@ -12,7 +12,8 @@ Ranks are never normalised, rank held by pages without out-links is lost, repeat
 links and self-loops count, and a source on two rows sends its whole rank once per
 row. The round count is fixed; there is no convergence test.
 
-Execution. The edges are static, so they are prepared once and persisted; only the
+Execution. Whole rankings run on 64-bit page numbers and name the pages at the end
+(``numbering``). The edges are static, so they are prepared once and persisted; only the
 ranks move each round:
 
 * ``broadcast``: when V0 (which bounds every later round, since V(k+1) is a subset
@@ -44,6 +45,7 @@ from typing import Callable, Iterator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.operators.numbering import PageNumbers
 from linkrank.session import broadcast_limit_bytes, shared_dir, shuffle_partitions
 
 DAMPING = 0.85
@@ -74,12 +76,6 @@ def initial_ranks(vertices: DataFrame) -> DataFrame:
     return vertices.select("urlid", F.lit(1.0).alias("rank"))
 
 
-def join_edge_ranks(edges: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Attach each source's current rank to its edges; NULL sources never match."""
-    r = ranks.select(F.col("urlid").alias("_rid"), "rank")
-    return edges.join(r, edges["src"] == r["_rid"]).select("src", "dst", "out_degree", "rank")
-
-
 def contributions(ranked_edges: DataFrame) -> DataFrame:
     """Each edge's share of its source's rank: rank / out_degree."""
     return ranked_edges.select("dst", (F.col("rank") / F.col("out_degree")).alias("share"))
@@ -236,7 +232,9 @@ def _round(join: _RoundJoin, ranks: DataFrame, damping: float) -> DataFrame:
 
 
 def vertex_stats(v0: DataFrame) -> tuple[int, int]:
-    """Number of pages and total UTF-8 bytes of their IDs."""
+    """Number of pages and total bytes of their IDs, in UTF-8 or as numbers."""
+    if v0.schema["urlid"].dataType.typeName() == "long":
+        return v0.count(), 8 * v0.count()
     row = v0.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("urlid")).alias("c")).first()
     return int(row["n"]), int(row["c"] or 0)
 
@@ -311,16 +309,18 @@ def rank_edges(
     damping: float = DAMPING,
     strategy: str = "auto",
     checkpoint_every: int = 1,
-    links: DataFrame | None = None,
 ) -> DataFrame:
-    """Ranks after ``iterations`` rounds over an edge table (src, dst, out_degree).
-
-    ``links``, the same edges before their degrees were joined on, spares that join when
-    the pages are listed.
-    """
+    """Ranks after ``iterations`` rounds over an edge table (src, dst, out_degree)."""
     check_iterations(iterations)
-    pages = edge_vertices(edges if links is None else links)
-    return _last(iterate_ranks(_edge_units(edges), pages, iterations, damping, strategy, checkpoint_every))
+    edges = edges.select("src", "dst", "out_degree").persist()
+    try:
+        pages = PageNumbers(edge_vertices(edges))
+        numbered = edges.select(pages.of(F.col("src")).alias("src"), pages.of(F.col("dst")).alias("dst"), "out_degree")
+        start = pages.table.select(F.col("number").alias("urlid"))
+        ranks = _last(iterate_ranks(_edge_units(numbered), start, iterations, damping, strategy, checkpoint_every))
+    finally:
+        edges.unpersist()
+    return pages.named(ranks)
 
 
 def rank_adjacency(
@@ -336,18 +336,25 @@ def rank_adjacency(
     long lines are cut into chunks of at most ``ADJACENCY_CHUNK`` children first.
     """
     check_iterations(iterations)
-    units = _adjacency_units(adjacency)
-    return _last(iterate_ranks(units, adjacency_vertices(adjacency), iterations, damping, strategy, checkpoint_every))
+    rows = adjacency.select("urlid", "urlchildren").persist()
+    try:
+        pages = PageNumbers(adjacency_vertices(rows))
+        numbered = rows.select(pages.of(F.col("urlid")).alias("urlid"), F.transform("urlchildren", pages.of).alias("urlchildren"))
+        start = pages.table.select(F.col("number").alias("urlid"))
+        ranks = _last(iterate_ranks(_adjacency_units(numbered), start, iterations, damping, strategy, checkpoint_every))
+    finally:
+        rows.unpersist()
+    return pages.named(ranks)
 
 
-def edge_shares(edges: DataFrame, ranks: DataFrame, strategy: str = "auto") -> DataFrame:
-    """src, dst, share: what each edge passes on under the given ranks, stored once.
+def join_edge_ranks(edges: DataFrame, ranks: DataFrame, strategy: str = "auto") -> DataFrame:
+    """src, dst, out_degree, rank: each edge with its source's current rank, stored once.
 
-    Hot sources are spread as in the ranking rounds.
+    NULL sources never match. Hot sources are spread as in the ranking rounds.
     """
     join = _RoundJoin(_edge_units(edges), vertex_stats(ranks), strategy)
     try:
-        return join.join(ranks).select("src", "dst", (F.col("rank") / F.col("out_degree")).alias("share")).checkpoint()
+        return join.join(ranks).select("src", "dst", "out_degree", "rank").checkpoint()
     finally:
         join.release()
 

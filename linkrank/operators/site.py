@@ -21,7 +21,8 @@ def rank_sources(edges: DataFrame, iterations: int = ranking.ITERATIONS, damping
     source's part of everything that the page receives.
     """
     before = ranking.rank_edges(edges, iterations - 1, damping)
-    given = ranking.edge_shares(edges, before).groupBy("dst", "src").agg(F.sum("share").alias("share"))
+    shares = ranking.join_edge_ranks(edges, before).select("src", "dst", (F.col("rank") / F.col("out_degree")).alias("share"))
+    given = shares.groupBy("dst", "src").agg(F.sum("share").alias("share"))
     total = F.sum("share")
     return given.groupBy(F.col("dst").alias("urlid")).agg(
         (F.lit(ranking.teleport(damping)) + F.lit(damping) * total).alias("rank"),
