@@ -347,6 +347,54 @@ def rank_adjacency(
     return pages.named(ranks)
 
 
+def settled_ranks(
+    links: DataFrame, damping: float = DAMPING, tolerance: float = 1e-5, strategy: str = "auto", max_rounds: int = 400
+) -> DataFrame:
+    """urlid, rank: the share of its visits that an endless random reader pays each page.
+
+    The reader follows a random link of the page, or jumps to a random page with
+    probability 1 - ``damping`` and where there are no links. So every page keeps a rank
+    and all ranks sum to 1. Repeated links and self-loops count.
+
+    Rounds go on until none moves a rank by more than a fiftieth of ``tolerance``, relative
+    to the rank. What all later rounds together could still add stays below ``tolerance``
+    then, since a reader makes 1 / (1 - damping) steps between two jumps on average. An
+    error is raised if that takes more than ``max_rounds``.
+    """
+    links = links.select("src", "dst").persist()
+    try:
+        pages = PageNumbers(edge_vertices(links))
+        numbered = links.select(pages.of(F.col("src")).alias("src"), pages.of(F.col("dst")).alias("dst"))
+        degree = numbered.groupBy("src").agg(F.count("*").alias("links"))
+        merged = numbered.groupBy("src", "dst").agg(F.count("*").alias("n")).join(degree, "src")
+        edges = merged.select("src", "dst", (F.col("links") / F.col("n")).alias("out_degree"))
+        page = F.col("number")
+        # a link of no weight to itself keeps a page that nothing links to in every round
+        unlinked = pages.table.join(merged.select(F.col("dst").alias("number")).distinct(), "number", "left_anti")
+        edges = edges.unionByName(unlinked.select(page.alias("src"), page.alias("dst"), F.lit(float("inf")).alias("out_degree")))
+        count = pages.table.count()
+        ranks = pages.table.select(page.alias("urlid"), F.lit(1.0 / max(count, 1)).alias("rank"))
+        join = _RoundJoin(_edge_units(edges), (count, 8 * count), strategy)
+    finally:
+        links.unpersist()
+    try:
+        for k in range(1, max_rounds + 1 if count else 1):
+            sums = sum_contributions(join.units.fanout(join.join(ranks))).checkpoint()
+            kept = sums.agg(F.sum("total")).first()[0]  # what is missing to 1 lay on pages without links
+            jumps = (1 - damping + damping * (1 - kept)) / count
+            previous, ranks = ranks, sums.select(F.col("dst").alias("urlid"), (F.lit(jumps) + damping * F.col("total")).alias("rank"))
+            if k % 4 == 0:
+                moved = ranks.join(previous.withColumnRenamed("rank", "before"), "urlid").agg(F.max(F.abs(F.col("before") / F.col("rank") - 1)))
+                if moved.first()[0] <= tolerance / 50:
+                    break
+        else:
+            if count:
+                raise RuntimeError(f"ranks did not settle in {max_rounds} rounds")
+    finally:
+        join.release()
+    return pages.named(ranks)
+
+
 def join_edge_ranks(edges: DataFrame, ranks: DataFrame, strategy: str = "auto") -> DataFrame:
     """src, dst, out_degree, rank: each edge with its source's current rank, stored once.
 

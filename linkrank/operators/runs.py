@@ -144,6 +144,49 @@ def manifest_quarantine(man: DataFrame) -> DataFrame:
     return m.select("manifest_line", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def _run_of(name: Column, pattern: str) -> list[Column]:
+    """Variant and tag of the run that an artefact's name belongs to, or NULLs."""
+    parts = [F.regexp_extract(name, pattern, k) for k in (1, 2)]
+    return [F.when(part != "", part).alias(c) for part, c in zip(parts, ("variant", "tag"))]
+
+
+RANK_NAME, TIME_NAME = r"(?s)^ranks-(df|rdd)-(.+)$", r"(?s)^time-(df|rdd)-(.+)\.csv$"
+
+
+def lines_without_run(man: DataFrame) -> DataFrame:
+    """Manifest lines whose rank output is no name that a ranking run gives."""
+    return manifest(man).where(F.coalesce(~strip_one_slash("rank_output").rlike(RANK_NAME), F.lit(True)))
+
+
+def repaired_manifest(man: DataFrame, arts: DataFrame) -> DataFrame:
+    """One row per run that has a manifest line or both of its artefacts, gaps filled.
+
+    Each value is the first that the run's lines hold. Where they hold none, the timing
+    artefact is named after the run, and size, workers and machine come from the run of the
+    other variant with the same tag, as both ran on one input and cluster. ``listed`` says
+    whether the run had a line. ``first_line`` is that line, for the manifest's order.
+    """
+    attributes = ["size_input_Go", "nb_workers", "type_machine"]
+    lines = manifest(man).select("*", *_run_of(strip_one_slash("rank_output"), RANK_NAME)).where("tag is not null")
+    first = lambda c: F.min_by(c, F.when(F.col(c).isNotNull(), F.col("manifest_line"))).alias(c)
+    logged = lines.groupBy("variant", "tag").agg(F.min("manifest_line").alias("first_line"), *map(first, ["time_output", *attributes]))
+    times = arts.select(*_run_of(F.col("name"), TIME_NAME)).where("tag is not null")
+    finished = arts.select(*_run_of(F.col("name"), RANK_NAME)).where("tag is not null").join(times, ["variant", "tag"], "left_semi")
+    runs = logged.join(finished, ["variant", "tag"], "full_outer")
+    twin = logged.select(
+        F.when(F.col("variant") == "df", "rdd").otherwise("df").alias("variant"), "tag", *[F.col(c).alias(f"_{c}") for c in attributes]
+    )
+    named = F.concat(F.lit("time-"), "variant", F.lit("-"), "tag", F.lit(".csv"))
+    return runs.join(twin, ["variant", "tag"], "left").select(
+        F.concat(F.lit("ranks-"), "variant", F.lit("-"), "tag", F.lit("/")).alias("rank_output"),
+        F.col("variant").alias("type_implemantation"),
+        F.coalesce("time_output", named).alias("time_output"),
+        *[F.coalesce(c, f"_{c}").alias(c) for c in attributes],
+        F.col("first_line").isNotNull().alias("listed"),
+        "first_line",
+    )
+
+
 # --- joins and top pages ------------------------------------------------------------
 
 

@@ -467,6 +467,7 @@ RANK_ADJACENCY_FILE_SQL = _gq.RANK_TEN_ROUNDS_SQL
 RANK_ADJACENCY_FILE_RAW_SQL = _ranks_over(_RAW_EDGES_SQL)
 WRITE_RANKS_SQL = _gq.SORT_RANKS_SQL
 INGEST_QUARANTINE_SQL = _iq.INGEST_QUARANTINE_SQL
+REPAIR_MANIFEST_SQL = _rq.REPAIR_MANIFEST_SQL
 MANIFEST_QUARANTINE_SQL = _rq.MANIFEST_QUARANTINE_SQL
 RUN_HISTORY_REPORT_SQL = _rq.RUN_HISTORY_REPORT_SQL
 RUNTIME_CHART_DATA_SQL = _rq.RUNTIME_CHART_DATA_SQL
@@ -501,6 +502,21 @@ def manifest_quarantine_job(manifest: DataFrame, path: str) -> DataFrame:
     return write_table(R.manifest_quarantine(manifest), path)
 
 
+def repair_manifest_job(manifest: DataFrame, listing: DataFrame, outputs_root: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write a manifest with every finished run and its gaps filled, as CSV like the old one.
+
+    Runs keep their order; those without a line come last. The new manifest goes to
+    ``<path>/manifest``, and old lines that name no run to the table ``<path>/set_aside``.
+    Returns the repaired rows and those set aside.
+    """
+    from linkrank.operators import runs as R
+
+    repaired = R.repaired_manifest(manifest, R.artefacts(listing, outputs_root)).checkpoint()
+    ordered = repaired.orderBy(F.asc_nulls_last("first_line"), "rank_output").select(*R.MANIFEST_COLUMNS[1:])
+    ordered.write.option("header", "true").option("escape", '"').csv(f"{path.rstrip('/')}/manifest")
+    return repaired.drop("first_line"), write_table(R.lines_without_run(manifest), f"{path.rstrip('/')}/set_aside")
+
+
 def run_report_job(
     manifest: DataFrame,
     listing: DataFrame,
@@ -554,6 +570,13 @@ def manifest_quarantine_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return manifest_quarantine_job(read_table(spark, tables_dir, "run_manifest"), new_work_dir(spark, "manifest-quarantine"))
 
 
+def repair_manifest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linkrank.plans.run_queries import OUTPUTS_ROOT
+
+    log = [read_table(spark, tables_dir, name) for name in ("run_manifest", "output_listing")]
+    return repair_manifest_job(*log, OUTPUTS_ROOT, new_work_dir(spark, "manifest"))[0]
+
+
 def run_history_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     from linkrank.plans.run_queries import OUTPUTS_ROOT
 

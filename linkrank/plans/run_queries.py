@@ -384,3 +384,27 @@ SELECT r.manifest_line, r.type_implemantation, r.nb_workers, r.size_input_Go, r.
 FROM r JOIN d m ON {_SAME_CONFIG}
 WHERE m.runs >= 3 AND m.mad > 0 AND abs(r.time - m.median_time) > {3.0 * 1.4826} * m.mad
 """
+
+REPAIR_MANIFEST_SQL = r"""
+WITH m AS (
+  SELECT *, regexp_extract(regexp_replace(rank_output, '/$', ''), '^ranks-(df|rdd)-(.+)$', 1, 's') AS v,
+    regexp_extract(regexp_replace(rank_output, '/$', ''), '^ranks-(df|rdd)-(.+)$', 2, 's') AS s FROM run_manifest
+), l AS (
+  SELECT v, s, arg_min(time_output, manifest_line) FILTER (time_output IS NOT NULL) AS t,
+    arg_min(size_input_Go, manifest_line) FILTER (size_input_Go IS NOT NULL) AS size,
+    arg_min(nb_workers, manifest_line) FILTER (nb_workers IS NOT NULL) AS workers,
+    arg_min(type_machine, manifest_line) FILTER (type_machine IS NOT NULL) AS machine
+  FROM m WHERE s <> '' GROUP BY v, s
+), a AS (
+  SELECT DISTINCT split_part(substr(path, length('/data/ranking/outputs/links/') + 1), '/', 1) AS name
+  FROM output_listing WHERE starts_with(path, '/data/ranking/outputs/links/')
+), r AS (
+  SELECT v, s FROM l UNION
+  SELECT regexp_extract(name, '^ranks-(df|rdd)-(.+)$', 1, 's'), regexp_extract(name, '^ranks-(df|rdd)-(.+)$', 2, 's')
+  FROM a WHERE regexp_matches(name, '^ranks-(df|rdd)-.+$', 's') AND 'time-' || substr(name, 7) || '.csv' IN (SELECT name FROM a)
+)
+SELECT 'ranks-' || r.v || '-' || r.s || '/' AS rank_output, r.v AS type_implemantation,
+  coalesce(l.t, 'time-' || r.v || '-' || r.s || '.csv') AS time_output, coalesce(l.size, o.size) AS size_input_Go,
+  coalesce(l.workers, o.workers) AS nb_workers, coalesce(l.machine, o.machine) AS type_machine, l.s IS NOT NULL AS listed
+FROM r LEFT JOIN l ON l.v = r.v AND l.s = r.s LEFT JOIN l o ON o.v <> r.v AND o.s = r.s
+"""

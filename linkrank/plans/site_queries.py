@@ -23,6 +23,11 @@ def rank_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return site.rank_sources(_edges(spark, tables_dir))
 
 
+def settled_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank every page of the dump by how often an endless random reader visits it."""
+    return ranking.settled_ranks(ingest.dump_links(valid_lines(read_table(spark, tables_dir, "dump_lines"))))
+
+
 def clicks_to_centre(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks from every page to the page with the highest rank."""
     edges = _edges(spark, tables_dir).where("src is not null")

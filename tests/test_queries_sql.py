@@ -23,6 +23,7 @@ for query in ("write_adjacency", "ingest_dump", "dump_to_rankings", "rank_dump_p
 CASES.append((graph_queries, "rank_by_adjacency_rows", "RANK_TEN_ROUNDS_SQL"))
 CASES.append((jobs, "ingest_quarantine_query", "INGEST_QUARANTINE_SQL"))
 CASES.append((jobs, "manifest_quarantine_query", "MANIFEST_QUARANTINE_SQL"))
+CASES.append((jobs, "repair_manifest_query", "REPAIR_MANIFEST_SQL"))
 CASES.append((jobs, "run_history_report_query", "RUN_HISTORY_REPORT_SQL"))
 CASES.append((jobs, "runtime_chart_data_query", "RUNTIME_CHART_DATA_SQL"))
 
@@ -33,7 +34,7 @@ ODD = {
     "links_to_adjacency", "complete_runs", "missing_artefacts", "orphan_artefacts", "manifest_quarantine",
     "run_history_report", "time_by_workers", "rank_spread_by_config", "rank_output_order_check",
     "rank_changes_between_snapshots", "rank_stability_across_iterations", "refresh_adjacency_query",
-    "rank_dump_both_variants_query",
+    "rank_dump_both_variants_query", "repair_manifest_query",
 }
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections import defaultdict, deque
+from random import Random
 
+import numpy as np
 import pytest
 
-from linkrank.operators import graph, site
+from linkrank.operators import graph, ranking, site
 from linkrank.plans import graph_queries, site_queries
 from tests.conftest import adjacency_df
 
@@ -71,3 +73,32 @@ def test_changes_include_new_and_gone_pages(spark):
     new = spark.createDataFrame([("a", 1.0), ("c", 3.0)], "urlid string, rank double")
     got = {tuple(r) for r in site.rank_changes(old, new).collect()}
     assert got == {("a", 2.0, 1.0, 0.5), ("b", 1.0, None, None), ("c", None, 3.0, None)}
+
+
+def settled_by_brute_force(links, damping=0.85):
+    """Solve the equations of all ranks at once."""
+    pages = sorted({p for link in links for p in link})
+    place, n = {p: i for i, p in enumerate(pages)}, len(pages)
+    moves = np.zeros((n, n))
+    for src, dst in links:
+        moves[place[dst], place[src]] += 1
+    out = moves.sum(axis=0)
+    moves = np.where(out > 0, moves / np.where(out > 0, out, 1), 1 / n)
+    return dict(zip(pages, np.linalg.solve(np.eye(n) - damping * moves, np.full(n, (1 - damping) / n))))
+
+
+@pytest.mark.parametrize("strategy", ["broadcast", "partitioned"])
+def test_settled_ranks_solve_their_equations(spark, strategy):
+    draw = Random(5)
+    # a cycle that readers seldom leave, a chain to a dead end, a hub and an empty ID
+    links = [("x", "y"), ("y", "x"), ("", "a"), ("a", "b"), ("b", "c"), ("c", "c"), ("c", "end")]
+    links += [(f"p{draw.randrange(40)}", f"p{draw.randrange(60)}") for _ in range(150)] + [(f"p{i}", "hub") for i in range(40)] * 2
+    links += [("p3", "x"), ("hub", "p1"), ("", "a")]
+    frame = spark.createDataFrame(links, "src string, dst string")
+    got = {r["urlid"]: r["rank"] for r in ranking.settled_ranks(frame, strategy=strategy).collect()}
+    assert got == pytest.approx(settled_by_brute_force(links), rel=1e-5)
+    assert sum(got.values()) == pytest.approx(1)
+
+
+def test_settled_ranks_of_no_links(spark):
+    assert ranking.settled_ranks(spark.createDataFrame([], "src string, dst string")).isEmpty()
