@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import split_on_spaces
-from linkrank.operators.ordered import DEFAULT_BLOCK_LINES, segments_and_sizes, up_to_budget
+from linkrank.operators.ordered import DEFAULT_BLOCK_LINES, segments_and_sizes, total_size, up_to_budget
 
 # Reasons a dump line is set aside, checked in this order.
 COMMENT, INCOMPLETE, SHORT = "comment", "incomplete", "short"
@@ -109,6 +109,12 @@ def ingest_summary(sized: DataFrame, budget: int | None) -> DataFrame:
     )
 
 
+def whole_summary(links: DataFrame) -> DataFrame:
+    """The ingest summary of all links, with no budget, without sizing each link."""
+    size = F.col("size")
+    return total_size(links).select(size.alias("chars"), (size / F.lit(1_000_000.0)).alias("mb"), F.lit(False).alias("truncated"))
+
+
 def parse_budget(value) -> int | None:
     """A budget in characters; a missing or non-numeric value means no limit."""
     if value is None:

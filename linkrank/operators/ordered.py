@@ -63,21 +63,10 @@ def up_to_budget(
     return links.where((F.col(file_col) < end[file_col]) | ((F.col(file_col) == end[file_col]) & (F.col(pos_col) <= last)))
 
 
-def segments_and_sizes(
-    links: DataFrame,
-    file_col: str = "dump_file",
-    pos_col: str = "line_no",
-    src_col: str = "src",
-    dst_col: str = "dst",
-    block_lines: int = DEFAULT_BLOCK_LINES,
-) -> DataFrame:
-    """Mark subject stretches and the running ingest size of an ordered link stream.
-
-    Adds ``is_start`` (the link's subject differs from the previous link's, or it is
-    the first link), ``segment`` (the stretch number from 1), ``cost`` (length of the
-    target, plus the subject's length at a stretch start) and ``running_size`` (the
-    sum of costs up to and including the link). Order is file name, then position.
-    """
+def _within_blocks(
+    links: DataFrame, file_col: str, pos_col: str, src_col: str, dst_col: str, block_lines: int
+) -> tuple[DataFrame, DataFrame]:
+    """Links with stretches and sizes counted within their block, and the totals of each block."""
     w = Window.partitionBy(file_col, "_blk").orderBy(pos_col)
     w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = (
@@ -118,6 +107,39 @@ def segments_and_sizes(
         .withColumn("_starts_tot", F.col("_starts") + F.col("_start_add"))
         .withColumn("_cost_tot", F.col("_cost") + F.col("_cost_add"))
     )
+    return local, blocks
+
+
+def total_size(
+    links: DataFrame,
+    file_col: str = "dump_file",
+    pos_col: str = "line_no",
+    src_col: str = "src",
+    dst_col: str = "dst",
+    block_lines: int = DEFAULT_BLOCK_LINES,
+) -> DataFrame:
+    """One row, ``size``: the ingest size of a whole link stream, from its blocks' totals alone."""
+    _, blocks = _within_blocks(links, file_col, pos_col, src_col, dst_col, block_lines)
+    return blocks.agg(F.coalesce(F.sum("_cost_tot"), F.lit(0)).cast("bigint").alias("size"))
+
+
+def segments_and_sizes(
+    links: DataFrame,
+    file_col: str = "dump_file",
+    pos_col: str = "line_no",
+    src_col: str = "src",
+    dst_col: str = "dst",
+    block_lines: int = DEFAULT_BLOCK_LINES,
+) -> DataFrame:
+    """Mark subject stretches and the running ingest size of an ordered link stream.
+
+    Adds ``is_start`` (the link's subject differs from the previous link's, or it is
+    the first link), ``segment`` (the stretch number from 1), ``cost`` (length of the
+    target, plus the subject's length at a stretch start) and ``running_size`` (the
+    sum of costs up to and including the link). Order is file name, then position.
+    """
+    local, blocks = _within_blocks(links, file_col, pos_col, src_col, dst_col, block_lines)
+    wb = Window.partitionBy(file_col).orderBy("_blk")
     # Prefix sums: across files (one row per file), then across blocks in a file.
     file_tot = blocks.groupBy(file_col).agg(
         F.sum("_starts_tot").alias("_f_starts"), F.sum("_cost_tot").alias("_f_cost")

@@ -174,17 +174,17 @@ def ingest_job(
     if read_note(spark, adjacency_path) is None and data_files(spark, adjacency_path):
         raise ValueError(f"{adjacency_path} holds data that no ingest wrote; choose another path")
     lines = read_triple_lines(spark, dump, allow_truncated, numbered=False) if isinstance(dump, str) else valid_lines(dump)
-    sized = ingest.sized_links(ingest.dump_links(lines), budget=limit).persist()
-    try:
+    kept = links = ingest.dump_links(lines)
+    if limit is not None:
+        sized = ingest.sized_links(links, budget=limit).checkpoint()  # a few blocks at most
+        kept = ingest.take_by_size(sized, limit)
 
-        def write(folder: str) -> None:
-            write_adjacency(ingest.links_to_adjacency(ingest.take_by_size(sized, limit)), folder)
-            write_note(spark, folder, note)
+    def write(folder: str) -> None:
+        write_adjacency(ingest.links_to_adjacency(kept), folder)
+        write_note(spark, folder, note)
 
-        replace_folder(spark, adjacency_path, write)
-        summary = ingest.ingest_summary(sized, limit).first().asDict()
-    finally:
-        sized.unpersist()
+    replace_folder(spark, adjacency_path, write)
+    summary = (ingest.whole_summary(links) if limit is None else ingest.ingest_summary(sized, limit)).first().asDict()
     return _read_ingested(spark, adjacency_path), summary
 
 

@@ -102,6 +102,7 @@ def test_only_blocks_before_the_budget_are_kept(spark, budget):
     kept = [sorted(map(tuple, ingest.take_by_size(sized, budget).collect())) for sized in (pruned, whole)]
     assert kept[0] == kept[1]
     assert ingest.ingest_summary(pruned, budget).first() == ingest.ingest_summary(whole, budget).first()
+    assert ingest.whole_summary(links).first() == ingest.ingest_summary(whole, None).first()
 
 
 def test_budget_reaches_the_table_scan(spark, sf001):
