@@ -30,6 +30,12 @@ NOTICES = {
             "source and binary forms",
         ),
         ("use of this source code is governed by a bsd style license", "governed by a bsd style license"),
+        (
+            "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
+            "redistributions of source code must retain",
+        ),
+        ("bsd 2 clause license", "bsd 2 clause license"),
+        ("bsd 3 clause license", "bsd 3 clause license"),
     ],
     "bsl-1.0": [("distributed under the boost software license version 1 0", "boost software license version 1 0")],
     "cc0-1.0": [("has waived all copyright and related or neighboring rights to", "waived all copyright and related")],
@@ -48,7 +54,7 @@ NOTICES = {
             "with or without fee",
         ),
     ],
-    "mit": [("released under the mit license", "mit license")],
+    "mit": [("mit license", "mit license")],
     "mit-text": [
         (
             "permission is hereby granted free of charge to any person obtaining a copy of this software",
@@ -102,6 +108,17 @@ for _label, _name, _version in [
         (f"under the terms of the {_name} version {_version} as published by the free software foundation", f"{_name} version {_version}"),
     ]
 
+#: Older Creative Commons licences are named in full.
+for _label, _terms in {"cc-by-3.0": "attribution", "cc-by-sa-3.0": "attribution sharealike", "cc-by-nc-sa-3.0": "attribution noncommercial sharealike"}.items():
+    NOTICES[_label] = [(f"creative commons {_terms} 3 0 unported", f"{_terms} 3 0 unported")]
+
+#: Source files may name their licence by a short identifier, which is mostly the label itself.
+IDENTIFIERS = {label: [label] for label in NOTICES if label != "mit-text"} | {"bsd": ["bsd-2-clause", "bsd-3-clause"]}
+for _label, _names in IDENTIFIERS.items():
+    for _name in _names:
+        _words = "license identifier " + _name.replace("-", " ").replace(".", " ")
+        NOTICES[_label].append((f"spdx {_words}", _words))
+
 #: Everything that separates words: ASCII other than digits and lower-case letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
