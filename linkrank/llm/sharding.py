@@ -8,6 +8,7 @@ the shards end up near equal while most rows stay put when the shard count chang
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,18 @@ def _ring(spark: SparkSession, shards: int, points: int) -> list[tuple[int, int]
     return sorted((r["cell"], r["shard"]) for r in rows.collect())
 
 
+def _clockwise(ring: list[tuple[int, int]], cell: int, shards: int) -> Iterator[int]:
+    """All shards in the order in which their points follow a place."""
+    at, seen = bisect_left(ring, (cell, -1)), set()
+    for k in range(len(ring)):
+        shard = ring[(at + k) % len(ring)][1]
+        if shard not in seen:
+            yield shard
+            seen.add(shard)
+            if len(seen) == shards:
+                return
+
+
 def place_cells(loads: list[tuple[int, int]], ring: list[tuple[int, int]], shards: int, load_factor: float) -> dict[int, int]:
     """Shard of every place, given (place, bytes) loads: the first clockwise with room.
 
@@ -35,9 +48,7 @@ def place_cells(loads: list[tuple[int, int]], ring: list[tuple[int, int]], shard
     room = [load_factor * sum(size for _, size in loads) / shards] * shards
     placed = {}
     for cell, size in sorted(loads, key=lambda x: (-x[1], x[0])):
-        at = bisect_left(ring, (cell, -1))
-        clockwise = dict.fromkeys(ring[(at + k) % len(ring)][1] for k in range(min(len(ring), 4 * shards)))
-        shard = next((s for s in clockwise if room[s] >= size), None)
+        shard = next((s for s in _clockwise(ring, cell, shards) if room[s] >= size), None)
         placed[cell] = shard = max(range(shards), key=lambda s: (room[s], -s)) if shard is None else shard
         room[shard] -= size
     return placed
