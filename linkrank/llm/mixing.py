@@ -48,12 +48,13 @@ def _rate(size: Column, tilt: Column, most: int) -> Column:
     return F.when(tilt * size >= math.log(most), F.lit(float(most))).otherwise(F.exp(tilt * size))
 
 
-def balance(sizes: DataFrame, targets: DataFrame, most: int, tolerance: float = 1e-4, max_steps: int = 60) -> DataFrame:
+def balance(sizes: DataFrame, targets: DataFrame, most: int, tolerance: float = 1e-4, max_steps: int = 200) -> DataFrame:
     """Add each source's ``tilt``: the rates' tokens then meet its target.
 
     ``sizes`` has one row per source and document size, with ``n`` documents. Each step
     sums tokens and their slope per source, in parallel over sizes. A Newton step that
-    leaves the bracket known to hold the root is replaced by the bracket's middle.
+    leaves the bracket known to hold the root is replaced by the bracket's middle. An error
+    is raised if a source is still off its target after ``max_steps``.
     """
     by = ["source", "known"]
     state = targets.withColumns({"tilt": F.lit(0.0), "low": F.lit(-60.0), "high": F.lit(math.log(most)), "gap": F.lit(1.0)})
@@ -75,6 +76,8 @@ def balance(sizes: DataFrame, targets: DataFrame, most: int, tolerance: float =
         state = stored(sums.select(*by, "target", "source_size", tilt.alias("tilt"), "low", "high", gap.alias("gap")))
         if (state.agg(F.max("gap")).first()[0] or 0.0) < tolerance:
             break
+    else:
+        raise RuntimeError(f"sources did not meet their targets in {max_steps} steps")
     return state.select(*by, "source_size", "target", "tilt")
 
 
