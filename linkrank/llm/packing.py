@@ -142,12 +142,14 @@ class OpenBins:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", length: int = 2048,
-                   end_id: int = 0, open_bins: int = 2048, pieces_per_task: int = 8192) -> DataFrame:
+                   end_id: int = 0, open_bins: int = 64, pieces_per_task: int = 32768) -> DataFrame:
     """Sequence and offset of every piece of every row.
 
     Returns ``key``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id`` and
     ``offset``. Only rows longer than a sequence are cut. Tasks pack about
-    ``pieces_per_task`` pieces each, whatever the size of the corpus.
+    ``pieces_per_task`` pieces each, whatever the size of the corpus, in an order shuffled by
+    a checksum of their tokens. At most ``open_bins`` sequences are open in a task; the
+    fullest closes when another is needed.
 
     A NULL or blank text is its closing token alone. Repeated rows are packed one by one.
     An empty table gives no rows.
@@ -158,7 +160,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
     dealt = pieces.withColumn("task", F.pmod(order, F.lit(tasks)).cast("int"))
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("length", "descending"), ("ids_crc32", "ascending"), ("piece", "ascending"), (key, "ascending")])
+        table = table.sort_by([("ids_crc32", "ascending"), ("length", "ascending"), ("piece", "ascending"), (key, "ascending")])
         bins = OpenBins(length, open_bins)
         placed = np.array([bins.place(n) for n in table["length"].to_pylist()], np.int64).reshape(-1, 2)
         first = table["task"][0].as_py() << 32
