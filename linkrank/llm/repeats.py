@@ -358,19 +358,27 @@ def _compressed(parts: int):
     return run
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 20, crowd: int = 1 << 16) -> DataFrame:
+def part_count(docs: DataFrame, text: str, part_bytes: int) -> int:
+    """Groups of about ``part_bytes`` of text each, and enough of them to keep all tasks busy."""
+    size = docs.agg(F.sum(F.octet_length(f"`{text}`"))).first()[0] or 0
+    return max(2 * shuffle_partitions(docs.sparkSession), -(-size // part_bytes))
+
+
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 20, crowd: int = 1 << 16,
+                   part_bytes: int = 1 << 27) -> DataFrame:
     """Cut every run of ``width`` words that also starts earlier; one output row per input row.
 
     Earlier means under a smaller key, or further up in the same text. All runs are judged
     on the input, not on what is left. Returns ``document`` (the other input columns as a
     struct), the shortened ``text`` with its spacing, ``n_words`` and ``n_removed``.
     ``width`` is 8 or more. Suffixes whose landmark occurs more than ``crowd`` times are split
-    by their whole first run, which bounds the groups and changes no result.
+    by their whole first run, which bounds the groups and changes no result. Texts and
+    suffixes are worked on in groups that each stand for about ``part_bytes`` of the input.
 
     NULL texts stay NULL and have no words. NULL keys sort last, as one key. Rows repeated
     with key and text are one document; different texts under one key are ordered by text.
     """
-    parts = 2 * shuffle_partitions(docs.sparkSession)
+    parts = part_count(docs, text, part_bytes)
     others = [F.col(f"`{c}`") for c in docs.columns if c != text] or [F.lit(None).cast("int").alias("none")]
     rows = docs.select(F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(NO_ID)).alias("id"), F.struct(*others).alias("row"), F.col(f"`{text}`").alias("text"))
     row_type = rows.schema["row"].dataType.simpleString()

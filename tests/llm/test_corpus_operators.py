@@ -9,16 +9,17 @@ import re
 import time
 import zlib
 from collections import Counter, defaultdict
+from random import Random
 
 import pytest
 
 from linkrank.llm.components import connected_components
 from linkrank.llm.licences import scan_licences
 from linkrank.llm.mixing import mix_sources, mixed_documents
-from linkrank.llm.packing import WordTokenizer, pack_documents, word_tokenizer_path
+from linkrank.llm.packing import OpenBins, WordTokenizer, pack_documents, word_tokenizer_path
 from linkrank.llm.quality_rules import clean_documents, judge_documents
-from linkrank.llm.repeats import remove_repeats, without_repeats
-from linkrank.llm.sharding import assign_shards
+from linkrank.llm.repeats import part_count, remove_repeats, without_repeats
+from linkrank.llm.sharding import assign_shards, place_cells
 from linkrank.llm.simhash import covering_masks, fingerprint, near_duplicate_groups, near_links, without_near_duplicates
 from linkrank.llm.site_quality import judge_by_site
 from linkrank.llm.vector_search import top_k
@@ -115,6 +116,21 @@ def test_licence_phrases_and_notices(docs, rows):
     assert all(got[k].n_words == len(re.findall(separate, t or "")) for k, t, *_ in rows)
 
 
+def test_short_and_full_licence_texts_get_labels(spark):
+    notices = {
+        "SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+        "// SPDX-License-Identifier: GPL-2.0-only": "gpl-2.0",
+        "The MIT License (MIT)": "mit",
+        "MIT License": "mit",
+        "BSD 3-Clause License": "bsd",
+        "1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following disclaimer.": "bsd",
+        "Creative Commons Attribution-ShareAlike 3.0 Unported": "cc-by-sa-3.0",
+        "We came mit a license to paint.": "",
+    }
+    docs = spark.createDataFrame([(i, t, "", "", 1) for i, t in enumerate(notices)], SCHEMA)
+    assert {r.document.doc_id: r.labels for r in scan_licences(docs).collect()} == dict(enumerate(notices.values()))
+
+
 GNU_HEADER = """
  * This program is free software{0} you can redistribute it and/or modify
  * it under the terms of the GNU {1}General Public License as published by
@@ -158,6 +174,19 @@ def test_shards_are_even_and_slots_gapless(spark):
     assert len(sizes) == 7 and max(sizes.values()) < 1.02 * min(sizes.values())
 
 
+def test_full_shards_pass_on_clockwise_to_the_first_with_room():
+    draw = Random(3)
+    ring = sorted((draw.randrange(1000), shard) for shard in range(6) for _ in range(20))
+    loads = [(cell, draw.randrange(1, 90)) for cell in range(0, 1000, 3)]
+    room = dict.fromkeys(range(6), 1.02 * sum(size for _, size in loads) / 6)
+    placed = place_cells(loads, ring, 6, 1.02)
+    for cell, size in sorted(loads, key=lambda x: (-x[1], x[0])):
+        after = [s for place, s in ring if place >= cell] + [s for place, s in ring if place < cell]
+        expected = next((s for s in after if room[s] >= size), None)
+        assert placed[cell] == (max(room, key=lambda s: (room[s], -s)) if expected is None else expected)
+        room[placed[cell]] -= size
+
+
 def test_few_rows_move_when_a_shard_is_added(spark):
     docs = spark.createDataFrame([(i, "text") for i in range(4000)], "doc_id long, text string")
     before, after = ({r.doc_id: r.shard for r in assign_shards(docs, shards=n, load_factor=1.2).collect()} for n in (8, 9))
@@ -236,6 +265,13 @@ def test_repeats_match_brute_force(docs, rows, width, crowd):
             assert (r.document.n_words is None or r.document.n_words == 7) and expected[r.document.doc_id] == (r.n_words, r.n_removed, _words(r.text))
 
 
+def test_groups_of_repeats_follow_the_size_of_the_input(docs):
+    text = docs.select("text")
+    assert part_count(text, "text", 1000) > part_count(text.limit(5), "text", 1000)
+    results = [sorted(map(str, remove_repeats(docs, part_bytes=size).collect())) for size in (1000, 1 << 27)]
+    assert results[0] == results[1]
+
+
 def test_packing_places_every_token_once(docs, rows):
     from tokenizers import Tokenizer
 
@@ -253,6 +289,12 @@ def test_packing_places_every_token_once(docs, rows):
         assert [o for o, _ in sorted(places)] == ends[:-1] and ends[-1] <= 256
 
 
+def test_fullest_sequence_closes_when_too_many_are_open():
+    bins = OpenBins(10, 2)
+    assert [bins.place(n) for n in (6, 7, 9, 4, 1)] == [(0, 0), (1, 0), (2, 0), (0, 6), (2, 9)]
+    assert bins.open == 0 and bins.made == 3
+
+
 def test_words_get_the_ids_of_the_plain_tokenizer():
     from tokenizers import Tokenizer
 
