@@ -126,8 +126,7 @@ def parse_budget(value) -> int | None:
 def links_to_adjacency(links: DataFrame) -> DataFrame:
     """urlid, urlchildren: one row per distinct subject, children in dump order, repeats kept.
 
-    The collection is partially aggregated per map task before the shuffle. The
-    ranking jobs never need these arrays; only the adjacency file format does.
+    The collection is partially aggregated per map task before the shuffle.
     """
     entries = F.sort_array(F.collect_list(F.struct("dump_file", "line_no", "dst")))
     return links.groupBy(F.col("src").alias("urlid")).agg(F.transform(entries, lambda e: e["dst"]).alias("urlchildren"))
