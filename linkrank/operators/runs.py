@@ -399,50 +399,36 @@ def runtime_scaling_fit(comparable: DataFrame) -> DataFrame:
     )
 
 
-def time_interval_by_workers(comparable: DataFrame, resamples: int = 1000, seed: int = 0) -> DataFrame:
+def time_interval_by_workers(comparable: DataFrame, resamples: int = 1000, seed: int = 0, block_runs: int = 1000) -> DataFrame:
     """95% bootstrap interval of the mean time per variant and worker count.
 
-    Each group's times are numbered 0..n-1 by a distributed global numbering. Every
-    resample draws n indices with replacement from a hash of (seed, group, resample,
-    draw), so the result does not depend on partitioning and the same seed repeats
-    it. Draws are joined to the numbered times, averaged per resample, and the 2.5th
-    and 97.5th percentiles of those means form the interval.
+    A group's times are dealt at random into blocks of about ``block_runs``. Each block is
+    one row, from which every resample draws as many times as it holds, with replacement;
+    the blocks' sums make the resample's mean, and the 2.5th and 97.5th percentiles of the
+    means form the interval. A group of one block gives the plain bootstrap. With more, the
+    interval is narrower by about one part in twice ``block_runs``. Draws are hashes of the
+    seed and their place, so the same seed repeats the result on any partitioning.
     """
     rows = comparable.where(F.col("time").isNotNull()).select(*GROUP, "time", "manifest_line")
-    parts = shuffle_partitions(comparable.sparkSession)
-    order = [F.asc_nulls_first("type_implemantation"), F.asc_nulls_first("nb_workers"), F.asc("time"), F.asc("manifest_line")]
-    numbered = global_positions(rows, order, parts)
-    groups = numbered.groupBy(*GROUP).agg(
-        F.min("position").alias("_start"), F.count(F.lit(1)).alias("_n"), F.avg("time").alias("mean_time")
-    )
-    g = groups.select(F.col("type_implemantation").alias("_t"), F.col("nb_workers").alias("_w"), "_start")
-    indexed = numbered.join(
-        g, numbered["type_implemantation"].eqNullSafe(g["_t"]) & numbered["nb_workers"].eqNullSafe(g["_w"])
-    ).select(*GROUP, (F.col("position") - F.col("_start")).alias("_idx"), "time")
-
-    draws = groups.select(
-        *GROUP,
-        "_n",
-        F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("_r"),
-    ).select(*GROUP, "_n", "_r", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("_d"))
-    key = F.xxhash64(F.lit(seed), "type_implemantation", "nb_workers", "_r", "_d")
-    draws = draws.select(
-        F.col("type_implemantation").alias("_t"), F.col("nb_workers").alias("_w"), "_r", F.pmod(key, F.col("_n")).alias("_i")
-    )
-    picked = draws.join(
-        indexed,
-        draws["_t"].eqNullSafe(indexed["type_implemantation"])
-        & draws["_w"].eqNullSafe(indexed["nb_workers"])
-        & (draws["_i"] == indexed["_idx"]),
-    )
-    means = picked.groupBy("_t", "_w", "_r").agg(F.avg("time").alias("_m"))
-    bounds = means.groupBy("_t", "_w").agg(
-        F.percentile("_m", 0.025).alias("_lo"), F.percentile("_m", 0.975).alias("_hi")
-    )
-    j = groups.join(
-        bounds, groups["type_implemantation"].eqNullSafe(bounds["_t"]) & groups["nb_workers"].eqNullSafe(bounds["_w"])
-    )
-    return j.select(
+    groups = rows.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_n"), F.avg("time").alias("mean_time"))
+    g = groups.select(F.col("type_implemantation").alias("_t"), F.col("nb_workers").alias("_w"), "_n", "mean_time")
+    sized = rows.join(g, F.col("type_implemantation").eqNullSafe(F.col("_t")) & F.col("nb_workers").eqNullSafe(F.col("_w")))
+    block = F.pmod(F.xxhash64(F.lit(seed), "manifest_line", "time"), F.ceil(F.col("_n") / block_runs))
+    whole = [*GROUP, "_n", "mean_time"]
+    blocks = sized.groupBy(*whole, block.alias("_block")).agg(F.sort_array(F.collect_list("time")).alias("_times"))
+
+    def resampled_sum(r: Column) -> Column:
+        def draw(d: Column) -> Column:
+            place = F.pmod(F.xxhash64(F.lit(seed), *GROUP, "_block", r, d), F.size("_times"))
+            return F.get("_times", place.cast("int"))
+
+        return F.aggregate(F.sequence(F.lit(1), F.size("_times")), F.lit(0.0), lambda total, d: total + draw(d))
+
+    sums = F.transform(F.sequence(F.lit(1), F.lit(resamples)), resampled_sum)
+    drawn = blocks.select(*whole, F.posexplode(sums).alias("_r", "_sum"))
+    means = drawn.groupBy(*whole, "_r").agg((F.sum("_sum") / F.col("_n")).alias("_m"))
+    low, high = (F.percentile("_m", share) for share in (0.025, 0.975))
+    return means.groupBy(*whole).agg(low.alias("_lo"), high.alias("_hi")).select(
         *GROUP,
         "mean_time",
         F.least(F.col("_lo"), F.col("mean_time")).alias("low"),

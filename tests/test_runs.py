@@ -118,6 +118,28 @@ def test_run_time_comparisons(spark):
     assert again == interval
 
 
+def test_bootstrap_interval_is_within_its_error(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    times = {("df", 2): rng.lognormal(3, 1, 3000), ("df", None): rng.normal(50, 5, 12), ("rdd", 4): np.array([1.0, 2.0, 9.0])}
+    rows = [(i, v, w, float(t)) for (v, w), group in times.items() for i, t in enumerate(group)]
+    runs = spark.createDataFrame(rows, "manifest_line long, type_implemantation string, nb_workers int, time double")
+    # 3000 times make one block, and thirty
+    for block_runs in (4000, 100):
+        got = R.time_interval_by_workers(runs, seed=7, block_runs=block_runs).collect()
+        assert {r[:2] for r in got} == set(times)
+        for r in got:
+            group = times[r[:2]]
+            means = rng.choice(group, (20_000, len(group))).mean(axis=1) if len(group) < 100 else np.array(
+                [rng.choice(group, len(group)).mean() for _ in range(5000)]
+            )
+            allowed = 0.2 * np.ptp(group) / len(group) ** 0.5
+            assert r["mean_time"] == pytest.approx(group.mean())
+            assert abs(r["low"] - np.quantile(means, 0.025)) <= allowed
+            assert abs(r["high"] - np.quantile(means, 0.975)) <= allowed
+
+
 def test_manifest_readers_fail_on_mistyped_values(spark):
     import os
     import tempfile
