@@ -102,18 +102,21 @@ def read_record(record: bytes) -> tuple:
 
 
 def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", html: str = "html",
-                   min_revisit_bytes: int = 0, pages_per_archive: int = 1000, date: str = "2026-01-01T00:00:00Z") -> None:
+                   min_revisit_bytes: int = 0, archive_bytes: int = 1 << 25, date: str = "2026-01-01T00:00:00Z") -> None:
     """Write every page as one record into ``.warc.gz`` archives in the new folder ``path``.
 
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the one with the largest
     key is a response and the others revisit it. Shorter payloads and pages with a NULL key
     are always responses. A NULL payload counts as empty. Rows repeated under the largest
-    key are all responses.
+    key are all responses. Without pages there are no records.
+
+    An archive ends before it would exceed ``archive_bytes``; only a single larger record
+    makes a larger one. So neither writing nor reading needs more memory for more pages.
 
     Archives go through Spark's text writer, which reaches any file system and keeps only
-    complete tasks' files. It ends every row with a separator; here that is the zero byte
-    that ends a gzip member. The rare member of 16 MiB or more that ends otherwise is
-    followed by an empty one.
+    complete tasks' files. Each row is one archive. The writer ends it with a separator; here
+    that is the zero byte that ends a gzip member. The rare last member of 16 MiB or more that
+    ends otherwise is followed by an empty one.
     """
     pages = pages.select(F.col(f"`{key}`").cast("long").alias("k"), F.col(f"`{url}`").alias("u"), F.coalesce(F.col(f"`{html}`"), F.lit("")).cast("binary").alias("p"))
     pages = pages.withColumns({"sha": F.sha1("p"), "n": F.octet_length("p")})
@@ -121,26 +124,35 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     newest = newest.where("copies > 1").drop("copies")
     rows = pages.join(newest, ["sha", "n"], "left").select("k", "u", "p", F.when(F.col("k") < F.col("newest"), F.col("newest")).alias("r"))
 
-    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes]]:
+    def archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for i in range(batch.num_rows):
-                k, u, p, r = (batch.column(j)[i].as_py() for j in range(4))
-                member = write_record(k, u, p, r, date)
-                member += EMPTY_MEMBER if member[-1] else b""
-                yield (member[:-1],)
+                member = write_record(*(batch.column(j)[i].as_py() for j in range(4)), date)
+                if held and size + len(member) > archive_bytes:
+                    yield _archive(held)
+                    held, size = [], 0
+                held.append(member)
+                size += len(member)
+        if held:
+            yield _archive(held)
+
+    whole = rows.mapInArrow(archives, "archive binary").select(F.col("archive").cast("string"))
+    whole.write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(path)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batched(records(batches), ["member"], [pa.binary()])
 
-    members_only = rows.mapInArrow(run, "member binary").select(F.col("member").cast("string"))
-    members_only.write.option("lineSep", "\0").option("maxRecordsPerFile", pages_per_archive).text(path)
+def _archive(records: list[bytes]) -> pa.RecordBatch:
+    """Records as one row, without the zero byte at its end."""
+    content = b"".join(records if not records[-1][-1] else [*records, EMPTY_MEMBER])
+    return pa.RecordBatch.from_arrays([pa.array([memoryview(content)[:-1]], pa.binary())], names=["archive"])
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every record below ``path``, one row each, with the columns of RECORD.
 
-    An archive is one task's input and its records leave in small batches. A record whose length
-    or digest does not hold has ``valid`` false; an archive cut off within a record fails.
+    A task takes its archives one at a time and their records leave in small batches. A
+    record whose length or digest does not hold has ``valid`` false; an archive cut off
+    within a record fails.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

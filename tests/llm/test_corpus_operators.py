@@ -316,14 +316,14 @@ def test_top_k_matches_brute_force(spark):
     for q in range(0, 300, 50):
         scores = sorted((-clip(sum(a * b for a, b in zip(whole[q], v))), i) for i, v in whole.items() if i != q)
         expected |= {(q, n, i, -s) for n, (s, i) in enumerate(scores[:9], 1)}
-    got = top_k(table, table.where("vec_id < 300 and vec_id % 50 = 0"), k=9, block_rows=64, fan_in=2)
-    assert {r[:3] for r in expected} == {tuple(r)[:3] for r in got.collect()}
+    got = top_k(table, table.where("vec_id < 300 and vec_id % 50 = 0"), k=9, group_queries=2, fan_in=2)
+    assert expected == set(map(tuple, got.collect()))
 
 
 def test_different_vectors_under_one_id_are_all_searched(spark):
     made = [(1, [1.0, 0.0]), (1, [3.0, 0.0]), (1, [3.0, 0.0]), (2, [2.0, 0.0]), (2, [2.001, 0.0]), (3, [1.0, 0.0])]
     table = spark.createDataFrame(made, "vec_id long, embedding array<double>")
-    got = top_k(table, table.where("vec_id = 3"), k=9, scale=1, block_rows=4, fan_in=2).collect()
+    got = top_k(table, table.where("vec_id = 3"), k=9, scale=1, group_queries=1, fan_in=2).collect()
     assert sorted(map(tuple, got)) == [(3, 1, 1, 3), (3, 2, 2, 2), (3, 3, 2, 2), (3, 4, 1, 1)]
     own = top_k(table, table.where("vec_id = 1"), k=1, scale=1).collect()
     assert sorted(map(tuple, own)) == [(1, 1, 1, 3), (1, 1, 2, 6)]
@@ -343,6 +343,16 @@ def test_archives_round_trip(spark, tmp_path):
         list(members(zlib.compress(b"x", wbits=31)[:-4]))
 
 
+def test_archives_are_cut_by_size(spark, tmp_path):
+    pages = spark.range(12).selectExpr("id page_id", "'u' url", "concat_ws(' ', transform(sequence(1, 150000), x -> hash(x, id))) html")
+    write_archives(pages.coalesce(1), f"{tmp_path}/archives", archive_bytes=2_000_000)
+    sizes = [f.stat().st_size for f in (tmp_path / "archives").glob("part-*")]
+    # a page takes 0.7 to 0.9 MB when compressed
+    assert len(sizes) == 6 and max(sizes) <= 2_000_000
+    got = read_archives(spark, f"{tmp_path}/archives")
+    assert got.where("valid").join(pages, "page_id").where("payload = cast(html as binary)").count() == 12
+
+
 def test_site_quality_on_held_out_labels(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     truth = {r.doc_id: r.quality == 1 and r.toxic == 0 for r in labels.where("doc_id % 4 = 0").collect()}
