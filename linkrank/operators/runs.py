@@ -275,13 +275,16 @@ REPORT_COLUMNS = [
 ]
 
 
+def report_rows(runs: DataFrame, top: DataFrame) -> DataFrame:
+    """Each timed complete run with its top page."""
+    t = top.select(F.col("rank_output").alias("_top_output"), "urlid", "rank")
+    j = runs.join(t, strip_one_slash(runs["rank_output"]) == strip_one_slash(t["_top_output"]))
+    return j.select(*REPORT_COLUMNS[1:])
+
+
 def run_history_report(runs: DataFrame, top: DataFrame, ids: DataFrame) -> DataFrame:
     """Each timed complete run with its top page and its number, ordered by id."""
-    t = top.select(F.col("rank_output").alias("_top_output"), "urlid", "rank")
-    j = runs.join(t, strip_one_slash(runs["rank_output"]) == strip_one_slash(t["_top_output"])).join(
-        ids, "manifest_line"
-    )
-    return j.select(*REPORT_COLUMNS).orderBy("id", "manifest_line")
+    return report_rows(runs, top).join(ids, "manifest_line").select(*REPORT_COLUMNS).orderBy("id", "manifest_line")
 
 
 # --- run-time comparisons -----------------------------------------------------------

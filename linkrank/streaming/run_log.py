@@ -1,17 +1,19 @@
 """Keep the run report and each run's top page current as run-log files arrive.
 
+All state lies in bucketed tables, and a micro-batch rewrites only the buckets of the runs
+that it brings news of. A replayed batch takes its own place again, so a restart resumes from
+the checkpoint and nothing counts twice.
+
 Top pages. Rank rows stream in, in any file and line order; a streaming
 aggregation keeps, per run, the minimum of (-rank, urlid) as its state, and each
-micro-batch upserts the changed runs into a versioned table keyed by run.
+micro-batch upserts the changed runs.
 
 Run report. The four run-log inputs (manifest lines, output listing, timing rows,
 rank rows) land in their own folders and arrive in any order relative to each
-other. They are read as one stream of tagged rows. Each micro-batch stores its
-manifest, listing and timing rows as that batch's version of an append-only table
-(a replayed batch logs a newer copy that replaces the old one for readers), folds its rank rows into the per-run top pages, and rebuilds the report
-from that small state: one row per run or artefact, never the rank rows themselves.
-The report is written as a new version of the report table, numbered by batch, so a
-replayed batch rewrites the same version and a restart resumes from the checkpoint.
+other. They are read as one stream of tagged rows. Each micro-batch adds its manifest
+lines, artefact names and timings to their tables and folds its rank rows into the per-run
+top pages. Then it works out the report rows of the manifest lines that this touched.
+Run numbers depend on all earlier lines, so they are given when the report is read.
 """
 
 from __future__ import annotations
@@ -20,23 +22,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linkrank.functions.columns import strip_one_slash
 from linkrank.operators import runs as R
+from linkrank.plans.report_store import REPORT_SCHEMA
+from linkrank.sources.bucketed import BucketedTable
 from linkrank.sources.tables import SCHEMAS
-from linkrank.sources.versioned import VersionedTable
 
 KINDS = ("run_manifest", "output_listing", "timing_rows", "rank_rows")
 TOP_SCHEMA = "rank_output STRING, urlid STRING, rank DOUBLE"
 
 
-def _best(df: DataFrame) -> DataFrame:
-    """Top page per rank_output of rows (rank_output, urlid, rank) with non-NULL rank."""
-    return R.top_page_per_run(df)
+def _top_pages(spark: SparkSession, root: str) -> BucketedTable:
+    return BucketedTable(spark, root, TOP_SCHEMA, "rank_output")
 
 
-def _upsert(store: VersionedTable, changed: DataFrame, key: str, version: int) -> DataFrame:
-    old = store.latest(before=version)
-    merged = changed if old is None else old.join(changed.select(key), key, "left_anti").unionByName(changed)
-    return store.commit(merged, version)
+def _report_state(spark: SparkSession, store_dir: str) -> dict[str, BucketedTable]:
+    root = store_dir.rstrip("/")
+    return {
+        "manifest": BucketedTable(spark, f"{root}/manifest", SCHEMAS["run_manifest"], "manifest_line"),
+        "artefacts": BucketedTable(spark, f"{root}/artefacts", "name STRING", "name"),
+        "timings": BucketedTable(spark, f"{root}/timings", "time_output STRING, time DOUBLE, iterations INT", "time_output"),
+        "top_pages": _top_pages(spark, f"{root}/top_pages"),
+        "report": BucketedTable(spark, f"{root}/report", REPORT_SCHEMA, "manifest_line"),
+    }
 
 
 def start_top_page_stream(
@@ -52,11 +60,12 @@ def start_top_page_stream(
     ranked = R.rank_outputs(rows, outputs_root).where(F.col("rank").isNotNull())
     best = F.min(F.struct((-F.col("rank")).alias("k"), F.col("urlid").isNull().alias("n"), F.col("urlid").alias("u")))
     state = ranked.groupBy("rank_output").agg(best.alias("_b"))
-    store = VersionedTable(spark, store_dir)
+    store = _top_pages(spark, store_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("rank_output", F.col("_b.u").alias("urlid"), (-F.col("_b.k")).alias("rank"))
-        _upsert(store, changed, "rank_output", batch_id + 1)
+        changed = batch.select("rank_output", F.col("_b.u").alias("urlid"), (-F.col("_b.k")).alias("rank")).persist()
+        store.put(changed, batch_id)
+        changed.unpersist()
 
     writer = (
         state.writeStream.outputMode("update")
@@ -68,8 +77,7 @@ def start_top_page_stream(
 
 
 def read_top_pages(spark: SparkSession, store_dir: str) -> DataFrame:
-    stored = VersionedTable(spark, store_dir).latest()
-    return spark.createDataFrame([], TOP_SCHEMA) if stored is None else stored
+    return _top_pages(spark, store_dir).read()
 
 
 def _tagged_stream(spark: SparkSession, landing: dict[str, str]) -> DataFrame:
@@ -99,32 +107,36 @@ def start_run_log_stream(
 
     ``landing`` maps each of ``KINDS`` to the folder its rows land in.
     """
-    root = store_dir.rstrip("/")
-    tops = VersionedTable(spark, f"{root}/top_pages")
-    report = VersionedTable(spark, f"{root}/report")
+    state = _report_state(spark, store_dir)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        version = batch_id + 1
-        for kind in ("run_manifest", "output_listing", "timing_rows"):
-            VersionedTable(spark, f"{root}/{kind}").commit(_rows(batch, kind), batch_id)
-        new_ranked = R.rank_outputs(_rows(batch, "rank_rows"), outputs_root).where(F.col("rank").isNotNull())
-        changed = _best(new_ranked)
-        old_top = tops.latest(before=version)
-        if old_top is not None:
-            touched = changed.select("rank_output")
-            changed = _best(old_top.join(touched, "rank_output", "left_semi").unionByName(new_ranked))
-        top = _upsert(tops, changed, "rank_output", version)
-
-        def stored(kind: str) -> DataFrame:
-            return VersionedTable(spark, f"{root}/{kind}").read_all(SCHEMAS[kind])
-
-        man = R.manifest(stored("run_manifest"))
-        complete = R.complete_runs(man, R.artefacts(stored("output_listing"), outputs_root))
-        timed = R.join_run_timings(complete, R.timings(stored("timing_rows"), outputs_root))
-        rows = R.run_history_report(timed, top, R.number_runs(complete))
-        report.commit(rows, version)
-        batch.unpersist()
+        lines = _rows(batch, "run_manifest")
+        names = R.artefacts(_rows(batch, "output_listing"), outputs_root)
+        times = R.timings(_rows(batch, "timing_rows"), outputs_root)
+        ranked = R.rank_outputs(_rows(batch, "rank_rows"), outputs_root)
+        best = R.top_page_per_run(ranked).persist()
+        known = state["top_pages"].read_keys(best, batch_id)
+        tops = R.top_page_per_run(known.unionByName(best)).persist()
+        state["manifest"].put(lines, batch_id, replace=False)
+        state["artefacts"].put(names, batch_id)
+        state["timings"].put(times, batch_id, replace=False)
+        state["top_pages"].put(tops, batch_id)
+
+        new = tops.select(strip_one_slash("rank_output").alias("_new"))
+        new = new.union(names).union(times.select("time_output")).distinct()
+        manifest = state["manifest"].read()
+        touched = lines.select("manifest_line")
+        for column in ("rank_output", "time_output"):
+            named = manifest.join(new, strip_one_slash(column) == F.col("_new"), "left_semi")
+            touched = touched.union(named.select("manifest_line"))
+        changed = manifest.join(touched, "manifest_line", "left_semi")
+        complete = R.complete_runs(changed, state["artefacts"].read())
+        timed = R.join_run_timings(complete, state["timings"].read())
+        rows = R.report_rows(timed, state["top_pages"].read()).persist()
+        state["report"].put(rows, batch_id)
+        for held in (rows, tops, best, batch):
+            held.unpersist()
 
     writer = (
         _tagged_stream(spark, landing)
@@ -137,10 +149,6 @@ def start_run_log_stream(
 
 def read_report(spark: SparkSession, store_dir: str) -> DataFrame:
     """The current run report, ordered by id."""
-    stored = VersionedTable(spark, f"{store_dir.rstrip('/')}/report").latest()
-    if stored is None:
-        from linkrank.plans.report_store import REPORT_SCHEMA
-
-        return spark.createDataFrame([], "id BIGINT, " + REPORT_SCHEMA)
-    return stored.select(*R.REPORT_COLUMNS).orderBy("id", "manifest_line")
-
+    state = {name: table.read() for name, table in _report_state(spark, store_dir).items()}
+    ids = R.number_runs(R.complete_runs(state["manifest"], state["artefacts"]))
+    return state["report"].join(ids, "manifest_line").select(*R.REPORT_COLUMNS).orderBy("id", "manifest_line")

@@ -12,6 +12,7 @@ from linkrank.plans import run_queries
 from linkrank.plans.report_store import ReportStore, RunLogBatch
 from linkrank.plans.resume import resumable_ranking
 from linkrank.sources.adjacency import parse_adjacency
+from linkrank.sources.bucketed import BucketedTable
 from linkrank.sources.tables import SCHEMAS, read_table
 from linkrank.streaming import dump_ingest, run_log
 from tests.conftest import assert_same_rows
@@ -89,6 +90,29 @@ def test_stream_top_pages_and_report(spark, sf0001):
     assert_same_rows(_rows(run_log.read_report(spark, work + "/store")), _rows(run_queries.run_history_report(spark, sf0001)))
 
 
+def test_a_change_rewrites_only_its_buckets(spark):
+    root = _scratch() + "/state"
+    table = BucketedTable(spark, root, "k BIGINT, v STRING", "k", buckets=8)
+    rows = lambda *made: spark.createDataFrame(made, "k long, v string")
+    assert _rows(table.read()) == []
+    table.put(rows(*[(k, "old") for k in range(100)], (None, "old")), 0)
+    before = table.places()
+    table.put(rows((5, "new"), (5, "newer")), 1)
+    after = table.places()
+    assert len(before) == 8 and sum(before[b] != after[b] for b in before) == 1
+    expected = {(k, "old") for k in range(100) if k != 5} | {(None, "old"), (5, "new"), (5, "newer")}
+    assert set(_rows(table.read())) == expected
+    # a repeated change takes its own place; without replacement, rows are added
+    table.put(rows((5, "again")), 1)
+    table.put(rows((6, "more")), 2, replace=False)
+    table.put(rows(), 3)
+    table.put(rows((None, "known")), 4)
+    assert _rows(table.read_keys(rows((None, "")), 5)) == [(None, "known")]
+    assert sorted(v for k, v in _rows(table.read()) if k in (5, 6)) == ["again", "more", "old"]
+    with pytest.raises(ValueError):
+        BucketedTable(spark, root, "k BIGINT, v STRING", "k", buckets=4).read()
+
+
 def test_stream_ingest_of_raw_text_files(spark):
     import os
 
