@@ -9,6 +9,7 @@ from linkrank.plans import ingest_queries as _iq
 from linkrank.plans.graph_queries import ADJACENCY_TO_EDGES_SQL
 from linkrank.plans.jobs import _grouped_link_edges, _ranks_over
 from linkrank.plans.run_queries import OUTPUTS_ROOT
+from linkrank.session import new_work_dir
 from linkrank.sources.adjacency import parse_adjacency
 from linkrank.sources.lines import valid_lines
 from linkrank.sources.tables import read_table
@@ -28,6 +29,15 @@ def settled_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.settled_ranks(ingest.dump_links(valid_lines(read_table(spark, tables_dir, "dump_lines"))))
 
 
+def title_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store an index of the words in page titles, best-ranked pages first, and return its rows."""
+    links = ingest.dump_links(valid_lines(read_table(spark, tables_dir, "dump_lines"))).select("src", "dst")
+    ranks = ranking.rank_edges(ingest.links_to_edges(links))
+    path = new_work_dir(spark, "titles")
+    site.write_title_index(site.title_index(graph.vertices(links), ranks), path)
+    return spark.read.parquet(path)
+
+
 def clicks_to_centre(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks from every page to the page with the highest rank."""
     edges = _edges(spark, tables_dir).where("src is not null")

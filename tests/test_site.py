@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 from random import Random
+from urllib.parse import unquote
 
 import numpy as np
 import pytest
+import regex
 
-from linkrank.operators import graph, ranking, site
+from linkrank.operators import graph, ingest, ranking, site
 from linkrank.plans import graph_queries, site_queries
+from linkrank.sources.lines import valid_lines
+from linkrank.sources.tables import read_table
 from tests.conftest import adjacency_df
 
 
@@ -102,3 +106,41 @@ def test_settled_ranks_solve_their_equations(spark, strategy):
 
 def test_settled_ranks_of_no_links(spark):
     assert ranking.settled_ranks(spark.createDataFrame([], "src string, dst string")).isEmpty()
+
+
+def _expected_index(pages, ranks):
+    """The index by its definition: for each word, count the pages ranked higher."""
+    by_word = {}
+    for page in pages:
+        if page and page[0] == "<" and page[-1] == ">" and page.count("/") >= 4:
+            title = unquote(page[:-1].split("/", 4)[4], errors="replace")
+            for word in regex.findall(r"[\p{L}\p{M}\p{N}]+", title):
+                by_word.setdefault(word.lower(), set()).add(page)
+    rank = lambda p: ranks.get(p, -1.0)
+    return {
+        (w, p): 1 + sum(rank(q) > rank(p) * (1 + 1e-9) if p in ranks else q in ranks for q in found)
+        for w, found in by_word.items() for p in found
+    }
+
+
+def test_title_index_by_its_definition(spark, tmp_path):
+    # made-up pages with escapes, broken escapes, other scripts and IDs without a title
+    titles = ["Big_Apple", "big+apple%21", "%C3%89t%C3%A9_big", "E\u0301te\u0301", "a%C3b", "100%_big", "%%41b", "x/big>y", "", "\u6771\u4eac big BIG", "a\nbig"]
+    pages = [f"<http://k.example/p/{t}>" for t in titles] + ["<http://k.example/big>", "big", None, "http://k.example/p/big"]
+    near = 0.3 * (1 + 1e-15)
+    ranks = dict(zip(pages, [0.3, near, 0.5, 0.2, 0.15, 0.3 * (1 + 1e-6), 0.3, 0.9]))
+    index = site.title_index(spark.createDataFrame([(p,) for p in pages], "urlid string"), spark.createDataFrame(list(ranks.items()), "urlid string, rank double"))
+    site.write_title_index(index, f"{tmp_path}/index")
+    stored = spark.read.parquet(f"{tmp_path}/index").collect()
+    assert {(r.word, r.urlid): r.position for r in stored} == _expected_index(pages, ranks)
+    assert len(stored) == len({(r.word, r.urlid) for r in stored}) and all(r.rank == ranks.get(r.urlid) for r in stored)
+    best = site.pages_titled(spark, f"{tmp_path}/index", "BIG").collect()
+    assert [r.position for r in best] == sorted(r.position for r in best) and best[0].urlid == pages[7]
+
+
+def test_title_index_of_a_dump(spark, odd):
+    links = ingest.dump_links(valid_lines(read_table(spark, odd, "dump_lines")))
+    ranks = {r.urlid: r.rank for r in ranking.rank_edges(ingest.links_to_edges(links.select("src", "dst"))).collect()}
+    pages = {p for r in links.collect() for p in (r.src, r.dst)}
+    got = site_queries.title_search_index(spark, odd).collect()
+    assert {(r.word, r.urlid): r.position for r in got} == _expected_index(pages, ranks)
