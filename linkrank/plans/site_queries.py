@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkrank.operators import graph, ingest, ranking, runs, site
+from linkrank.operators import connections, graph, ingest, ranking, runs, site
 from linkrank.plans import ingest_queries as _iq
 from linkrank.plans.graph_queries import ADJACENCY_TO_EDGES_SQL
 from linkrank.plans.jobs import _grouped_link_edges, _ranks_over
@@ -38,6 +38,16 @@ def title_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggest the ten pages most closely related to each page, by the pages that link to both."""
+    return connections.related_pages(ingest.dump_links(valid_lines(read_table(spark, tables_dir, "dump_lines"))))
+
+
+def site_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the core of pages that all reach each other, and where every other page stands towards it."""
+    return connections.site_structure(ingest.dump_links(valid_lines(read_table(spark, tables_dir, "dump_lines"))))
+
+
 def clicks_to_centre(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks from every page to the page with the highest rank."""
     edges = _edges(spark, tables_dir).where("src is not null")
@@ -69,6 +79,17 @@ FROM ({_ranks_over(_grouped_link_edges(_OLD_LINKS_SQL))}) o
 FULL OUTER JOIN ({_ranks_over(_grouped_link_edges(_iq.TRIPLES_TO_LINKS_SQL))}) n USING (urlid)
 """
 
+RELATED_PAGES_SQL = f"""
+WITH l AS (SELECT DISTINCT src, dst FROM ({_iq.TRIPLES_TO_LINKS_SQL}) t WHERE src <> dst),
+n AS (SELECT dst, count(*) AS linkers FROM l GROUP BY dst),
+p AS (SELECT a.dst AS urlid, b.dst AS related, count(*) AS common FROM l a JOIN l b USING (src)
+      WHERE a.dst <> b.dst GROUP BY ALL HAVING count(*) >= 2),
+s AS (SELECT p.*, common / (x.linkers + y.linkers - common) AS similarity
+      FROM p JOIN n x ON x.dst = urlid JOIN n y ON y.dst = related)
+SELECT urlid, row_number() OVER (PARTITION BY urlid ORDER BY similarity DESC, related) AS position, related, common, similarity
+FROM s QUALIFY position <= 10
+"""
+
 RANK_STABILITY_ACROSS_ITERATIONS_SQL = f"""
 WITH m AS (SELECT DISTINCT regexp_replace(rank_output, '/$', '') AS run, input_file, type_implemantation, iterations
            FROM sweep_manifest WHERE rank_output IS NOT NULL AND input_file IS NOT NULL

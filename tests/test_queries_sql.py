@@ -34,7 +34,7 @@ ODD = {
     "links_to_adjacency", "complete_runs", "missing_artefacts", "orphan_artefacts", "manifest_quarantine",
     "run_history_report", "time_by_workers", "rank_spread_by_config", "rank_output_order_check",
     "rank_changes_between_snapshots", "rank_stability_across_iterations", "refresh_adjacency_query",
-    "rank_dump_both_variants_query", "repair_manifest_query",
+    "rank_dump_both_variants_query", "repair_manifest_query", "related_pages",
 }
 
 
