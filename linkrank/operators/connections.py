@@ -90,7 +90,7 @@ def related_pages(links: DataFrame, k: int = 10, hub_links: int = BLOCK) -> Data
 
     pages = _pages_linked_to(links, hubs).checkpoint()
     to = pages.select(F.col("urlid").alias("dst"), F.struct("page", "linkers", "hubs").alias("to"))
-    others = links.join(F.broadcast(hubs), "src", "left_anti").join(to, "dst").select("src", "to")
+    others = links.join(F.broadcast(hubs), "src", "left_anti").join(to, "dst").select("src", "to").checkpoint()
     pairs = _linked_together(others, BLOCK).withColumn("common", F.expr("n + bit_count(a.hubs & b.hubs)"))
     pairs = pairs.where("common >= 2").withColumn("similarity", _similarity("common", "a.linkers", "b.linkers"))
     ways = F.array(*(F.struct(F.col(f"{x}.page").alias("page"), F.col(f"{y}.page").alias("related")) for x, y in ("ab", "ba")))
