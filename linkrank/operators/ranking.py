@@ -40,6 +40,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, Window
@@ -112,6 +113,7 @@ class _Units:
     rows: DataFrame  # src plus payload; src is never NULL
     weight: Column  # work per row, used to find hot sources
     fanout: Callable[[DataFrame], DataFrame]  # joined rows (with rank) -> (dst, share)
+    per_src: DataFrame | None = None  # src and its whole weight _w, if already known
 
 
 def _edge_units(edges: DataFrame) -> _Units:
@@ -140,12 +142,12 @@ def _adjacency_units(adjacency: DataFrame, chunk: int = ADJACENCY_CHUNK) -> _Uni
     )
 
 
-# Work per round-loop partition: about a million edges (or children).
+# Work per partition: about a million edges (or children).
 ROWS_PER_PARTITION = 1 << 20
 
 
-def _round_partitions(spark, rows: int) -> int:
-    """Partitions for the round loop: as many as the rows need, and enough to use the
+def partitions_for(spark, rows: int) -> int:
+    """Partitions for so many rows of work: as many as the rows need, and enough to use the
     cluster's parallelism unless the session asks for fewer shuffle partitions."""
     floor = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     return max(1, floor, math.ceil(rows / ROWS_PER_PARTITION))
@@ -171,7 +173,7 @@ class _RoundJoin:
             # the one task that read it, in every round. Counting the persisted rows
             # fills the cache; small inputs then run on fewer, merged partitions.
             self._cached = self.static = units.rows.repartition(parts).persist()
-            wanted = _round_partitions(spark, self._cached.count())
+            wanted = partitions_for(spark, self._cached.count())
             if wanted < parts:
                 self.static = self._cached.coalesce(wanted)
             elif wanted > parts:
@@ -181,11 +183,11 @@ class _RoundJoin:
             return
         # One pass over the rows gives every source's weight (partially aggregated);
         # the total and the hot sources then come from that much smaller table.
-        per_src = (
-            units.rows.withColumn("_w", units.weight).groupBy("src").agg(F.sum("_w").alias("_w")).checkpoint(eager=True)
-        )
+        per_src = units.per_src
+        if per_src is None:
+            per_src = units.rows.withColumn("_w", units.weight).groupBy("src").agg(F.sum("_w").alias("_w")).checkpoint(eager=True)
         total = per_src.agg(F.sum("_w")).first()[0] or 0
-        parts = _round_partitions(spark, total)
+        parts = partitions_for(spark, total)
         target = max(1, math.ceil(total / parts))
         # Sources heavier than an average partition; at most `parts` of them.
         self.hot = (
@@ -202,10 +204,15 @@ class _RoundJoin:
         self.parts = parts
         self.static = self._cached = salted.drop("_nsalt").repartition(parts, "src", "_salt").persist()
 
-    def join(self, ranks: DataFrame) -> DataFrame:
+    def join_few(self, ranks: DataFrame) -> DataFrame:
+        """Join with ranks that are known to be few enough for a broadcast."""
         r = ranks.where(F.col("urlid").isNotNull()).select(F.col("urlid").alias("_rid"), "rank")
+        return self.static.join(F.broadcast(r), self.static["src"] == r["_rid"])
+
+    def join(self, ranks: DataFrame) -> DataFrame:
         if self.strategy == "broadcast":
-            return self.static.join(F.broadcast(r), self.static["src"] == r["_rid"])
+            return self.join_few(ranks)
+        r = ranks.where(F.col("urlid").isNotNull()).select(F.col("urlid").alias("_rid"), "rank")
         hot = self.hot.select(F.col("src").alias("_hsrc"), "_nsalt")
         r = (
             r.join(F.broadcast(hot), r["_rid"] == hot["_hsrc"], "left")
@@ -356,43 +363,59 @@ def settled_ranks(
     probability 1 - ``damping`` and where there are no links. So every page keeps a rank
     and all ranks sum to 1. Repeated links and self-loops count.
 
-    Rounds go on until none moves a rank by more than a fiftieth of ``tolerance``, relative
-    to the rank. What all later rounds together could still add stays below ``tolerance``
-    then, since a reader makes 1 / (1 - damping) steps between two jumps on average. An
-    error is raised if that takes more than ``max_rounds``.
+    Jumps reach all pages alike, so ranks are in proportion to the visits x that solve
+    x = 1 + ``damping`` * (the shares of x that a page receives). Rounds pass on only what the
+    last one changed, between pages that have links; all others get their visits at the end.
+    Changes too small to matter are left out. What is left out over all rounds, and what
+    remains after the last, is at most half of ``tolerance`` for each visit by a jump, so no
+    rank is further off than ``tolerance``. An error is raised if that takes more than
+    ``max_rounds``.
     """
+    limit = broadcast_limit_bytes(links.sparkSession)
     links = links.select("src", "dst").persist()
     try:
         pages = PageNumbers(edge_vertices(links))
         numbered = links.select(pages.of(F.col("src")).alias("src"), pages.of(F.col("dst")).alias("dst"))
-        degree = numbered.groupBy("src").agg(F.count("*").alias("links"))
-        merged = numbered.groupBy("src", "dst").agg(F.count("*").alias("n")).join(degree, "src")
-        edges = merged.select("src", "dst", (F.col("links") / F.col("n")).alias("out_degree"))
-        page = F.col("number")
-        # a link of no weight to itself keeps a page that nothing links to in every round
-        unlinked = pages.table.join(merged.select(F.col("dst").alias("number")).distinct(), "number", "left_anti")
-        edges = edges.unionByName(unlinked.select(page.alias("src"), page.alias("dst"), F.lit(float("inf")).alias("out_degree")))
-        count = pages.table.count()
-        ranks = pages.table.select(page.alias("urlid"), F.lit(1.0 / max(count, 1)).alias("rank"))
-        join = _RoundJoin(_edge_units(edges), (count, 8 * count), strategy)
+        degrees = numbered.where("src is not null").groupBy("src").agg(F.count("*").alias("out_degree")).checkpoint()
+        linking = degrees.select(F.col("src").alias("urlid"))
+        count = linking.count()
+        onward = linking.select(F.col("urlid").alias("dst"), F.lit(True).alias("onward"))
+        edges = numbered.join(degrees, "src").join(onward, "dst", "left").fillna(False, "onward")
+        units = _Units(edges, F.lit(1), _edge_units(edges).fanout, degrees.select("src", F.col("out_degree").alias("_w")))
+        join = _RoundJoin(units, (count, 8 * count), strategy)
+        join.static.count()
     finally:
         links.unpersist()
+
+    def passed_on(visits: DataFrame, to: str = "onward", few: bool = False) -> DataFrame:
+        joined = join.join_few(visits) if few else join.join(visits)
+        return sum_contributions(units.fanout(joined.where(to))).select(F.col("dst").alias("urlid"), (damping * F.col("total")).alias("rank"))
+
+    def added(parts: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, parts).groupBy("urlid").agg(F.sum("rank").alias("rank"))
+
     try:
-        for k in range(1, max_rounds + 1 if count else 1):
-            sums = sum_contributions(join.units.fanout(join.join(ranks))).checkpoint()
-            kept = sums.agg(F.sum("total")).first()[0]  # what is missing to 1 lay on pages without links
-            jumps = (1 - damping + damping * (1 - kept)) / count
-            previous, ranks = ranks, sums.select(F.col("dst").alias("urlid"), (F.lit(jumps) + damping * F.col("total")).alias("rank"))
-            if k % 4 == 0:
-                moved = ranks.join(previous.withColumnRenamed("rank", "before"), "urlid").agg(F.max(F.abs(F.col("before") / F.col("rank") - 1)))
-                if moved.first()[0] <= tolerance / 50:
-                    break
+        # with this many visits to each page, the changes of the first round sum to 0 and soon fade
+        kept = join.static.where("onward").agg(F.sum(1 / F.col("out_degree"))).first()[0] or 0.0
+        level = count / (count - damping * kept) if count else 1.0
+        visits = [linking.withColumn("rank", F.lit(level))]
+        change = added([linking.withColumn("rank", F.lit(1 - level)), passed_on(visits[0])])
+        for _ in range(max_rounds):
+            change = change.where(F.abs("rank") > tolerance / (4 * max_rounds)).checkpoint()
+            visits.append(change)
+            moved, most = change.agg(F.count("*"), F.max(F.abs("rank"))).first()
+            if not moved or most <= tolerance / 4:
+                break
+            change = passed_on(change, few=56 * moved <= limit)
         else:
-            if count:
-                raise RuntimeError(f"ranks did not settle in {max_rounds} rounds")
+            raise RuntimeError(f"ranks did not settle in {max_rounds} rounds")
+        settled = added(visits).checkpoint()
+        # each page without links has some to it, or it would not be known
+        settled = settled.unionByName(passed_on(settled, "not onward").withColumn("rank", 1 + F.col("rank"))).checkpoint()
     finally:
         join.release()
-    return pages.named(ranks)
+    total = settled.agg(F.sum("rank")).first()[0]
+    return pages.named(settled.withColumn("rank", F.col("rank") / F.lit(total)))
 
 
 def join_edge_ranks(edges: DataFrame, ranks: DataFrame, strategy: str = "auto") -> DataFrame:

@@ -104,6 +104,19 @@ def test_settled_ranks_solve_their_equations(spark, strategy):
     assert sum(got.values()) == pytest.approx(1)
 
 
+def test_settled_pages_stop_passing_on_rank(spark, monkeypatch):
+    passed = []
+    for name in ("join", "join_few"):
+        before = getattr(ranking._RoundJoin, name, None)
+        monkeypatch.setattr(ranking._RoundJoin, name, lambda self, ranks, before=before: passed.append(ranks.count()) or before(self, ranks), raising=False)
+    # two pages that readers seldom leave take many rounds, all others few
+    draw = Random(8)
+    links = [("x", "y"), ("y", "x"), ("p1", "x")] + [(f"p{draw.randrange(50)}", f"p{draw.randrange(100)}") for _ in range(300)]
+    got = ranking.settled_ranks(spark.createDataFrame(links, "src string, dst string"), strategy="partitioned").collect()
+    assert {r["urlid"]: r["rank"] for r in got} == pytest.approx(settled_by_brute_force(links), rel=1e-5)
+    assert len(passed) > 40 and sum(passed) < 20 * len(got)
+
+
 def test_settled_ranks_of_no_links(spark):
     assert ranking.settled_ranks(spark.createDataFrame([], "src string, dst string")).isEmpty()
 
