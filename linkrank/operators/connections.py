@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import graph
 from linkrank.operators.ordered import global_positions
+from linkrank.operators.ranking import partitions_for
 from linkrank.session import broadcast_limit_bytes, shuffle_partitions
 
 #: Most pages that count as hubs; each takes one bit of a number.
@@ -26,18 +27,24 @@ def _pages_linked_to(links: DataFrame, hubs: DataFrame) -> DataFrame:
     return global_positions(pages, ["urlid"], shuffle_partitions(links.sparkSession), "page")
 
 
-def _linked_together(links: DataFrame, block: int) -> DataFrame:
-    """a, b, n: every two pages (a before b) that some page links to both, and how many do.
+def _linked_together(links: DataFrame, block: int) -> tuple[DataFrame, int]:
+    """a, b, n: every two pages (a before b) that some page links to both, and how many do; and the tasks for them.
 
     ``links`` has src and the linked page as a struct. The links of one page are dealt into
     blocks, and every two blocks meet on their own, so no task gets all pairs of a long list.
+    The more pairs there are, the more tasks share them.
     """
-    blocks = links.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+    counts = links.groupBy("src").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    pairs = counts.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
+    parts = partitions_for(links.sparkSession, pairs)
+    blocks = counts.select("src", F.ceil(F.col("n") / block).alias("blocks"))
     dealt = links.join(blocks, "src").withColumn("own", F.pmod(F.xxhash64("to.page"), "blocks"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     left = dealt.select("src", F.col("to").alias("a"), F.col("own").alias("i"), every.alias("j"))
     right = dealt.select("src", F.col("to").alias("b"), every.alias("i"), F.col("own").alias("j"))
-    return left.join(right, ["src", "i", "j"]).where("a.page < b.page").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    met = left.repartition(parts, "src", "i", "j").join(right.repartition(parts, "src", "i", "j"), ["src", "i", "j"])
+    met = met.where("a.page < b.page").select("a", "b").repartition(parts, "a", "b")
+    return met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")), parts
 
 
 def _closest(pairs: DataFrame, page: list[str], k: int) -> DataFrame:
@@ -90,11 +97,13 @@ def related_pages(links: DataFrame, k: int = 10, hub_links: int = BLOCK) -> Data
 
     pages = _pages_linked_to(links, hubs).checkpoint()
     to = pages.select(F.col("urlid").alias("dst"), F.struct("page", "linkers", "hubs").alias("to"))
-    others = links.join(F.broadcast(hubs), "src", "left_anti").join(to, "dst").select("src", "to").checkpoint()
-    pairs = _linked_together(others, BLOCK).withColumn("common", F.expr("n + bit_count(a.hubs & b.hubs)"))
+    # a page that only one other links to has nothing in common with any page
+    others = links.join(F.broadcast(hubs), "src", "left_anti").join(to.where("to.linkers >= 2"), "dst").select("src", "to").checkpoint()
+    pairs, parts = _linked_together(others, BLOCK)
+    pairs = pairs.withColumn("common", F.expr("n + bit_count(a.hubs & b.hubs)"))
     pairs = pairs.where("common >= 2").withColumn("similarity", _similarity("common", "a.linkers", "b.linkers"))
     ways = F.array(*(F.struct(F.col(f"{x}.page").alias("page"), F.col(f"{y}.page").alias("related")) for x, y in ("ab", "ba")))
-    near = _closest(pairs.select(F.inline(ways), "common", "similarity"), ["page"], k).drop("position")
+    near = _closest(pairs.select(F.inline(ways), "common", "similarity").repartition(parts, "page"), ["page"], k).drop("position")
 
     # a pair found both ways has its full count in the first
     both = near.unionByName(_related_by_hubs(pages, k)).groupBy("page", "related").agg(F.max("common").alias("common"), F.max("similarity").alias("similarity"))

@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from linkrank.operators import connections
+from linkrank.operators import connections, ranking
 from linkrank.plans import ingest_queries, site_queries
 
 
@@ -40,6 +40,17 @@ def test_related_pages_with_and_without_hubs(spark, monkeypatch, hub_links):
     assert len(got) == len({(r.urlid, r.position) for r in got})
 
 
+def test_more_pairs_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_PARTITION", 500)
+    shared = []
+    closest = connections._closest
+    monkeypatch.setattr(connections, "_closest", lambda pairs, page, k: shared.append(pairs.rdd.getNumPartitions()) or closest(pairs, page, k))
+    links = [(f"s{s}", f"p{i:02}") for s in range(5) for i in range(40 + s)]
+    got = connections.related_pages(frame(spark, links), 3).collect()
+    assert {tuple(r) for r in got} == related_by_brute_force(links, 3)
+    assert shared[0] >= 8  # 4,305 pairs
+
+
 def structure_by_brute_force(links):
     pages = sorted({p for link in links for p in link})
 
