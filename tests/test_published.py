@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from linkrank.operators import ingest
+from linkrank.operators import ingest, ordered
 from linkrank.operators.ordered import up_to_budget
 from linkrank.plans import ingest_queries, jobs
 from linkrank.sources.adjacency import read_adjacency
@@ -105,6 +105,16 @@ def test_only_blocks_before_the_budget_are_kept(spark, budget):
     assert ingest.whole_summary(links).first() == ingest.ingest_summary(whole, None).first()
 
 
+def test_whole_summary_sorts_no_ids(spark, monkeypatch):
+    lines = [("f", i, f"<s{i // 3}> <p> <t{i}> .") for i in range(40)]
+    links = ingest.dump_links(spark.createDataFrame(lines, "dump_file string, line_no bigint, line string"))
+    sorted_columns, within_blocks = {}, ordered._within_blocks
+    monkeypatch.setattr(ordered, "_within_blocks", lambda rows, *args, **options: sorted_columns.update(rows.dtypes) or within_blocks(rows, *args, **options))
+    summary = ingest.whole_summary(links).first()
+    assert summary["chars"] == sum(len(f"<t{i}>") for i in range(40)) + sum(len(f"<s{i}>") for i in range(14))
+    assert not any("string" in sorted_columns[c] for c in ("src", "dst"))
+
+
 def test_budget_reaches_the_table_scan(spark, sf001):
     links = ingest.dump_links(ingest_queries._lines(spark, sf001))
     plan = up_to_budget(links, 20_000, block_lines=1000)._jdf.queryExecution().executedPlan().toString()
