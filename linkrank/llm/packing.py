@@ -27,52 +27,62 @@ CLOSING, ID_BYTES = ".,!?;:", 4
 #: Python takes these for white space, but the tokenizer has ids for them.
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
 SPACE_BETWEEN = re.compile(rf"[^\S{NOT_SPACE}]+")
+#: Characters that Python might put in lower case in another way than the tokenizer.
+OTHER_CASE = re.compile("[^\x00-\xff\u2010-\u203a]")
+#: Lower-case words that need no preparation before the vocabulary is applied.
+LETTERS = re.compile("[a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff]+")
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
+class WordIds(dict):
+    """Token ids of words as little-endian 32-bit numbers, found when first asked for.
+
+    The tokenizer sets runs of punctuation apart from letters and digits. So a word whose
+    closing punctuation follows a plain letter or digit is put together from its stem and
+    that punctuation. Words of plain letters go straight to the vocabulary, and all others
+    through the whole tokenizer.
+    """
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model, prepared = self.tokenizer.model, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        # the vocabulary spells letters beyond ASCII by their bytes
+        self.spelling = {i: prepared(chr(i))[0][0] for i in range(0x80, 0x100) if LETTERS.fullmatch(chr(i))}
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(CLOSING)
+        # other letters may end in a mark once normalised, which joins the punctuation
+        if len(stem) < len(word) and "0" <= stem[-1:] <= "\xff" and stem[-1].isalnum():
+            ids = self[stem] + self[word[len(stem) :]]
+        elif LETTERS.fullmatch(word):
+            ids = array("I", [token.id for token in self.model.tokenize(word.translate(self.spelling))]).tobytes()
+        elif word.isascii() and word.isalpha():
+            ids = self[word.lower()]
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
+
 class WordTokenizer:
     """Token ids of texts as little-endian 32-bit numbers, looked up word by word.
 
     The tokenizer never joins characters across white space, so a text's ids are those of
-    its words in a row. It also lower-cases, and sets runs of punctuation apart from
-    letters and digits. So a new word whose closing punctuation follows a plain letter or
-    digit is put together from its stem and that punctuation; all others are encoded
-    whole. Words are remembered, up to ``remembered`` of them.
+    its words in a row. It also lower-cases. Words are remembered, about ``remembered`` of
+    them.
     """
 
     def __init__(self, path: str, remembered: int = 500_000):
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
-        self.tokenizer, self.known, self.remembered = Tokenizer.from_file(path), {"": b""}, remembered
-
-    def _learn(self, words: list[str]) -> None:
-        split = []
-        for word in words:
-            stem = word.rstrip(CLOSING)
-            # other letters may end in a mark once normalised, which joins the punctuation
-            if not (stem[-1:].isascii() and stem[-1:].isalnum()):
-                stem = word
-            tail = word[len(stem) :]
-            split.append((word, stem.lower() if stem.isascii() and stem.isalpha() else stem, tail))
-        known = self.known
-        new = [part for part in dict.fromkeys(part for _, *parts in split for part in parts) if part not in known]
-        # plain letters need no preparation before the vocabulary is applied
-        plain = {part for part in new if part.isascii() and part.isalpha() and part.islower()}
-        for part in plain:
-            known[part] = array("I", [token.id for token in self.tokenizer.model.tokenize(part)]).tobytes()
-        new = [part for part in new if part not in plain]
-        for part, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[part] = array("I", code.ids).tobytes()
-        for word, stem, tail in split:
-            known[word] = known[stem] + known[tail]
+        self.known, self.remembered = WordIds(path), remembered
 
     def encode(self, text: str) -> bytes:
+        if len(self.known) > self.remembered:
+            self.known.clear()
+        if not OTHER_CASE.search(text):
+            text = text.lower()
         words = text.split() if not any(c in text for c in NOT_SPACE) else [w for w in SPACE_BETWEEN.split(text) if w]
-        if new := set(words).difference(self.known):
-            if len(self.known) > self.remembered:
-                self.known, new = {"": b""}, set(words)
-            self._learn(list(new))
         return b"".join(map(self.known.__getitem__, words))
 
 

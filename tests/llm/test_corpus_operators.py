@@ -306,6 +306,16 @@ def test_words_get_the_ids_of_the_plain_tokenizer():
         assert words.encode(text) == b"".join(i.to_bytes(4, "little") for i in ids), text
 
 
+def test_a_word_is_learnt_once_whatever_its_case():
+    from tokenizers import Tokenizer
+
+    plain, words = Tokenizer.from_file(word_tokenizer_path()), WordTokenizer(word_tokenizer_path())
+    text = "Über über ÜBER. Word “word” WORD."
+    ids = plain.encode(text, add_special_tokens=False).ids
+    assert words.encode(text) == b"".join(i.to_bytes(4, "little") for i in ids)
+    assert set(words.known) == {"über", "über.", ".", "word", "“word”", "word."}
+
+
 def test_top_k_matches_brute_force(spark):
     vectors = [(i, [math.sin(i * k) for k in range(1, 5)]) for i in range(300)]
     odd = [(300, None), (301, [1.0, None]), (302, [float("nan")] * 4), (303, []), (304, [1e30] * 4), vectors[9]]
