@@ -310,24 +310,48 @@ def _last(it: Iterator[tuple[int, DataFrame]]) -> DataFrame:
     return ranks
 
 
+def numbered_adjacency(adjacency: DataFrame) -> tuple[DataFrame, PageNumbers]:
+    """urlid, urlchildren with page numbers in place of IDs, stored, and those numbers.
+
+    Several rankings of one graph can use them, so that its IDs are read and compared once.
+    """
+    shared_dir(adjacency.sparkSession)
+    rows = adjacency.select("urlid", "urlchildren").persist()
+    try:
+        pages = PageNumbers(adjacency_vertices(rows))
+        numbered = rows.select(pages.of(F.col("urlid")).alias("urlid"), F.transform("urlchildren", pages.of).alias("urlchildren"))
+        return numbered.checkpoint(), pages
+    finally:
+        rows.unpersist()
+
+
+def _named_ranks(units: _Units, pages: PageNumbers, *options) -> DataFrame:
+    start = pages.table.select(F.col("number").alias("urlid"))
+    return pages.named(_last(iterate_ranks(units, start, *options)))
+
+
 def rank_edges(
     edges: DataFrame,
     iterations: int = ITERATIONS,
     damping: float = DAMPING,
     strategy: str = "auto",
     checkpoint_every: int = 1,
+    pages: PageNumbers | None = None,
 ) -> DataFrame:
-    """Ranks after ``iterations`` rounds over an edge table (src, dst, out_degree)."""
-    check_iterations(iterations)
+    """Ranks after ``iterations`` rounds over an edge table (src, dst, out_degree).
+
+    Edges that hold page numbers already come with these ``pages``.
+    """
+    options = check_iterations(iterations), damping, strategy, checkpoint_every
+    if pages is not None:
+        return _named_ranks(_edge_units(edges), pages, *options)
     edges = edges.select("src", "dst", "out_degree").persist()
     try:
         pages = PageNumbers(edge_vertices(edges))
         numbered = edges.select(pages.of(F.col("src")).alias("src"), pages.of(F.col("dst")).alias("dst"), "out_degree")
-        start = pages.table.select(F.col("number").alias("urlid"))
-        ranks = _last(iterate_ranks(_edge_units(numbered), start, iterations, damping, strategy, checkpoint_every))
+        return _named_ranks(_edge_units(numbered), pages, *options)
     finally:
         edges.unpersist()
-    return pages.named(ranks)
 
 
 def rank_adjacency(
@@ -336,22 +360,18 @@ def rank_adjacency(
     damping: float = DAMPING,
     strategy: str = "auto",
     checkpoint_every: int = 1,
+    pages: PageNumbers | None = None,
 ) -> DataFrame:
     """The same ranks from one row per adjacency line (urlid, urlchildren).
 
     Each line joins its source's rank once and fans out to its children afterwards;
-    long lines are cut into chunks of at most ``ADJACENCY_CHUNK`` children first.
+    long lines are cut into chunks of at most ``ADJACENCY_CHUNK`` children first. Lines
+    that hold page numbers already come with these ``pages``.
     """
-    check_iterations(iterations)
-    rows = adjacency.select("urlid", "urlchildren").persist()
-    try:
-        pages = PageNumbers(adjacency_vertices(rows))
-        numbered = rows.select(pages.of(F.col("urlid")).alias("urlid"), F.transform("urlchildren", pages.of).alias("urlchildren"))
-        start = pages.table.select(F.col("number").alias("urlid"))
-        ranks = _last(iterate_ranks(_adjacency_units(numbered), start, iterations, damping, strategy, checkpoint_every))
-    finally:
-        rows.unpersist()
-    return pages.named(ranks)
+    options = check_iterations(iterations), damping, strategy, checkpoint_every
+    if pages is None:
+        adjacency, pages = numbered_adjacency(adjacency)
+    return _named_ranks(_adjacency_units(adjacency), pages, *options)
 
 
 def settled_ranks(

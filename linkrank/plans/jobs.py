@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph, ingest, ranking
+from linkrank.operators.numbering import PageNumbers
 from linkrank.plans import graph_queries as _gq
 from linkrank.plans import ingest_queries as _iq
 from linkrank.plans import run_queries as _rq
@@ -101,6 +102,7 @@ def _finish_run(
     stamp = f"{_stamp(start)}-{uuid.uuid4().hex[:7]}"
     rank_name, time_name = f"ranks-{variant}-{stamp}/", f"time-{variant}-{stamp}.csv"
     rank_path = f"{out_dir.rstrip('/')}/{rank_name}"
+    ranks = ranks.select("urlid", "rank").checkpoint()  # sorting reads them twice, and the caller again
     time_path = f"{out_dir.rstrip('/')}/{time_name}"
     rankfiles.write_ranks(ranks, rank_path, single_file)
     seconds = time.time() - start  # the clock stops only after the rank output is written
@@ -113,7 +115,7 @@ def _finish_run(
         "rank_output": rank_name,
         "time_output": time_name,
     }
-    return RunResult(ranks.select("urlid", "rank"), row, rank_path, time_path, seconds)
+    return RunResult(ranks, row, rank_path, time_path, seconds)
 
 
 def rank_adjacency_job(
@@ -279,15 +281,17 @@ def rank_dump_both_variants_job(
 ) -> list[RunResult]:
     """Ingest a dump once, rank it with both variants and add both runs to the manifest.
 
-    Options are those of ``dump_to_rankings_job``. Each variant's time covers its ranking
-    and rank output only, so the two can be compared.
+    Options are those of ``dump_to_rankings_job``. The adjacency file is read and its pages
+    are numbered once, for both variants. Each variant's time covers its ranking and rank
+    output only, so the two can be compared.
     """
     ranking.check_iterations(iterations)
     snapshot = dump_snapshot(spark, dump)
     adjacency, extra = _dump_graph(spark, dump, snapshot, out_dir, adjacency_path, budget, allow_truncated)
     attributes = _run_attributes(spark, snapshot, size_input_gb, nb_workers, machine)
+    numbered, pages = ranking.numbered_adjacency(adjacency)
     results = [
-        _rank_dump_graph(spark, adjacency, extra, out_dir, raw, iterations, time.time(), single_file, strategy, attributes)
+        _rank_dump_graph(spark, numbered, extra, out_dir, raw, iterations, time.time(), single_file, strategy, attributes, pages)
         for raw in (False, True)
     ]
     append_manifest(spark, [r.manifest_row for r in results], manifest_path)
@@ -328,11 +332,12 @@ def _rank_dump_graph(
     single_file: bool,
     strategy: str,
     attributes: tuple[float, int, str],
+    pages: PageNumbers | None = None,
 ) -> RunResult:
     if raw:
-        ranks = ranking.rank_adjacency(adjacency, iterations, strategy=strategy)
+        ranks = ranking.rank_adjacency(adjacency, iterations, strategy=strategy, pages=pages)
     else:
-        ranks = ranking.rank_edges(graph.adjacency_to_edges(adjacency), iterations, strategy=strategy)
+        ranks = ranking.rank_edges(graph.adjacency_to_edges(adjacency), iterations, strategy=strategy, pages=pages)
     result = _finish_run(spark, ranks, out_dir, "rdd" if raw else "df", iterations, start, single_file, *attributes)
     result.extra.update(extra)
     return result

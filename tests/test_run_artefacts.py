@@ -7,9 +7,11 @@ import tempfile
 
 import pytest
 
+from linkrank.operators import ranking
 from linkrank.operators import runs as R
 from linkrank.plans import jobs
 from linkrank.sources.adjacency import parse_adjacency
+from linkrank.sources.rankfiles import read_ranks
 from linkrank.sources.runlog import (
     qualified_outputs_root,
     read_manifest_file,
@@ -18,6 +20,7 @@ from linkrank.sources.runlog import (
     read_timing_rows,
 )
 from linkrank.sources.tables import read_table
+from tests.conftest import brute_force_ranks
 
 
 def test_runs_feed_the_report(spark, sf0001):
@@ -73,6 +76,26 @@ def test_cut_adjacency_is_not_taken_for_the_whole_graph(spark, sf0001):
     assert again.ranks.count() == cut.ranks.count()
 
 
+def test_both_variants_share_one_numbering_of_the_pages(spark, tmp_path, monkeypatch):
+    made = []
+
+    class Counted(ranking.PageNumbers):
+        def __init__(self, pages):
+            made.append(pages)
+            super().__init__(pages)
+
+    monkeypatch.setattr(ranking, "PageNumbers", Counted)
+    links = ["a b", "a c", "b a", "c a", "c c", "d a", "a b"]
+    lines = [("f", n, f"{link[0]} p {link[2]} .") for n, link in enumerate(links, 1)]
+    dump = spark.createDataFrame(lines, "dump_file string, line_no long, line string")
+    runs = jobs.rank_dump_both_variants_job(spark, dump, f"{tmp_path}/out", f"{tmp_path}/manifest", iterations=3)
+    assert len(made) == 1
+    expected = brute_force_ranks([("a", ["b", "c", "b"]), ("b", ["a"]), ("c", ["a", "c"]), ("d", ["a"])], 3)
+    for run in runs:
+        assert {r.urlid: pytest.approx(r["rank"]) for r in run.ranks.collect()} == expected
+        assert {r.urlid: pytest.approx(r["rank"]) for r in read_ranks(spark, run.rank_path).collect()} == expected
+
+
 def test_single_file_adjacency_is_ranked(spark, sf0001, tmp_path):
     (tmp_path / "links.csv").write_text('"<a>";"<b> <c>"\n"<b>";"<a>"\n')  # made up for this test
     dump = read_table(spark, sf0001, "dump_lines")
