related_pages: move only pairs that can still count

Symptom: related_pages shuffled about thirty times as much as it read, most of it pairs of pages.
Evidence: over 2.0 million dump lines it wrote 960 MB of shuffle data: 347 MB for 21 million pairs, and 232 MB for 14 million rows that sent every counted pair to both of its pages.
Fix: pairs are dealt by their first page, which can then pick its closest pages where they are counted. Popular pages are split over several tasks. Both sides of the pairing read one shuffle, links are counted without a join, and linking pages are known by number instead of by ID.
Effect: at 1 GB of input CPU 1600 -> 1127 s, shuffle 11.18 -> 7.54 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 508 -> 361 MB; at 6 GB of input CPU 6917 -> 6578 s, shuffle 74.14 -> 50.51 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 810 -> 810 MB; with hot keys, at 1 GB of input CPU 1326 -> 1305 s, shuffle 11.18 -> 7.54 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 508 -> 361 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph
+from linkrank.operators.numbering import PageNumbers
 from linkrank.operators.ordered import global_positions
 from linkrank.operators.ranking import partitions_for
 from linkrank.session import broadcast_limit_bytes, shuffle_partitions
@@ -14,6 +15,8 @@ from linkrank.session import broadcast_limit_bytes, shuffle_partitions
 HUBS = 16
 #: Links of one page that meet in one piece of work.
 BLOCK = 1000
+#: Links to one page whose pairs are counted in one task.
+SHARE = 100
 
 
 def _different_links(links: DataFrame) -> DataFrame:
@@ -28,23 +31,28 @@ def _pages_linked_to(links: DataFrame, hubs: DataFrame) -> DataFrame:
 
 
 def _linked_together(links: DataFrame, block: int) -> tuple[DataFrame, int]:
-    """a, b, n: every two pages (a before b) that some page links to both, and how many do; and the tasks for them.
+    """Every two pages (a before b) that some page links to both, and how many do (n); and the tasks for them.
 
-    ``links`` has src and the linked page as a struct. The links of one page are dealt into
-    blocks, and every two blocks meet on their own, so no task gets all pairs of a long list.
-    The more pairs there are, the more tasks share them.
+    ``links`` has src and the linked page's number, linkers and hubs; the pairs have these three
+    for a and for b. The links of one page are dealt into blocks, and every two blocks meet on
+    their own, so no task gets all pairs of a long list. The more pairs there are, the more tasks
+    share them. Those of one a and ``share`` are in one task; the more linkers, the more shares.
     """
-    counts = links.groupBy("src").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    pairs = counts.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
+    listed = links.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("src"))).checkpoint()
+    pairs = listed.agg(F.sum(F.col("n") - 1) / 2).first()[0] or 0
     parts = partitions_for(links.sparkSession, pairs)
-    blocks = counts.select("src", F.ceil(F.col("n") / block).alias("blocks"))
-    dealt = links.join(blocks, "src").withColumn("own", F.pmod(F.xxhash64("to.page"), "blocks"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    left = dealt.select("src", F.col("to").alias("a"), F.col("own").alias("i"), every.alias("j"))
-    right = dealt.select("src", F.col("to").alias("b"), every.alias("i"), F.col("own").alias("j"))
-    met = left.repartition(parts, "src", "i", "j").join(right.repartition(parts, "src", "i", "j"), ["src", "i", "j"])
-    met = met.where("a.page < b.page").select("a", "b").repartition(parts, "a", "b")
-    return met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")), parts
+    dealt = listed.withColumn("blocks", F.ceil(F.col("n") / block)).withColumn("own", F.pmod(F.xxhash64("page"), "blocks"))
+    dealt = dealt.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    dealt = dealt.select(*links.columns, "own", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"))
+    dealt = dealt.repartition(parts, "src", "low", "high")
+    # renamed as a whole, both sides read the same shuffled links
+    left, right = (dealt.toDF(*(f"{side}_{c}" for c in dealt.columns)) for side in "ab")
+    met = left.join(right, F.expr("a_src = b_src and a_low = b_low and a_high = b_high"))
+    met = met.where("a_page < b_page and (a_low = a_high or a_own <> b_own)")
+    met = met.withColumn("share", F.pmod("b_page", F.floor(F.col("a_linkers") / SHARE) + 1))
+    pair = ["a_page", "a_linkers", "a_hubs", "share", "b_page", "b_linkers", "b_hubs"]
+    met = met.select(*pair).repartition(parts, "a_page", "share")
+    return met.groupBy(*pair).agg(F.count(F.lit(1)).alias("n")), parts
 
 
 def _closest(pairs: DataFrame, page: list[str], k: int) -> DataFrame:
@@ -91,19 +99,27 @@ def related_pages(links: DataFrame, k: int = 10, hub_links: int = BLOCK) -> Data
     squares of the other pages' link counts.
     """
     links = _different_links(links).checkpoint()
-    degrees = links.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hub_links)
-    most = degrees.orderBy(F.desc("n"), "src").limit(HUBS)
+    degrees = links.groupBy("src").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    numbers = PageNumbers(degrees.select(F.col("src").alias("urlid")))
+    degrees, links = (rows.withColumn("src", numbers.of(F.col("src"))) for rows in (degrees, links))
+    most = degrees.where(F.col("n") > hub_links).orderBy(F.desc("n"), "src").limit(HUBS)
     hubs = most.select("src", (F.row_number().over(Window.orderBy(F.desc("n"), "src")) - 1).alias("hub")).checkpoint()
 
     pages = _pages_linked_to(links, hubs).checkpoint()
-    to = pages.select(F.col("urlid").alias("dst"), F.struct("page", "linkers", "hubs").alias("to"))
+    to = pages.withColumnRenamed("urlid", "dst")
     # a page that only one other links to has nothing in common with any page
-    others = links.join(F.broadcast(hubs), "src", "left_anti").join(to.where("to.linkers >= 2"), "dst").select("src", "to").checkpoint()
+    others = links.join(F.broadcast(hubs), "src", "left_anti").join(to.where("linkers >= 2"), "dst").select("src", "page", "linkers", "hubs")
     pairs, parts = _linked_together(others, BLOCK)
-    pairs = pairs.withColumn("common", F.expr("n + bit_count(a.hubs & b.hubs)"))
-    pairs = pairs.where("common >= 2").withColumn("similarity", _similarity("common", "a.linkers", "b.linkers"))
-    ways = F.array(*(F.struct(F.col(f"{x}.page").alias("page"), F.col(f"{y}.page").alias("related")) for x, y in ("ab", "ba")))
-    near = _closest(pairs.select(F.inline(ways), "common", "similarity").repartition(parts, "page"), ["page"], k).drop("position")
+    pairs = pairs.withColumn("common", F.expr("n + bit_count(a_hubs & b_hubs)")).where("common >= 2")
+    pairs = pairs.withColumn("similarity", _similarity("common", "a_linkers", "b_linkers"))
+    # a's pairs are together here, so only its closest move on; b may have closer ones in other tasks
+    order = Window.partitionBy("a_page", "share").orderBy(F.desc("similarity"), "b_page")
+    pairs = pairs.withColumn("nth", F.row_number().over(order)).withColumn("either", F.expr("a_linkers + b_linkers - common"))
+    way = lambda x, y: F.struct(F.col(f"{x}_page").alias("page"), F.col(f"{y}_page").alias("related"))
+    ways = F.inline(F.array(way("b", "a"), F.when(F.col("nth") <= k, way("a", "b"))))
+    near = pairs.select(ways, "common", "either").where("page is not null").repartition(parts, "page")
+    near = near.select("page", "related", "common", (F.col("common") / F.col("either")).alias("similarity"))
+    near = _closest(near, ["page"], k).drop("position")
 
     # a pair found both ways has its full count in the first
     both = near.unionByName(_related_by_hubs(pages, k)).groupBy("page", "related").agg(F.max("common").alias("common"), F.max("similarity").alias("similarity"))

@@ -31,6 +31,7 @@ def related_by_brute_force(links, k):
 def test_related_pages_with_and_without_hubs(spark, monkeypatch, hub_links):
     draw = Random(3)
     monkeypatch.setattr(connections, "BLOCK", 7)
+    monkeypatch.setattr(connections, "SHARE", 2)
     # three hubs that share most of their pages, small lists, repeated links and self-loops
     links = [(f"h{h}", f"p{i:02}") for h in range(3) for i in range(60) if draw.random() < 0.8]
     links += [(f"s{draw.randrange(25)}", f"p{draw.randrange(70):02}") for _ in range(90)]
@@ -51,6 +52,24 @@ def test_more_pairs_get_more_tasks(spark, monkeypatch):
     assert shared[0] >= 8  # 4,305 pairs
 
 
+def test_only_the_closest_pairs_move_on_from_where_they_are_counted(spark, monkeypatch):
+    moved = []
+    closest = connections._closest
+    monkeypatch.setattr(connections, "_closest", lambda pairs, page, k: moved.append(pairs.count()) or closest(pairs, page, k))
+    links = [(f"s{s}", f"p{i:02}") for s in range(5) for i in range(40)]
+    got = connections.related_pages(frame(spark, links), 3).collect()
+    assert {tuple(r) for r in got} == related_by_brute_force(links, 3)
+    assert moved[0] <= 780 + 3 * 40  # 780 pairs, each seen from two pages
+
+
+def test_links_without_an_end_relate_nothing(spark):
+    links = [(s, p) for s in ("s", "t", "") for p in ("a", "b", "", "c")]
+    odd = [(None, "a"), (None, "b"), ("s", None), ("t", None), (None, None), *links[:3]]
+    got = connections.related_pages(frame(spark, links + odd), 3).collect()
+    assert {tuple(r) for r in got} == related_by_brute_force(links, 3)
+    assert len(got) == 12
+
+
 def structure_by_brute_force(links):
     pages = sorted({p for link in links for p in link})
 
