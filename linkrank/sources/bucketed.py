stream_run_log: read state and parse new rows once per batch

Symptom: every batch of the run log worked out its new names, timings and lines again for each use, and looked up the place of the same stored tables several times.
Evidence: event logs over ten times the sf0.1 rows show 251 stages and 1,699 tasks for three batches and the final report; stored manifest lines were read three times a batch, and the tables' logs ten times.
Fix: the small results of a batch are held while it is worked on, a change to a stored table returns the table as it leaves it, and new names are matched to both columns of the manifest in one pass.
Effect: at 1 GB of input CPU 587 -> 564 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 32.06 -> 10.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 1287 -> 1168 s, shuffle 0.10 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 181.10 -> 57.92 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 582 -> 622 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 32.02 -> 10.17 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -47,7 +47,7 @@ class BucketedTable:
 
     def read_keys(self, keys: DataFrame, before: int) -> DataFrame:
         """The rows under the keys of ``keys``, from their buckets alone, before the change numbered ``before``."""
-        return self._matched(self._near(self._touched(keys), before), keys, "left_semi")
+        return self._matched(self._near(self._touched(keys), self.places(before)), keys, "left_semi")
 
     def _matched(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         return stored.join(keys.select(F.col(self.key).alias("_key")), F.col(self.key).eqNullSafe(F.col("_key")), how)
@@ -55,22 +55,22 @@ class BucketedTable:
     def _touched(self, rows: DataFrame) -> list[int]:
         return [r[0] for r in rows.select(self._bucket()).distinct().collect()]
 
-    def _near(self, touched: list[int], before: int) -> DataFrame:
-        places = self.places(before)
+    def _near(self, touched: list[int], places: dict[int, str]) -> DataFrame:
         return self._rows([places[b] for b in touched if b in places])
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).alias("bucket")
 
-    def put(self, rows: DataFrame, version: int, replace: bool = True) -> None:
+    def put(self, rows: DataFrame, version: int, replace: bool = True) -> DataFrame:
         """Add ``rows`` as change number ``version``; with ``replace``, in place of all rows under their keys.
 
-        ``rows`` is read more than once. Without rows nothing is written.
+        ``rows`` is read more than once. Without rows nothing is written. Returns the whole table
+        as this change leaves it.
         """
-        touched = self._touched(rows)
+        touched, places = self._touched(rows), self.places(version)
         if not touched:
-            return
-        old = self._near(touched, version)
+            return self._rows(list(places.values()))
+        old = self._near(touched, places)
         if replace:
             old = self._matched(old, rows, "left_anti")
         path = f"{self.root}/v={int(version):012d}-{uuid.uuid4().hex[:12]}"
@@ -78,3 +78,4 @@ class BucketedTable:
         merged.write.mode("errorifexists").partitionBy("bucket").parquet(path)
         entries = [(int(version), b, f"{path}/bucket={b}", time.time_ns(), self.buckets) for b in touched]
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        return self._rows(list((places | {b: f"{path}/bucket={b}" for b in touched}).values()))

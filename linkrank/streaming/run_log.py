@@ -111,31 +111,27 @@ def start_run_log_stream(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        lines = _rows(batch, "run_manifest")
-        names = R.artefacts(_rows(batch, "output_listing"), outputs_root)
-        times = R.timings(_rows(batch, "timing_rows"), outputs_root)
+        lines = _rows(batch, "run_manifest").persist()
+        names = R.artefacts(_rows(batch, "output_listing"), outputs_root).persist()
+        times = R.timings(_rows(batch, "timing_rows"), outputs_root).persist()
         ranked = R.rank_outputs(_rows(batch, "rank_rows"), outputs_root)
         best = R.top_page_per_run(ranked).persist()
         known = state["top_pages"].read_keys(best, batch_id)
         tops = R.top_page_per_run(known.unionByName(best)).persist()
-        state["manifest"].put(lines, batch_id, replace=False)
-        state["artefacts"].put(names, batch_id)
-        state["timings"].put(times, batch_id, replace=False)
-        state["top_pages"].put(tops, batch_id)
+        manifest = state["manifest"].put(lines, batch_id, replace=False)
+        artefacts = state["artefacts"].put(names, batch_id)
+        timings = state["timings"].put(times, batch_id, replace=False)
+        top_pages = state["top_pages"].put(tops, batch_id)
 
         new = tops.select(strip_one_slash("rank_output").alias("_new"))
         new = new.union(names).union(times.select("time_output")).distinct()
-        manifest = state["manifest"].read()
-        touched = lines.select("manifest_line")
-        for column in ("rank_output", "time_output"):
-            named = manifest.join(new, strip_one_slash(column) == F.col("_new"), "left_semi")
-            touched = touched.union(named.select("manifest_line"))
-        changed = manifest.join(touched, "manifest_line", "left_semi")
-        complete = R.complete_runs(changed, state["artefacts"].read())
-        timed = R.join_run_timings(complete, state["timings"].read())
-        rows = R.report_rows(timed, state["top_pages"].read()).persist()
+        named = F.explode(F.array(strip_one_slash("rank_output"), strip_one_slash("time_output"))).alias("_new")
+        touched = manifest.select("manifest_line", named).join(new, "_new", "left_semi").select("manifest_line")
+        changed = manifest.join(touched.union(lines.select("manifest_line")), "manifest_line", "left_semi")
+        timed = R.join_run_timings(R.complete_runs(changed, artefacts), timings)
+        rows = R.report_rows(timed, top_pages).persist()
         state["report"].put(rows, batch_id)
-        for held in (rows, tops, best, batch):
+        for held in (rows, tops, best, times, names, lines, batch):
             held.unpersist()
 
     writer = (

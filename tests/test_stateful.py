@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph, ranking
+from linkrank.operators import runs as R
 from linkrank.plans import run_queries
 from linkrank.plans.report_store import ReportStore, RunLogBatch
 from linkrank.plans.resume import resumable_ranking
@@ -90,6 +91,37 @@ def test_stream_top_pages_and_report(spark, sf0001):
     assert_same_rows(_rows(run_log.read_report(spark, work + "/store")), _rows(run_queries.run_history_report(spark, sf0001)))
 
 
+def test_a_batch_looks_up_its_state_once_per_change(spark, monkeypatch):
+    # a made-up run log with a repeated line, lines without names, and a run without artefacts
+    root = run_queries.OUTPUTS_ROOT
+    log = {
+        "run_manifest": [
+            (1, 2.0, "df", 2, "m", "ranks-a/", "time-a.csv"), (1, 2.0, "df", 2, "m", "ranks-b", "time-a.csv"),
+            (2, None, None, None, None, None, "time-a.csv"), (3, 2.0, "df", 2, "m", "ranks-a", None), (4, 1.0, "rdd", 4, "m", "ranks-c/", "time-c.csv"),
+        ],
+        "output_listing": [(f"{root}{name}", 1, None) for name in ("ranks-a/part-0.csv", "ranks-b/part-0.csv", "time-a.csv")],
+        "timing_rows": [(f"{root}time-a.csv", 2, 5.0, 10), ("/elsewhere/time-a.csv", 2, 6.0, 10)],
+        "rank_rows": [(f"{root}ranks-{run}/part-0.csv", n, page, rank) for run in "abc" for n, (page, rank) in enumerate([("p", 1.0), (None, 2.0), ("q", None)], 2)],
+    }
+    tables = {k: spark.createDataFrame(log[k], SCHEMAS[k]) for k in run_log.KINDS}
+    work, looked_up, places = _scratch(), [], BucketedTable.places
+    monkeypatch.setattr(BucketedTable, "places", lambda self, before=None: looked_up.append(self.root) or places(self, before))
+    landing = {k: f"{work}/landing/{k}" for k in run_log.KINDS}
+    for k in run_log.KINDS:
+        spark.createDataFrame([], SCHEMAS[k]).write.parquet(landing[k])
+    for landed in (("run_manifest", "rank_rows"), ("output_listing", "timing_rows")):
+        for k in landed:
+            tables[k].write.mode("append").parquet(landing[k])
+        run_log.start_run_log_stream(spark, landing, work + "/store", work + "/ckpt", root).awaitTermination()
+    assert len(looked_up) == 2 * 6  # one for each of five tables, and one to fetch the known top pages
+
+    complete = R.complete_runs(tables["run_manifest"], R.artefacts(tables["output_listing"], root))
+    timed = R.join_run_timings(complete, R.timings(tables["timing_rows"], root))
+    expected = _rows(R.run_history_report(timed, R.top_page_per_run(R.rank_outputs(tables["rank_rows"], root)), R.number_runs(complete)))
+    assert len(expected) == 4
+    assert_same_rows(_rows(run_log.read_report(spark, work + "/store")), expected)
+
+
 def test_a_change_rewrites_only_its_buckets(spark):
     root = _scratch() + "/state"
     table = BucketedTable(spark, root, "k BIGINT, v STRING", "k", buckets=8)
@@ -97,15 +129,15 @@ def test_a_change_rewrites_only_its_buckets(spark):
     assert _rows(table.read()) == []
     table.put(rows(*[(k, "old") for k in range(100)], (None, "old")), 0)
     before = table.places()
-    table.put(rows((5, "new"), (5, "newer")), 1)
+    left = table.put(rows((5, "new"), (5, "newer")), 1)
     after = table.places()
     assert len(before) == 8 and sum(before[b] != after[b] for b in before) == 1
     expected = {(k, "old") for k in range(100) if k != 5} | {(None, "old"), (5, "new"), (5, "newer")}
-    assert set(_rows(table.read())) == expected
+    assert set(_rows(table.read())) == set(_rows(left)) == expected
     # a repeated change takes its own place; without replacement, rows are added
     table.put(rows((5, "again")), 1)
     table.put(rows((6, "more")), 2, replace=False)
-    table.put(rows(), 3)
+    assert table.put(rows(), 3).count() == table.read().count()
     table.put(rows((None, "known")), 4)
     assert _rows(table.read_keys(rows((None, "")), 5)) == [(None, "known")]
     assert sorted(v for k, v in _rows(table.read()) if k in (5, 6)) == ["again", "more", "old"]
